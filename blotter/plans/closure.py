@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.rates import percent_half_up, ratio_percent
+from blotter.plans import reference_prelude as ref
 from blotter.operators.relational import conditional_counts, top_n_per_group
 from blotter.sources import sinks, storage
 from blotter.sources.incidents import incidents
@@ -140,5 +141,49 @@ def closure_top3_sql(spark: SparkSession, data_dir: str, out_dir: str | None = N
     spark.sql(CLOSURE_SUMMARY_SQL.format(incidents=incidents_view)).createOrReplaceTempView(summary_view)
     ranked = spark.sql(CLOSURE_RANKING_SQL.format(summary=summary_view))
     result = sinks.materialize(ranked.orderBy("year", "rank"))
+    spark.catalog.dropTempView(summary_view)
+    spark.catalog.dropTempView(incidents_view)
     sinks.append_csv(result, storage.run_folder(spark, "closure_top3_sql", out_dir))
     return result
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) stating what
+# each closure job returns; the test suite compares the jobs with it.
+_SUMMARY = f"""summary AS (
+  SELECT yr AS year, area_name, COUNT(*) AS total_cases,
+         COUNT(*) FILTER (WHERE {ref.CLOSED_SQL}) AS closed_cases
+  FROM inc WHERE area_name IS NOT NULL AND yr IS NOT NULL
+  GROUP BY yr, area_name
+)"""
+
+CLOSURE_RATE_BY_YEAR_AREA_REFERENCE = ref.with_ctes(ref.INCIDENTS, _SUMMARY, body=f"""
+SELECT year, area_name, total_cases, closed_cases,
+       {ref.rate_sql('closed_cases', 'total_cases')} AS close_rate
+FROM summary""")
+
+CLOSURE_RATE_BY_AREA_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
+SELECT area_name, total_cases, closed_cases, {ref.rate_sql('closed_cases', 'total_cases')} AS close_rate
+FROM (SELECT area_name, COUNT(*) AS total_cases, COUNT(*) FILTER (WHERE {ref.CLOSED_SQL}) AS closed_cases
+      FROM inc WHERE area_name IS NOT NULL GROUP BY area_name)""")
+
+CLOSURE_RATE_BY_CRIME_CODE_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
+SELECT crm_cd, total_cases, closed_cases, {ref.rate_sql('closed_cases', 'total_cases')} AS close_rate
+FROM (SELECT crm_cd, COUNT(*) AS total_cases, COUNT(*) FILTER (WHERE {ref.CLOSED_SQL}) AS closed_cases
+      FROM inc GROUP BY crm_cd)""")
+
+CLOSURE_TOP3_REFERENCE = ref.with_ctes(ref.INCIDENTS, _SUMMARY, body=f"""
+SELECT year, area_name, total_cases, closed_cases, close_rate, CAST(rank AS INTEGER) AS rank
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY close_rate DESC,
+                               closed_cases / total_cases DESC, area_name ASC) AS rank
+  FROM (SELECT *, {ref.rate_sql('closed_cases', 'total_cases')} AS close_rate FROM summary)
+) WHERE rank <= 3""")
+
+CLOSURE_TOP3_EXACT_REFERENCE = ref.with_ctes(ref.INCIDENTS, _SUMMARY, body="""
+SELECT year, CAST(rank AS INTEGER) AS rank, area_name,
+       CAST(closed_cases AS DOUBLE) / total_cases * 100 AS percent
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY closed_cases / total_cases DESC,
+                               area_name ASC) AS rank
+  FROM summary WHERE closed_cases > 0
+) WHERE rank <= 3""")
