@@ -22,6 +22,7 @@ from blotter.plans import reference_prelude as ref
 from blotter.sources import tables
 from blotter.sources.incidents import incidents
 
+CANDIDATE_TYPE = "struct<d:double,fid_num:double,fid:string,division:string,division_key:string>"
 STATION_ARRAY_TYPE = ("array<struct<fid:string,division:string,division_key:string,"
                       "fid_num:double,lat:double,lon:double>>")
 
@@ -43,27 +44,86 @@ def located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_table(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
-def station_array(spark: SparkSession, data_dir: str) -> Column:
-    """The located stations as a literal array of structs, after a size check."""
-    rows = require_rows(located_stations(spark, data_dir).orderBy("fid_num", "fid"), "station table")
-    structs = [F.struct(F.lit(r.fid).cast("string").alias("fid"),
-                        F.lit(r.division).cast("string").alias("division"),
-                        F.lit(r.division_key).cast("string").alias("division_key"),
-                        F.lit(r.fid_num).cast("double").alias("fid_num"),
-                        F.lit(r.lat).cast("double").alias("lat"),
-                        F.lit(r.lon).cast("double").alias("lon")) for r in rows]
-    if not structs:
-        return F.array().cast(STATION_ARRAY_TYPE)
-    return F.array(*structs)
+# Up to this many stations, the per-station distances are written out as one
+# expression each, which whole-stage code generation compiles, Catalyst
+# constant-folds (station trigonometry) and de-duplicates (the haversine term).
+# Larger station lists go through one higher-order ``transform`` instead.
+UNROLL_LIMIT = 64
+
+
+def station_rows(spark: SparkSession, data_dir: str) -> list:
+    """The located stations, ordered by station number, after a size check."""
+    return require_rows(located_stations(spark, data_dir).orderBy("fid_num", "fid"), "station table")
 
 
-def distances_to(stations: Column, lat: Column, lon: Column) -> Column:
-    """Per station: struct(d metres, fid_num, fid, division, division_key), ordered
-    so that ``array_min`` picks the nearest, ties to the smaller station number."""
-    return F.transform(stations, lambda s: F.struct(
-        haversine_m(lat, lon, s["lat"], s["lon"]).alias("d"),
-        s["fid_num"].alias("fid_num"), s["fid"].alias("fid"),
-        s["division"].alias("division"), s["division_key"].alias("division_key")))
+def _station_struct(r) -> Column:
+    return F.struct(F.lit(r.fid).cast("string").alias("fid"),
+                    F.lit(r.division).cast("string").alias("division"),
+                    F.lit(r.division_key).cast("string").alias("division_key"),
+                    F.lit(r.fid_num).cast("double").alias("fid_num"),
+                    F.lit(r.lat).cast("double").alias("lat"),
+                    F.lit(r.lon).cast("double").alias("lon"))
+
+
+def station_array(rows: list) -> Column:
+    """Stations as a literal array of structs."""
+    if not rows:
+        return F.array().cast(STATION_ARRAY_TYPE)
+    return F.array(*[_station_struct(r) for r in rows])
+
+
+def _candidate(d: Column, s) -> Column:
+    """struct(d, fid_num, fid, division, division_key): ordered so that the least
+    is the nearest station, ties to the smaller station number."""
+    return F.struct(d.alias("d"), s["fid_num"].alias("fid_num"), s["fid"].alias("fid"),
+                    s["division"].alias("division"), s["division_key"].alias("division_key"))
+
+
+def _with_nearest_unrolled(df: DataFrame, rows: list, lat: str, lon: str, area_key: str) -> DataFrame:
+    """Distances to each station as plain double columns in one projection, then
+    the least, the first station (in station-number order) reaching it, and
+    whether any station tied at that distance has the row's division. Keeping
+    the distances in their own projection means each is computed once per row."""
+    names = [f"__d{i}" for i in range(len(rows))]
+    dists = df.select("*", *[haversine_m(F.col(lat), F.col(lon), F.lit(r.lat), F.lit(r.lon)).alias(n)
+                             for r, n in zip(rows, names)])
+    least = F.col(names[0]) if len(names) == 1 else F.least(*[F.col(n) for n in names])
+    with_min = dists.withColumn("__min", least)
+    idx = F.lit(None).cast("int")
+    own = F.lit(False)
+    for i in reversed(range(len(rows))):
+        idx = F.when(F.col(names[i]) == F.col("__min"), F.lit(i + 1)).otherwise(idx)
+    for r, n in zip(rows, names):
+        own = own | ((F.col(n) == F.col("__min")) & (F.col(area_key) == F.lit(r.division_key)))
+    with_idx = with_min.select("*", idx.alias("__idx"), own.alias("own")).drop(*names)
+
+    def pick(field: str, sql_type: str) -> Column:
+        arr = F.array(*[F.lit(getattr(r, field)).cast(sql_type) for r in rows])
+        return F.element_at(arr, F.col("__idx"))
+
+    nearest = F.struct(F.col("__min").alias("d"), pick("fid_num", "double").alias("fid_num"),
+                       pick("fid", "string").alias("fid"), pick("division", "string").alias("division"),
+                       pick("division_key", "string").alias("division_key"))
+    return with_idx.withColumn("nearest", nearest).drop("__min", "__idx")
+
+
+def with_nearest_station(df: DataFrame, rows: list, lat: str = "lat", lon: str = "lon",
+                         area_key: str = "area_key") -> DataFrame:
+    """Add ``nearest`` (struct d, fid_num, fid, division, division_key: the nearest
+    of the given stations, ties to the smaller station number) and ``own`` (a
+    station tied at that distance has the division ``area_key``)."""
+    if not rows:
+        return df.withColumn("nearest", F.lit(None).cast(CANDIDATE_TYPE)).withColumn("own", F.lit(False))
+    if len(rows) <= UNROLL_LIMIT:
+        out = _with_nearest_unrolled(df, rows, lat, lon, area_key)
+    else:
+        cands = F.transform(station_array(rows), lambda s: _candidate(
+            haversine_m(F.col(lat), F.col(lon), s["lat"], s["lon"]), s))
+        with_c = df.withColumn("__cands", cands).withColumn("nearest", F.array_min("__cands"))
+        own = F.exists("__cands", lambda c: (c["d"] == F.col("nearest")["d"])
+                       & (c["division_key"] == F.col(area_key)))
+        out = with_c.withColumn("own", own).drop("__cands")
+    return out.withColumn("own", F.coalesce(F.col("own"), F.lit(False)))
 
 
 def located_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,22 +131,21 @@ def located_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_any(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each located incident row with ``cands`` (all station distances) and
-    ``nearest`` (the least of them)."""
-    stations = station_array(spark, data_dir)
-    rows = located_incidents(spark, data_dir).select("dr_no", "area_name", "lat", "lon")
-    with_d = rows.withColumn("cands", distances_to(stations, F.col("lat"), F.col("lon")))
-    return with_d.withColumn("nearest", F.array_min("cands"))
+    """Each located incident row with ``nearest`` (the nearest station of any
+    division, as a candidate struct) and ``own`` (a station tied at that
+    distance belongs to the row's own division)."""
+    rows = station_rows(spark, data_dir)
+    df = located_incidents(spark, data_dir).select(
+        "dr_no", "area_name", "lat", "lon", upper_key("area_name").alias("area_key"))
+    return with_nearest_station(df, rows).select("dr_no", "area_name", "area_key", "nearest", "own")
 
 
 def own_station_nearest_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, the share of located incident rows whose nearest station (any
     tied one) belongs to the row's own division."""
     df = nearest_any(spark, data_dir).where(F.col("area_name").isNotNull())
-    own = F.exists("cands", lambda c: (c["d"] == F.col("nearest")["d"])
-                   & (c["division_key"] == upper_key("area_name")))
     counts = df.groupBy("area_name").agg(F.count(F.lit(1)).alias("located_incidents"),
-                                         F.count_if(F.coalesce(own, F.lit(False))).alias("own_nearest"))
+                                         F.count_if("own").alias("own_nearest"))
     return counts.withColumn("own_share", percent_half_up("own_nearest", "located_incidents"))
 
 
@@ -99,8 +158,7 @@ def nearest_station_any_division(spark: SparkSession, data_dir: str) -> DataFram
     repeated copies of a report never pile up in one task; the window then
     sees at most one row per distinct area of a report.
     """
-    df = nearest_any(spark, data_dir).withColumn("area_key", upper_key("area_name"))
-    per_area = df.groupBy("dr_no", "area_key").agg(F.min("nearest").alias("m"))
+    per_area = nearest_any(spark, data_dir).groupBy("dr_no", "area_key").agg(F.min("nearest").alias("m"))
     w = Window.partitionBy("dr_no")
     flagged = (per_area.withColumn("best", F.min("m").over(w))
                .withColumn("own", (F.col("m")["d"] == F.col("best")["d"])
@@ -117,7 +175,7 @@ def station_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The output is all pairs by definition; it is generated by exploding the
     size-checked station list against each station row."""
-    stations = station_array(spark, data_dir)
+    stations = station_array(station_rows(spark, data_dir))
     src = located_stations(spark, data_dir).select("fid", "lat", "lon")
     pairs = src.select(F.col("fid").alias("from_fid"), "lat", "lon", F.explode(stations).alias("t"))
     pairs = pairs.where(F.col("t")["fid"] != F.col("from_fid"))
