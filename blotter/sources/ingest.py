@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import line_code, line_description
 from blotter.operators.relational import union_all
-from blotter.sources import sinks, storage, tables
+from blotter.sources import raw, sinks, storage, tables
 
 # Output dataset name for each raw input, in the order they are written.
 DATASETS = {
@@ -57,6 +57,20 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return folder
 
 
+def ingest_files(spark: SparkSession, files: dict[str, tuple[str, str]],
+                 out_dir: str | None = None) -> str:
+    """Copy raw published files to Parquet: ``files`` maps a dataset name (see
+    :data:`DATASETS`) to ``(path, format)`` with format ``csv``, ``text`` or
+    ``parquet``. CSV headers are normalised; the MO dictionary lines are split
+    into code and description. Returns the completed run folder."""
+    folder = storage.run_folder(spark, JOB, out_dir)
+    for name, (path, fmt) in files.items():
+        df = raw.read_raw(spark, path, fmt)
+        sinks.write_parquet(mo_code_lines(df) if name == "mo_codes" else df, f"{folder}/{name}")
+    storage.mark_complete(spark, folder, ",".join(files))
+    return folder
+
+
 def latest_copies(spark: SparkSession, out_dir: str | None = None) -> str | None:
     """The newest complete run folder of :func:`ingest`, if any."""
     root = (out_dir or storage.work_root(spark)).rstrip("/")
