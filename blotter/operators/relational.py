@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 # Police stations and the MO dictionary are a few hundred rows; the bound
 # guards against a mis-pointed input turning a broadcast into an outage.
 MAX_INLINE_ROWS = 50_000
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 class DimensionTooLarge(ValueError):

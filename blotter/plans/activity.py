@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.rates import percent_half_up
-from blotter.operators.relational import top_n_per_group
+from blotter.operators.relational import broadcast_if_small, top_n_per_group
 from blotter.plans import reference_prelude as ref
-from blotter.sources import tables
+from blotter.sources import sinks, storage, tables
 from blotter.sources.incidents import incidents
 from blotter.sources.tables import EXTRACTS, INCIDENT_COLUMNS
 
@@ -58,13 +58,15 @@ def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report numbers with two or more rows across both extracts: rows, distinct
     versions (rows compared on every column, NULLs equal) and extracts spanned.
 
-    Only the report number is shuffled to find repeated keys; full rows are
-    then semi-joined to those keys, so the wide per-version aggregation runs
-    on the repeated reports alone.
+    Only the report number is shuffled to find repeated keys, which are
+    written once to the work folder. Full rows are then semi-joined to those
+    keys, broadcast when the key set is proven small (so only repeated rows
+    are shuffled), and the wide per-version aggregation runs on them alone.
     """
     raw = tables.read_incidents(spark, data_dir)
     repeated = raw.groupBy("dr_no").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    dups = raw.join(repeated.select("dr_no"), "dr_no", "left_semi")
+    keys = sinks.materialize(repeated.select("dr_no"), f"{storage.run_folder(spark, 'duplicate_reports')}/keys")
+    dups = raw.join(broadcast_if_small(keys), "dr_no", "left_semi")
     versions = dups.groupBy("dr_no", F.struct(*INCIDENT_COLUMNS).alias("v")).agg(
         F.count(F.lit(1)).alias("n"),
         F.bool_or(F.col("extract") == EARLY).alias("early"),

@@ -81,8 +81,9 @@ def closure_top3(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Flagship report: per occurrence year the three areas with the highest
     closure rate. The rows are appended as CSV with a header to a folder unique
     to the run, and returned."""
-    result = sinks.materialize(closure_top_n(spark, data_dir).orderBy("year", "rank"))
-    sinks.append_csv(result, storage.run_folder(spark, "closure_top3", out_dir))
+    run = storage.run_folder(spark, "closure_top3", out_dir)
+    result = sinks.materialize(closure_top_n(spark, data_dir), f"{run}/result")
+    sinks.append_csv(result.orderBy("year", "rank"), f"{run}/report")
     return result
 
 
@@ -96,11 +97,11 @@ def closure_top3_exact(spark: SparkSession, data_dir: str, out_dir: str | None =
     ranked = top_n_per_group(summary, ["year"], order, 3).select(
         "year", F.col("rank").cast("int").alias("rank"), "area_name",
         ratio_percent("closed", "total").alias("percent"))
-    result = sinks.materialize(ranked)
+    run = storage.run_folder(spark, "closure_top3_exact", out_dir)
+    result = sinks.materialize(ranked, f"{run}/result")
     line = sinks.tuple_line(F.col("year").cast("string"), F.col("rank").cast("string"),
                             sinks.quoted(F.col("area_name")), F.col("percent").cast("string"))
-    sinks.write_single_text(result, line, [F.col("year"), F.col("rank")],
-                            storage.run_folder(spark, "closure_top3_exact", out_dir))
+    sinks.write_single_text(result, line, [F.col("year"), F.col("rank")], f"{run}/report")
     return result
 
 
@@ -140,10 +141,11 @@ def closure_top3_sql(spark: SparkSession, data_dir: str, out_dir: str | None = N
     dated_area_incidents(spark, data_dir).createOrReplaceTempView(incidents_view)
     spark.sql(CLOSURE_SUMMARY_SQL.format(incidents=incidents_view)).createOrReplaceTempView(summary_view)
     ranked = spark.sql(CLOSURE_RANKING_SQL.format(summary=summary_view))
-    result = sinks.materialize(ranked.orderBy("year", "rank"))
+    run = storage.run_folder(spark, "closure_top3_sql", out_dir)
+    result = sinks.materialize(ranked, f"{run}/result")
     spark.catalog.dropTempView(summary_view)
     spark.catalog.dropTempView(incidents_view)
-    sinks.append_csv(result, storage.run_folder(spark, "closure_top3_sql", out_dir))
+    sinks.append_csv(result.orderBy("year", "rank"), f"{run}/report")
     return result
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.relational import unpivot_counts
+from blotter.operators.relational import greatest_row_per_key, unpivot_counts
 from blotter.plans import reference_prelude as ref
 from blotter.sources import sinks, storage, tables
 from blotter.sources.incidents import TYPED_COLUMNS, problem_rules, problems, typed
@@ -100,7 +100,7 @@ def merge_extract(spark: SparkSession, table_dir: str, extract: DataFrame) -> st
     current = read_latest(spark, table_dir)
     both = incoming if current is None else current.unionByName(incoming)
     order = ["extract_rank", *INCIDENT_COLUMNS, "extract"]
-    best = both.groupBy("dr_no").agg(F.max(F.struct(*[F.col(c) for c in order])).alias("r"))
+    best = greatest_row_per_key(both, "dr_no", order, name="r")
     kept = best.select(*[F.col("r")[c].alias(c) for c in stored])
     return write_version(spark, kept, table_dir)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import haversine_m
 from blotter.functions.rates import percent_half_up
 from blotter.functions.text import any_token_in, tokens_in, upper_key
-from blotter.operators.relational import broadcast_if_small, conditional_counts
+from blotter.operators.relational import broadcast_if_small, conditional_counts, least_per_key
 from blotter.plans import reference_prelude as ref
 from blotter.plans.codes import weapon_codes
 from blotter.plans.stations import station_table
@@ -78,10 +78,9 @@ def nearest_own_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per report number: the least-distance (row, station) pair, NULL
     distances last, ties to the smaller station number, then the smallest year."""
     c = own_division_candidates(spark, data_dir)
-    best = c.groupBy("dr_no").agg(F.min(F.struct(
-        F.col("d").isNull().alias("d_missing"), F.col("d"), F.col("fid_num"),
-        F.col("year").isNull().alias("year_missing"), F.col("year"),
-        F.col("fid"), F.col("division_key"))).alias("b"))
+    order = [F.col("d").isNull().alias("d_missing"), F.col("d"), F.col("fid_num"),
+             F.col("year").isNull().alias("year_missing"), F.col("year")]
+    best = least_per_key(c, ["dr_no"], order, [F.col("fid"), F.col("division_key")], name="b")
     return best.select("dr_no", F.col("b")["fid"].alias("fid"),
                        F.col("b")["division_key"].alias("division"),
                        (F.col("b")["d"] / 1000).alias("distance_km"),
@@ -104,10 +103,11 @@ def weapon_station_distance(spark: SparkSession, data_dir: str, out_dir: str | N
     """Per division: weapon incidents and their mean km to the nearest own-division
     station, most incidents first. Written as CSV with a header into a folder
     unique to the run, and returned."""
-    result = sinks.materialize(weapon_distance_by_division(spark, data_dir)
-                               .orderBy(F.desc("weapon_incidents"), "division"))
-    sinks.write_csv(result, storage.run_folder(spark, "weapon_station_distance", out_dir))
-    return result
+    run = storage.run_folder(spark, "weapon_station_distance", out_dir)
+    result = sinks.materialize(weapon_distance_by_division(spark, data_dir), f"{run}/result")
+    ordered = result.orderBy(F.desc("weapon_incidents"), "division")
+    sinks.write_csv(ordered, f"{run}/report")
+    return ordered
 
 
 def weapon_incidents_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Writers never overwrite or delete: each target is a fresh folder (see
 :func:`blotter.sources.storage.run_folder`). A result that is both written
-and returned is first materialised with a reliable ``checkpoint()`` in the
-session's checkpoint folder, so the plan runs once and both the file and the
+and returned is first materialised as Parquet in its run folder and read back,
+so the plan runs once, its lineage is cut, and the report file and the
 returned DataFrame come from the same rows.
 """
 
@@ -25,10 +25,10 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    storage.checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Compute ``df`` once into a new Parquet dataset at ``folder`` and return it read back."""
+    write_parquet(df, folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def write_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
