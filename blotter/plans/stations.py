@@ -1,11 +1,11 @@
 """Police stations: coordinates, nearest-station searches and area matching.
 
 Stations are a small, fixed dimension (one or two per division). Searches over
-*all* stations inline the size-checked station list into a per-row
-expression (``transform`` + ``array_min``), so every incident row is compared
+*all* stations inline the size-checked station list into per-row expressions
+(one distance per station, then the least), so every incident row is compared
 with every station inside its own task: no join, no cross product of rows,
-no shuffle. Own-division candidates are found with an equi-join on the
-upper-cased division name against the broadcast station table.
+no shuffle. Own-division candidates for the weapon jobs are found with an
+equi-join on the upper-cased division name against the broadcast station table.
 """
 
 from __future__ import annotations
@@ -45,9 +45,9 @@ def located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Up to this many stations, the per-station distances are written out as one
-# expression each, which whole-stage code generation compiles, Catalyst
-# constant-folds (station trigonometry) and de-duplicates (the haversine term).
-# Larger station lists go through one higher-order ``transform`` instead.
+# expression each, which whole-stage code generation compiles and Catalyst
+# constant-folds (station trigonometry). Larger station lists go through one
+# higher-order ``transform`` over the inlined array instead.
 UNROLL_LIMIT = 64
 
 
@@ -80,22 +80,29 @@ def _candidate(d: Column, s) -> Column:
 
 
 def _with_nearest_unrolled(df: DataFrame, rows: list, lat: str, lon: str, area_key: str) -> DataFrame:
-    """Distances to each station as plain double columns in one projection, then
-    the least, the first station (in station-number order) reaching it, and
-    whether any station tied at that distance has the row's division. Keeping
-    the distances in their own projection means each is computed once per row."""
-    names = [f"__d{i}" for i in range(len(rows))]
-    dists = df.select("*", *[haversine_m(F.col(lat), F.col(lon), F.lit(r.lat), F.lit(r.lon)).alias(n)
-                             for r, n in zip(rows, names)])
-    least = F.col(names[0]) if len(names) == 1 else F.least(*[F.col(n) for n in names])
-    with_min = dists.withColumn("__min", least)
-    idx = F.lit(None).cast("int")
-    own = F.lit(False)
-    for i in reversed(range(len(rows))):
-        idx = F.when(F.col(names[i]) == F.col("__min"), F.lit(i + 1)).otherwise(idx)
-    for r, n in zip(rows, names):
-        own = own | ((F.col(n) == F.col("__min")) & (F.col(area_key) == F.lit(r.division_key)))
-    with_idx = with_min.select("*", idx.alias("__idx"), own.alias("own")).drop(*names)
+    """The least distance over all stations, the first station (in
+    station-number order) reaching it, and whether a station of the row's own
+    division is tied at that distance.
+
+    Shapes chosen for generated code: ``least`` over one distance expression
+    per station (station terms constant-folded, each child compiled as its own
+    small method); a ``CASE`` chain that stops at the first station reaching the
+    minimum; and, for the own-division test, a map from division to its one or
+    two stations, so only those distances are computed again."""
+    dist = [haversine_m(F.col(lat), F.col(lon), F.lit(r.lat), F.lit(r.lon)) for r in rows]
+    with_min = df.withColumn("__min", dist[0] if len(dist) == 1 else F.least(*dist))
+    idx = F.when(dist[0] == F.col("__min"), F.lit(1))
+    for i, d in enumerate(dist[1:], start=2):
+        idx = idx.when(d == F.col("__min"), F.lit(i))
+    by_division: dict[str, list] = {}
+    for r in rows:
+        by_division.setdefault(r.division_key, []).append(
+            F.struct(F.lit(r.lat).cast("double").alias("lat"), F.lit(r.lon).cast("double").alias("lon")))
+    division_map = F.create_map(*[x for key, pts in by_division.items() for x in (F.lit(key), F.array(*pts))])
+    own_points = F.try_element_at(division_map, F.col(area_key))
+    own_least = F.array_min(F.transform(own_points, lambda p: haversine_m(F.col(lat), F.col(lon), p["lat"], p["lon"])))
+    own = F.coalesce(own_least == F.col("__min"), F.lit(False))
+    with_idx = with_min.select("*", idx.alias("__idx"), own.alias("own"))
 
     def pick(field: str, sql_type: str) -> Column:
         arr = F.array(*[F.lit(getattr(r, field)).cast(sql_type) for r in rows])
