@@ -62,19 +62,27 @@ def closure_rate_by_crime_code(spark: SparkSession, data_dir: str) -> DataFrame:
         "crm_cd", "total_cases", "closed_cases", "close_rate")
 
 
-def top_closure(summary: DataFrame, n: int = 3) -> DataFrame:
-    """Top ``n`` areas per year by rounded close rate; ties broken by the exact
-    ratio, then area name, so reruns pick the same rows. Zero-rate areas stay."""
-    order = [F.col("close_rate").desc(),
-             (F.col("closed_cases") / F.col("total_cases")).desc(),
-             F.col("area_name").asc()]
+def top_closure(summary: DataFrame, n: int = 3, drop_zero: bool = False,
+                rank_on_rounded: bool = True) -> DataFrame:
+    """Top ``n`` areas per year of a (year, area) closure summary.
+
+    Ranked by the rounded close rate (or, with ``rank_on_rounded=False``, by the
+    exact ratio), ties broken by the exact ratio and then the area name so reruns
+    pick the same rows. Areas with no closed case stay unless ``drop_zero``."""
+    if drop_zero:
+        summary = summary.where(F.col("closed_cases") > 0)
+    exact = (F.col("closed_cases") / F.col("total_cases")).desc()
+    order = ([F.col("close_rate").desc()] if rank_on_rounded else []) + [exact, F.col("area_name").asc()]
     ranked = top_n_per_group(summary, ["year"], order, n)
     return ranked.select("year", "area_name", "total_cases", "closed_cases", "close_rate",
                          F.col("rank").cast("int").alias("rank"))
 
 
-def closure_top_n(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    return top_closure(closure_by_year_area(dated_area_incidents(spark, data_dir)), n)
+def closure_top_n(spark: SparkSession, data_dir: str, n: int = 3, drop_zero: bool = False,
+                  rank_on_rounded: bool = True) -> DataFrame:
+    """Top ``n`` areas per occurrence year by closure rate (see :func:`top_closure`)."""
+    summary = closure_by_year_area(dated_area_incidents(spark, data_dir))
+    return top_closure(summary, n, drop_zero, rank_on_rounded)
 
 
 def closure_top3(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,12 +99,9 @@ def closure_top3_exact(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Per year the three areas with the highest unrounded closed share; areas with
     nothing closed are left out. Written as one text file, one tuple per line,
     ordered by year and rank, into a folder unique to the run."""
-    summary = conditional_counts(dated_area_incidents(spark, data_dir), ["year", "area_name"],
-                                 is_closed(), "total", "closed").where(F.col("closed") > 0)
-    order = [(F.col("closed") / F.col("total")).desc(), F.col("area_name").asc()]
-    ranked = top_n_per_group(summary, ["year"], order, 3).select(
-        "year", F.col("rank").cast("int").alias("rank"), "area_name",
-        ratio_percent("closed", "total").alias("percent"))
+    top = closure_top_n(spark, data_dir, 3, drop_zero=True, rank_on_rounded=False)
+    ranked = top.select("year", "rank", "area_name",
+                        ratio_percent("closed_cases", "total_cases").alias("percent"))
     run = storage.run_folder(spark, "closure_top3_exact", out_dir)
     result = sinks.materialize(ranked, f"{run}/result")
     line = sinks.tuple_line(F.col("year").cast("string"), F.col("rank").cast("string"),

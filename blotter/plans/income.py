@@ -28,9 +28,14 @@ def income_pairs(income: DataFrame, population: DataFrame) -> DataFrame:
     return inc.join(pop, "zip_code")
 
 
-def per_person(pairs: DataFrame, digits: int = 0, half_even: bool = False) -> DataFrame:
+def per_person(pairs: DataFrame, digits: int = 0, half_even: bool = False,
+               drop_missing: bool = False) -> DataFrame:
     """``income / size`` rounded to ``digits`` (half away from zero, or to even);
-    NULL when an input is NULL or the size is 0."""
+    NULL when an input is NULL or the size is 0. With ``drop_missing`` such
+    pairs, and pairs with an empty ZIP code, are left out instead."""
+    if drop_missing:
+        pairs = pairs.where((F.col("zip_code") != "") & F.col("income").isNotNull()
+                            & F.col("size").isNotNull() & (F.col("size") != 0))
     ratio = F.when(F.col("size") != 0, F.col("income") / F.col("size"))
     rounded = F.bround(ratio, digits) if half_even else F.round(ratio, digits)
     return pairs.select("zip_code", rounded.alias("income_per_person"))
@@ -60,9 +65,7 @@ def income_per_person_cents(spark: SparkSession, data_dir: str) -> DataFrame:
     are usable and the size is not 0."""
     pairs = income_pairs(tables.read_zip_income(spark, data_dir),
                          tables.read_zip_population(spark, data_dir))
-    usable = pairs.where((F.col("zip_code") != "") & F.col("income").isNotNull()
-                         & F.col("size").isNotNull() & (F.col("size") != 0))
-    return per_person(usable, digits=2, half_even=True)
+    return per_person(pairs, digits=2, half_even=True, drop_missing=True)
 
 
 def income_per_person_top10(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

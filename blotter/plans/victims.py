@@ -39,10 +39,21 @@ def assault_rows(spark: SparkSession, data_dir: str, phrase: str = ASSAULT_PHRAS
         integer_text("vict_age").alias("age"))
 
 
-def count_bands(df: DataFrame, keys: Sequence[str] = (), edges=AGE_EDGES,
-                labels=AGE_LABELS) -> DataFrame:
-    """Victims per band (and per extra keys) over rows with a whole-number age."""
-    banded = df.where(F.col("age").isNotNull()).withColumn("age_group", band("age", edges, labels))
+def count_bands(df: DataFrame, keys: Sequence[str] = (), edges: Sequence[int] = AGE_EDGES,
+                labels: Sequence[str] = AGE_LABELS, on_invalid: str = "drop") -> DataFrame:
+    """Victims per band (and per extra ``keys``) from rows with ``age_text``/``age``.
+
+    A NULL age is always dropped. A present age that is not a whole number is
+    dropped with ``on_invalid="drop"``, forms a NULL band with ``"null"``, and
+    any other value is used as its band label (for example ``"child"``).
+    """
+    rows = df.where(F.col("age_text").isNotNull())
+    label = band("age", edges, labels)
+    if on_invalid == "drop":
+        rows = rows.where(F.col("age").isNotNull())
+    elif on_invalid != "null":
+        label = F.when(F.col("age").isNull(), F.lit(on_invalid)).otherwise(label)
+    banded = rows.withColumn("age_group", label)
     return banded.groupBy(*keys, "age_group").agg(F.count(F.lit(1)).alias("victims"))
 
 
@@ -70,11 +81,8 @@ def victims_by_sex_and_age_group(spark: SparkSession, data_dir: str) -> DataFram
 def age_groups_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chained-condition banding: 18 counts as a child, and any present age that is
     not a whole number (empty, 'X', '25.0') is a child too. Largest band first."""
-    df = assault_rows(spark, data_dir).where(F.col("age_text").isNotNull())
-    label = F.when(F.col("age").isNull(), F.lit("child")).otherwise(
-        band("age", CHAINED_EDGES, AGE_LABELS))
-    return (df.withColumn("age_group", label).groupBy("age_group")
-            .agg(F.count(F.lit(1)).alias("victims")).orderBy(F.desc("victims"), "age_group"))
+    counts = count_bands(assault_rows(spark, data_dir), edges=CHAINED_EDGES, on_invalid="child")
+    return counts.orderBy(F.desc("victims"), "age_group")
 
 
 def make_age_banding(edges: Sequence[int] = AGE_EDGES,

@@ -193,3 +193,17 @@ def test_validation_counts_match_quarantine(spark):
                                                                        ("3", "no_status")] * 2)
     counts = {r.problem: r.failing_rows for r in quality.incident_validation_counts(spark, folder).collect()}
     assert counts == {"bad_date": 1, "no_area": 1, "bad_age": 2, "bad_location": 2, "no_status": 2}
+
+
+def test_native_null_band_equals_the_function_variant(spark, data_root):
+    d = f"{data_root}/odd"
+    native = victims.count_bands(victims.assault_rows(spark, d), on_invalid="null")
+    by_function = victims.age_groups_udf(spark, d)
+    assert sorted(map(tuple, native.collect()), key=str) == sorted(map(tuple, by_function.collect()), key=str)
+
+
+def test_closure_options(spark, closure_dir):
+    exact = closure.closure_top_n(spark, closure_dir, n=2, drop_zero=True, rank_on_rounded=False)
+    assert [(r.area_name, r.rank) for r in exact.orderBy("rank").collect()] == [("A", 1), ("B", 2)]
+    one = closure.closure_top_n(spark, closure_dir, n=1)
+    assert [r.area_name for r in one.collect()] == ["A"]
