@@ -136,3 +136,28 @@ def unpivot_counts(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
                    name: str, value: str) -> DataFrame:
     """Turn one count column per category into (category, count) rows."""
     return df.unpivot(list(keys), list(columns), name, value)
+
+
+def tag_matching_tokens(df: DataFrame, tokens: str, codes: DataFrame, code: str, out: str,
+                        max_inline: int = MAX_INLINE_ROWS) -> DataFrame:
+    """Add ``out``: the distinct elements of array column ``tokens`` found in
+    ``codes[code]``, sorted (empty when none; NULL tokens give an empty array).
+
+    A code set of at most ``max_inline`` values is inlined as a hash-set
+    ``isin`` in the projection: no shuffle. A larger set takes an exact shuffle
+    path: each row gets an id, its distinct tokens are joined to the code set,
+    the hits are gathered per row id (bounded by the row's own token count) and
+    joined back.
+    """
+    values = bounded_values(codes, code, max_inline)
+    if values is not None:
+        hits = (F.filter(F.col(tokens), lambda t: t.isin(values)) if values
+                else F.array().cast("array<string>"))
+        return df.withColumn(out, F.array_sort(F.array_distinct(F.coalesce(hits, F.array().cast("array<string>")))))
+    with_id = df.withColumn("__row_id", F.monotonically_increasing_id())
+    exploded = with_id.select("__row_id", F.explode(F.array_distinct(F.col(tokens))).alias("__token"))
+    keys = codes.select(F.col(code).alias("__token")).where(F.col("__token").isNotNull()).distinct()
+    per_row = (exploded.join(keys, "__token").groupBy("__row_id")
+               .agg(F.array_sort(F.collect_set("__token")).alias(out)))
+    joined = with_id.join(per_row, "__row_id", "left")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>"))).drop("__row_id")

@@ -3,8 +3,9 @@
 A weapon code is a dictionary code with some line whose lower-cased
 description contains "gun" or "weapon" (as substrings, so "begun" counts). An
 incident row is a weapon row when one of its MO tokens is a weapon code; the
-test is an ``exists`` over the row's token array against the inlined,
-size-checked code set, so no explode or join is needed.
+test filters the row's token array against the size-checked code set inlined
+as a hash set, so no explode or join is needed (an exact shuffle path takes
+over for a code set beyond the inline bound).
 
 The station-distance job keeps, per report number, the pair of (qualifying
 row, own-division station) at least haversine distance, NULL distances last
@@ -21,31 +22,38 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import haversine_m
 from blotter.functions.rates import percent_half_up
-from blotter.functions.text import any_token_in, tokens_in, upper_key
-from blotter.operators.relational import broadcast_if_small, conditional_counts, least_per_key
+from blotter.functions.text import upper_key
+from blotter.operators.relational import (MAX_INLINE_ROWS, broadcast_if_small, conditional_counts,
+                                          least_per_key, tag_matching_tokens)
 from blotter.plans import reference_prelude as ref
-from blotter.plans.codes import weapon_codes
+from blotter.plans.codes import weapon_code_frame
 from blotter.plans.stations import station_table
 from blotter.sources import sinks, storage
 from blotter.sources.incidents import incidents
 
 
-def weapon_share_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_weapon_codes(df: DataFrame, spark: SparkSession, data_dir: str,
+                      max_inline: int = MAX_INLINE_ROWS) -> DataFrame:
+    """Add ``weapon_codes``: the distinct weapon codes among the row's MO tokens, sorted."""
+    return tag_matching_tokens(df, "mo_codes", weapon_code_frame(spark, data_dir), "mo_code",
+                               "weapon_codes", max_inline)
+
+
+def weapon_share_by_area(spark: SparkSession, data_dir: str, max_inline: int = MAX_INLINE_ROWS) -> DataFrame:
     """Per area: incident rows, weapon rows and their share in percent (location plays no part)."""
-    codes = weapon_codes(spark, data_dir)
-    df = incidents(spark, data_dir).where(F.col("area_name").isNotNull())
-    counts = conditional_counts(df, ["area_name"], any_token_in(F.col("mo_codes"), codes),
+    df = incidents(spark, data_dir).where(F.col("area_name").isNotNull()).select("area_name", "mo_codes")
+    tagged = with_weapon_codes(df, spark, data_dir, max_inline)
+    counts = conditional_counts(tagged, ["area_name"], F.size("weapon_codes") > 0,
                                 "incidents", "weapon_incidents")
     return counts.withColumn("weapon_share", percent_half_up("weapon_incidents", "incidents"))
 
 
-def qualifying_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def qualifying_rows(spark: SparkSession, data_dir: str, max_inline: int = MAX_INLINE_ROWS) -> DataFrame:
     """Incident rows with a weapon code and a usable location (both coordinates
     parse and are non-zero), with ``weapon_codes`` found in the row."""
-    codes = weapon_codes(spark, data_dir)
     df = incidents(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    df = df.where(any_token_in(F.col("mo_codes"), codes))
-    return df.withColumn("weapon_codes", F.array_distinct(tokens_in(F.col("mo_codes"), codes)))
+    df = df.select("dr_no", "year", "area_name", "lat", "lon", "mo_codes")
+    return with_weapon_codes(df, spark, data_dir, max_inline).where(F.size("weapon_codes") > 0)
 
 
 def weapon_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

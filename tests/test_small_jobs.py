@@ -207,3 +207,13 @@ def test_closure_options(spark, closure_dir):
     assert [(r.area_name, r.rank) for r in exact.orderBy("rank").collect()] == [("A", 1), ("B", 2)]
     one = closure.closure_top_n(spark, closure_dir, n=1)
     assert [r.area_name for r in one.collect()] == ["A"]
+
+
+def test_weapon_code_shuffle_path_equals_inline_path(spark, data_root):
+    d = f"{data_root}/odd"
+    inline = weapons.weapon_share_by_area(spark, d)
+    shuffled = weapons.weapon_share_by_area(spark, d, max_inline=0)
+    assert sorted(map(tuple, inline.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
+    a = weapons.qualifying_rows(spark, d).select("dr_no", "weapon_codes")
+    b = weapons.qualifying_rows(spark, d, max_inline=0).select("dr_no", "weapon_codes")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
