@@ -9,7 +9,7 @@ arithmetic. Ranking runs on the aggregated (year, area) rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.rates import percent_half_up, ratio_percent
@@ -62,6 +62,18 @@ def closure_rate_by_crime_code(spark: SparkSession, data_dir: str) -> DataFrame:
         "crm_cd", "total_cases", "closed_cases", "close_rate")
 
 
+def closure_rate_trend_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and occurrence year: closure counts and rate, the area's rate in the
+    previous calendar year (NULL when it had no dated incidents then), and the
+    change in percentage points. The window runs over the aggregated
+    (area, year) rows only."""
+    summary = closure_rate_by_year_area(spark, data_dir)
+    w = Window.partitionBy("area_name").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("close_rate").over(w))
+    trend = summary.withColumn("previous_rate", prev)
+    return trend.withColumn("rate_change", F.round(F.col("close_rate") - F.col("previous_rate"), 2))
+
+
 def top_closure(summary: DataFrame, n: int = 3, drop_zero: bool = False,
                 rank_on_rounded: bool = True) -> DataFrame:
     """Top ``n`` areas per year of a (year, area) closure summary.
@@ -168,6 +180,15 @@ SELECT year, area_name, total_cases, closed_cases,
        {ref.rate_sql('closed_cases', 'total_cases')} AS close_rate
 FROM summary""")
 
+CLOSURE_RATE_TREND_BY_AREA_REFERENCE = ref.with_ctes(ref.INCIDENTS, _SUMMARY, body=f"""
+SELECT year, area_name, total_cases, closed_cases, close_rate, previous_rate,
+       round(close_rate - previous_rate, 2) AS rate_change
+FROM (
+  SELECT *, CASE WHEN lag(year) OVER w = year - 1 THEN lag(close_rate) OVER w END AS previous_rate
+  FROM (SELECT *, {ref.rate_sql('closed_cases', 'total_cases')} AS close_rate FROM summary)
+  WINDOW w AS (PARTITION BY area_name ORDER BY year)
+)""")
+
 CLOSURE_RATE_BY_AREA_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
 SELECT area_name, total_cases, closed_cases, {ref.rate_sql('closed_cases', 'total_cases')} AS close_rate
 FROM (SELECT area_name, COUNT(*) AS total_cases, COUNT(*) FILTER (WHERE {ref.CLOSED_SQL}) AS closed_cases

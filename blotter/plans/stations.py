@@ -177,6 +177,19 @@ def nearest_station_any_division(spark: SparkSession, data_dir: str) -> DataFram
                       (F.col("best")["d"] / 1000).alias("distance_km"), "own_division")
 
 
+def station_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per located station: the located incident rows whose nearest station of any
+    division (ties to the smaller station number) it is, and their share of all
+    located rows. Stations nearest to no row report 0. The share is taken over
+    the per-station counts, one row per station."""
+    counts = (nearest_any(spark, data_dir).groupBy(F.col("nearest")["fid"].alias("fid"))
+              .agg(F.count(F.lit(1)).alias("incidents")))
+    per_station = (located_stations(spark, data_dir).select("fid", "division")
+                   .join(counts, "fid", "left").fillna(0, ["incidents"]))
+    total = F.sum("incidents").over(Window.partitionBy())
+    return per_station.withColumn("share", percent_half_up(F.col("incidents"), total))
+
+
 def station_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle km between every ordered pair of distinct located stations.
 
@@ -244,6 +257,18 @@ SELECT b.dr_no, b.fid, b.division, b.d / 1000 AS distance_km,
                AND a.area_key = b.division_key) AS own_division
 FROM best b""")
 
+_LOAD = """chosen AS (
+  SELECT fid FROM (SELECT fid, row_number() OVER (PARTITION BY rid ORDER BY d, fid_num, fid) AS rn FROM pairs)
+  WHERE rn = 1
+),
+per AS (
+  SELECT loc.fid, loc.division, COUNT(chosen.fid) AS incidents
+  FROM loc LEFT JOIN chosen ON loc.fid = chosen.fid GROUP BY loc.fid, loc.division
+)"""
+
+STATION_LOAD_REFERENCE = ref.with_ctes(ref.INCIDENTS, ref.STATIONS, _LOCATED, _LOAD, body=f"""
+SELECT fid, division, incidents, {ref.rate_sql('incidents', 'SUM(incidents) OVER ()')} AS share FROM per""")
+
 STATION_DISTANCE_MATRIX_REFERENCE = ref.with_ctes(ref.STATIONS, body=f"""
 SELECT a.fid AS from_fid, b.fid AS to_fid,
        {ref.haversine_sql('a.s_lat', 'a.s_lon', 'b.s_lat', 'b.s_lon')} / 1000 AS distance_km

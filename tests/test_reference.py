@@ -73,6 +73,9 @@ CASES = [
     ("weapon_incidents_stream", streaming_jobs.weapon_incidents_stream,
      streaming_jobs.WEAPON_INCIDENTS_STREAM_REFERENCE),
     ("age_groups_stream", streaming_jobs.age_groups_stream, streaming_jobs.AGE_GROUPS_STREAM_REFERENCE),
+    ("closure_rate_trend_by_area", closure.closure_rate_trend_by_area,
+     closure.CLOSURE_RATE_TREND_BY_AREA_REFERENCE),
+    ("station_load", stations.station_load, stations.STATION_LOAD_REFERENCE),
 ]
 
 # Ties to even at two decimals may differ by one in the last digit between engines.
