@@ -70,17 +70,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def flag_membership(df: DataFrame, column: str, reference: DataFrame, ref_column: str,
+def flag_membership(df: DataFrame, column: str, lookup: DataFrame, ref_column: str,
                     flag: str, max_inline: int = MAX_INLINE_ROWS) -> DataFrame:
-    """Add boolean ``flag``: whether ``df[column]`` is among ``reference[ref_column]``.
+    """Add boolean ``flag``: whether ``df[column]`` is among ``lookup[ref_column]``.
 
-    A small reference set becomes a hash-set ``isin`` inside the projection (no
+    A small lookup set becomes a hash-set ``isin`` inside the projection (no
     join at all); a large one is de-duplicated and left-joined instead.
     """
-    values = bounded_values(reference, ref_column, max_inline)
+    values = bounded_values(lookup, ref_column, max_inline)
     if values is not None:
         return df.withColumn(flag, F.coalesce(F.col(column).isin(values), F.lit(False)))
-    keys = (reference.select(F.col(ref_column).alias("__ref_key")).where(F.col("__ref_key").isNotNull())
+    keys = (lookup.select(F.col(ref_column).alias("__ref_key")).where(F.col("__ref_key").isNotNull())
             .distinct().withColumn("__hit", F.lit(True)))
     joined = df.join(keys, F.col(column) == F.col("__ref_key"), "left")
     return joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__ref_key", "__hit")

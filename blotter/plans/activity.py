@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.rates import percent_half_up
 from blotter.operators.relational import broadcast_if_small, top_n_per_group
-from blotter.plans import reference_prelude as ref
+from blotter.plans import duckdb_prelude as duck
 from blotter.sources import sinks, storage, tables
 from blotter.sources.incidents import incidents
 from blotter.sources.tables import EXTRACTS, INCIDENT_COLUMNS
@@ -92,23 +92,23 @@ def extract_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.col("early_set") != F.col("recent_set")).alias("status_changed"))
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) stating what
+# DuckDB SQL over views named after the raw tables, stating what
 # each activity job returns; the test suite compares the jobs with it.
-MONTHLY_INCIDENTS_PER_AREA_REFERENCE = ref.with_ctes(ref.INCIDENTS, body="""
+MONTHLY_INCIDENTS_PER_AREA_DUCKDB = duck.with_ctes(duck.INCIDENTS, body="""
 SELECT area_name, CAST(date_trunc('month', occ) AS DATE) AS month, COUNT(*) AS incidents
 FROM inc WHERE occ IS NOT NULL AND area_name IS NOT NULL GROUP BY 1, 2""")
 
-REPORT_DELAY_BY_AREA_REFERENCE = ref.with_ctes(ref.INCIDENTS, body="""
+REPORT_DELAY_BY_AREA_DUCKDB = duck.with_ctes(duck.INCIDENTS, body="""
 SELECT area_name, COUNT(*) AS reports, avg(date_diff('day', occ, rptd)) AS mean_delay_days,
        CAST(max(date_diff('day', occ, rptd)) AS INTEGER) AS max_delay_days
 FROM inc WHERE occ IS NOT NULL AND rptd IS NOT NULL AND area_name IS NOT NULL GROUP BY area_name""")
 
-LATE_REPORTS_BY_YEAR_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
-SELECT year, incidents, late_incidents, {ref.rate_sql('late_incidents', 'incidents')} AS late_share
+LATE_REPORTS_BY_YEAR_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
+SELECT year, incidents, late_incidents, {duck.rate_sql('late_incidents', 'incidents')} AS late_share
 FROM (SELECT yr AS year, COUNT(*) AS incidents, COUNT(*) FILTER (WHERE year(rptd) > yr) AS late_incidents
       FROM inc WHERE occ IS NOT NULL AND rptd IS NOT NULL GROUP BY yr)""")
 
-TOP_CRIME_CODES_PER_AREA_REFERENCE = ref.with_ctes(ref.RAW_INCIDENTS, body="""
+TOP_CRIME_CODES_PER_AREA_DUCKDB = duck.with_ctes(duck.RAW_INCIDENTS, body="""
 SELECT area_name, CAST(rank AS INTEGER) AS rank, crm_cd, incidents FROM (
   SELECT *, row_number() OVER (PARTITION BY area_name ORDER BY incidents DESC, crm_cd ASC) AS rank
   FROM (SELECT area_name, crm_cd, COUNT(*) AS incidents FROM raw
@@ -117,7 +117,7 @@ SELECT area_name, CAST(rank AS INTEGER) AS rank, crm_cd, incidents FROM (
 
 _ALL_COLUMNS = ", ".join(INCIDENT_COLUMNS)
 
-DUPLICATE_REPORTS_REFERENCE = ref.with_ctes(ref.RAW_INCIDENTS, body=f"""
+DUPLICATE_REPORTS_DUCKDB = duck.with_ctes(duck.RAW_INCIDENTS, body=f"""
 SELECT dr_no, SUM(n) AS rows, COUNT(*) AS versions,
        CAST(bool_or(e) AS INTEGER) + CAST(bool_or(r) AS INTEGER) AS extracts
 FROM (SELECT {_ALL_COLUMNS}, COUNT(*) AS n, bool_or(extract = '2010_2019') AS e,
@@ -125,7 +125,7 @@ FROM (SELECT {_ALL_COLUMNS}, COUNT(*) AS n, bool_or(extract = '2010_2019') AS e,
       FROM raw GROUP BY {_ALL_COLUMNS})
 GROUP BY dr_no HAVING SUM(n) >= 2""")
 
-EXTRACT_OVERLAP_REFERENCE = ref.with_ctes(ref.RAW_INCIDENTS, body="""
+EXTRACT_OVERLAP_DUCKDB = duck.with_ctes(duck.RAW_INCIDENTS, body="""
 SELECT c.dr_no, c.early_rows, c.recent_rows, s.changed AS status_changed
 FROM (SELECT dr_no, COUNT(*) FILTER (WHERE extract = '2010_2019') AS early_rows,
              COUNT(*) FILTER (WHERE extract = '2020_present') AS recent_rows

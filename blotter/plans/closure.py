@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.rates import percent_half_up, ratio_percent
-from blotter.plans import reference_prelude as ref
+from blotter.plans import duckdb_prelude as duck
 from blotter.operators.relational import conditional_counts, top_n_per_group
 from blotter.sources import sinks, storage
 from blotter.sources.incidents import incidents
@@ -166,48 +166,48 @@ def closure_top3_sql(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return result
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) stating what
+# DuckDB SQL over views named after the raw tables, stating what
 # each closure job returns; the test suite compares the jobs with it.
 _SUMMARY = f"""summary AS (
   SELECT yr AS year, area_name, COUNT(*) AS total_cases,
-         COUNT(*) FILTER (WHERE {ref.CLOSED_SQL}) AS closed_cases
+         COUNT(*) FILTER (WHERE {duck.CLOSED_SQL}) AS closed_cases
   FROM inc WHERE area_name IS NOT NULL AND yr IS NOT NULL
   GROUP BY yr, area_name
 )"""
 
-CLOSURE_RATE_BY_YEAR_AREA_REFERENCE = ref.with_ctes(ref.INCIDENTS, _SUMMARY, body=f"""
+CLOSURE_RATE_BY_YEAR_AREA_DUCKDB = duck.with_ctes(duck.INCIDENTS, _SUMMARY, body=f"""
 SELECT year, area_name, total_cases, closed_cases,
-       {ref.rate_sql('closed_cases', 'total_cases')} AS close_rate
+       {duck.rate_sql('closed_cases', 'total_cases')} AS close_rate
 FROM summary""")
 
-CLOSURE_RATE_TREND_BY_AREA_REFERENCE = ref.with_ctes(ref.INCIDENTS, _SUMMARY, body=f"""
+CLOSURE_RATE_TREND_BY_AREA_DUCKDB = duck.with_ctes(duck.INCIDENTS, _SUMMARY, body=f"""
 SELECT year, area_name, total_cases, closed_cases, close_rate, previous_rate,
        round(close_rate - previous_rate, 2) AS rate_change
 FROM (
   SELECT *, CASE WHEN lag(year) OVER w = year - 1 THEN lag(close_rate) OVER w END AS previous_rate
-  FROM (SELECT *, {ref.rate_sql('closed_cases', 'total_cases')} AS close_rate FROM summary)
+  FROM (SELECT *, {duck.rate_sql('closed_cases', 'total_cases')} AS close_rate FROM summary)
   WINDOW w AS (PARTITION BY area_name ORDER BY year)
 )""")
 
-CLOSURE_RATE_BY_AREA_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
-SELECT area_name, total_cases, closed_cases, {ref.rate_sql('closed_cases', 'total_cases')} AS close_rate
-FROM (SELECT area_name, COUNT(*) AS total_cases, COUNT(*) FILTER (WHERE {ref.CLOSED_SQL}) AS closed_cases
+CLOSURE_RATE_BY_AREA_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
+SELECT area_name, total_cases, closed_cases, {duck.rate_sql('closed_cases', 'total_cases')} AS close_rate
+FROM (SELECT area_name, COUNT(*) AS total_cases, COUNT(*) FILTER (WHERE {duck.CLOSED_SQL}) AS closed_cases
       FROM inc WHERE area_name IS NOT NULL GROUP BY area_name)""")
 
-CLOSURE_RATE_BY_CRIME_CODE_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
-SELECT crm_cd, total_cases, closed_cases, {ref.rate_sql('closed_cases', 'total_cases')} AS close_rate
-FROM (SELECT crm_cd, COUNT(*) AS total_cases, COUNT(*) FILTER (WHERE {ref.CLOSED_SQL}) AS closed_cases
+CLOSURE_RATE_BY_CRIME_CODE_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
+SELECT crm_cd, total_cases, closed_cases, {duck.rate_sql('closed_cases', 'total_cases')} AS close_rate
+FROM (SELECT crm_cd, COUNT(*) AS total_cases, COUNT(*) FILTER (WHERE {duck.CLOSED_SQL}) AS closed_cases
       FROM inc GROUP BY crm_cd)""")
 
-CLOSURE_TOP3_REFERENCE = ref.with_ctes(ref.INCIDENTS, _SUMMARY, body=f"""
+CLOSURE_TOP3_DUCKDB = duck.with_ctes(duck.INCIDENTS, _SUMMARY, body=f"""
 SELECT year, area_name, total_cases, closed_cases, close_rate, CAST(rank AS INTEGER) AS rank
 FROM (
   SELECT *, row_number() OVER (PARTITION BY year ORDER BY close_rate DESC,
                                closed_cases / total_cases DESC, area_name ASC) AS rank
-  FROM (SELECT *, {ref.rate_sql('closed_cases', 'total_cases')} AS close_rate FROM summary)
+  FROM (SELECT *, {duck.rate_sql('closed_cases', 'total_cases')} AS close_rate FROM summary)
 ) WHERE rank <= 3""")
 
-CLOSURE_TOP3_EXACT_REFERENCE = ref.with_ctes(ref.INCIDENTS, _SUMMARY, body="""
+CLOSURE_TOP3_EXACT_DUCKDB = duck.with_ctes(duck.INCIDENTS, _SUMMARY, body="""
 SELECT year, CAST(rank AS INTEGER) AS rank, area_name,
        CAST(closed_cases AS DOUBLE) / total_cases * 100 AS percent
 FROM (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import WEAPON_KEYWORDS, contains_any
 from blotter.operators.relational import flag_membership, require_values, top_n_per_group
-from blotter.plans import reference_prelude as ref
+from blotter.plans import duckdb_prelude as duck
 from blotter.sources import tables
 from blotter.sources.incidents import incidents
 from blotter.sources.ingest import mo_code_lines
@@ -94,28 +94,28 @@ def top_mo_codes_per_area(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     return ranked.select("area_name", F.col("rank").cast("int").alias("rank"), "mo_code", "incidents")
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) stating what
+# DuckDB SQL over views named after the raw tables, stating what
 # each MO-code job returns; the test suite compares the jobs with it.
-MO_CODE_DICTIONARY_REFERENCE = ref.with_ctes(ref.DICTIONARY, body="""
+MO_CODE_DICTIONARY_DUCKDB = duck.with_ctes(duck.DICTIONARY, body="""
 SELECT mo_code, COUNT(*) AS lines, list_sort(list_distinct(list(description))) AS descriptions,
        coalesce(bool_or(contains(lower(description), 'gun') OR contains(lower(description), 'weapon')),
                 false) AS is_weapon
 FROM dict WHERE mo_code <> '' GROUP BY mo_code""")
 
-INCIDENT_MO_CODES_REFERENCE = ref.with_ctes(ref.INCIDENTS, ref.DICTIONARY, body="""
+INCIDENT_MO_CODES_DUCKDB = duck.with_ctes(duck.INCIDENTS, duck.DICTIONARY, body="""
 SELECT dr_no, mo_code, mo_code IN (SELECT mo_code FROM dict) AS in_dictionary
 FROM (SELECT DISTINCT dr_no, unnest(codes) AS mo_code FROM inc)""")
 
-MO_CODE_FREQUENCY_REFERENCE = ref.with_ctes(ref.INCIDENTS, ref.DICTIONARY, body="""
+MO_CODE_FREQUENCY_DUCKDB = duck.with_ctes(duck.INCIDENTS, duck.DICTIONARY, body="""
 SELECT mo_code, COUNT(DISTINCT dr_no) AS reports, mo_code IN (SELECT mo_code FROM dict) AS in_dictionary
 FROM (SELECT dr_no, unnest(codes) AS mo_code FROM inc) GROUP BY mo_code""")
 
-UNKNOWN_MO_CODES_REFERENCE = ref.with_ctes(ref.INCIDENTS, ref.DICTIONARY, body="""
+UNKNOWN_MO_CODES_DUCKDB = duck.with_ctes(duck.INCIDENTS, duck.DICTIONARY, body="""
 SELECT mo_code, COUNT(*) AS rows
 FROM (SELECT unnest(list_distinct(codes)) AS mo_code FROM inc)
 WHERE mo_code NOT IN (SELECT mo_code FROM dict) GROUP BY mo_code""")
 
-TOP_MO_CODES_PER_AREA_REFERENCE = ref.with_ctes(ref.INCIDENTS, body="""
+TOP_MO_CODES_PER_AREA_DUCKDB = duck.with_ctes(duck.INCIDENTS, body="""
 SELECT area_name, CAST(rank AS INTEGER) AS rank, mo_code, incidents FROM (
   SELECT *, row_number() OVER (PARTITION BY area_name ORDER BY incidents DESC, mo_code ASC) AS rank
   FROM (SELECT area_name, mo_code, COUNT(*) AS incidents

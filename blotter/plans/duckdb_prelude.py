@@ -1,6 +1,6 @@
-"""DuckDB spellings of the parsing rules, shared by the reference SQL of the jobs.
+"""DuckDB spellings of the parsing rules, shared by the check SQL of the jobs.
 
-Each job module carries reference SQL (DuckDB dialect, over views named after
+Each job module carries check SQL (DuckDB dialect, over views named after
 the raw tables) that states what the job returns; the test suite runs it with
 DuckDB on the same Parquet files and compares. These helpers keep the parsing
 rules identical to :mod:`blotter.functions.parse` in one place.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.parse import currency_amount, decimal_text
-from blotter.plans import reference_prelude as ref
+from blotter.plans import duckdb_prelude as duck
 from blotter.sources import ingest, tables
 
 # Deciles reported by the approximate quantile job.
@@ -104,23 +104,23 @@ def zip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return seen.where(F.col("inc") != F.col("pop")).select("zip_code", F.col("inc").alias("in_income"))
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) stating what
+# DuckDB SQL over views named after the raw tables, stating what
 # each income job returns; the test suite compares the jobs with it.
-INCOME_PER_PERSON_REFERENCE = ref.with_ctes(ref.INCOME, body="""
+INCOME_PER_PERSON_DUCKDB = duck.with_ctes(duck.INCOME, body="""
 SELECT zip_code, round(CASE WHEN size <> 0 THEN income / size END) AS income_per_person FROM pairs""")
 
-INCOME_PER_PERSON_CENTS_REFERENCE = ref.with_ctes(ref.INCOME, body="""
+INCOME_PER_PERSON_CENTS_DUCKDB = duck.with_ctes(duck.INCOME, body="""
 SELECT zip_code, round_even(income / size, 2) AS income_per_person FROM pairs
 WHERE zip_code <> '' AND income IS NOT NULL AND size IS NOT NULL AND size <> 0""")
 
-INCOME_PER_PERSON_TOP10_REFERENCE = ref.with_ctes(ref.INCOME, body="""
+INCOME_PER_PERSON_TOP10_DUCKDB = duck.with_ctes(duck.INCOME, body="""
 SELECT CAST(rank AS INTEGER) AS rank, zip_code, income_per_person FROM (
   SELECT *, row_number() OVER (ORDER BY income_per_person DESC, zip_code ASC) AS rank
   FROM (SELECT zip_code, round(income / size) AS income_per_person FROM pairs
         WHERE income IS NOT NULL AND size IS NOT NULL AND size <> 0)
 ) WHERE rank <= 10""")
 
-ZIP_COVERAGE_REFERENCE = """
+ZIP_COVERAGE_DUCKDB = """
 SELECT zip_code, bool_or(src = 'income') AS in_income FROM (
   SELECT zip_code, 'income' AS src FROM zip_income
   UNION ALL SELECT zip_code, 'population' AS src FROM zip_population

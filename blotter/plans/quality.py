@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.relational import greatest_row_per_key, unpivot_counts
-from blotter.plans import reference_prelude as ref
+from blotter.plans import duckdb_prelude as duck
 from blotter.sources import sinks, storage, tables
 from blotter.sources.incidents import TYPED_COLUMNS, problem_rules, problems, typed
 from blotter.sources.tables import EXTRACTS, INCIDENT_COLUMNS
@@ -116,12 +116,12 @@ def incidents_latest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(folder).select(*LATEST_COLUMNS)
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) stating what
+# DuckDB SQL over views named after the raw tables, stating what
 # each quality job returns; the test suite compares the jobs with it.
-_TIME_SQL = (f"CASE WHEN {ref.int_sql('time_occ')} BETWEEN 0 AND 2359 "
-             f"AND {ref.int_sql('time_occ')} % 100 < 60 THEN {ref.int_sql('time_occ')} END")
+_TIME_SQL = (f"CASE WHEN {duck.int_sql('time_occ')} BETWEEN 0 AND 2359 "
+             f"AND {duck.int_sql('time_occ')} % 100 < 60 THEN {duck.int_sql('time_occ')} END")
 
-INCIDENTS_TYPED_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
+INCIDENTS_TYPED_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
 SELECT extract, dr_no, rptd AS date_rptd, occ AS date_occ, yr AS year, {_TIME_SQL} AS time_occ,
        area_name, crm_cd, crm_cd_desc, codes AS mo_codes, age AS vict_age, vict_sex, status,
        status_desc, lat_d AS lat, lon_d AS lon
@@ -131,20 +131,20 @@ _PROBLEMS = f"""probs AS (
   SELECT extract, dr_no, unnest(list_filter([
     CASE WHEN occ IS NULL THEN 'bad_date' END,
     CASE WHEN area_name IS NULL THEN 'no_area' END,
-    CASE WHEN vict_age IS NOT NULL AND NOT regexp_full_match(vict_age, '{ref.INTEGER_REGEX}')
+    CASE WHEN vict_age IS NOT NULL AND NOT regexp_full_match(vict_age, '{duck.INTEGER_REGEX}')
          THEN 'bad_age' END,
     CASE WHEN lat_d IS NULL OR lon_d IS NULL THEN 'bad_location' END,
     CASE WHEN status_desc IS NULL THEN 'no_status' END], lambda x: x IS NOT NULL)) AS problem
   FROM inc
 )"""
 
-INCIDENT_QUARANTINE_REFERENCE = ref.with_ctes(ref.INCIDENTS, _PROBLEMS, body="""
+INCIDENT_QUARANTINE_DUCKDB = duck.with_ctes(duck.INCIDENTS, _PROBLEMS, body="""
 SELECT extract, dr_no, problem FROM probs""")
 
-INCIDENT_VALIDATION_COUNTS_REFERENCE = ref.with_ctes(ref.INCIDENTS, _PROBLEMS, body="""
+INCIDENT_VALIDATION_COUNTS_DUCKDB = duck.with_ctes(duck.INCIDENTS, _PROBLEMS, body="""
 SELECT extract, problem, COUNT(*) AS failing_rows FROM probs GROUP BY 1, 2""")
 
-INCIDENTS_LATEST_REFERENCE = ref.with_ctes(ref.RAW_INCIDENTS, body=f"""
+INCIDENTS_LATEST_DUCKDB = duck.with_ctes(duck.RAW_INCIDENTS, body=f"""
 SELECT {", ".join(LATEST_COLUMNS)} FROM (
   SELECT *, row_number() OVER (
     PARTITION BY dr_no

@@ -18,7 +18,7 @@ from blotter.functions.parse import decimal_text
 from blotter.functions.rates import percent_half_up
 from blotter.functions.text import upper_key
 from blotter.operators.relational import require_rows
-from blotter.plans import reference_prelude as ref
+from blotter.plans import duckdb_prelude as duck
 from blotter.sources import tables
 from blotter.sources.incidents import incidents
 
@@ -225,19 +225,19 @@ def stations_without_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_table(spark, data_dir).join(areas, "division_key", "left_anti").select("fid", "division")
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) stating what
+# DuckDB SQL over views named after the raw tables, stating what
 # each station job returns; the test suite compares the jobs with it.
 _LOCATED = f"""loc AS (SELECT * FROM st WHERE s_lat IS NOT NULL AND s_lon IS NOT NULL),
 pairs AS (
   SELECT r.rid, r.dr_no, r.area_name, loc.fid, loc.fid_num, loc.division, loc.division_key,
-         {ref.haversine_sql('r.lat_d', 'r.lon_d', 'loc.s_lat', 'loc.s_lon')} AS d
+         {duck.haversine_sql('r.lat_d', 'r.lon_d', 'loc.s_lat', 'loc.s_lon')} AS d
   FROM (SELECT row_number() OVER () AS rid, * FROM inc WHERE lat_d IS NOT NULL AND lon_d IS NOT NULL) r
   CROSS JOIN loc
 )"""
 
-OWN_STATION_NEAREST_SHARE_REFERENCE = ref.with_ctes(ref.INCIDENTS, ref.STATIONS, _LOCATED, body=f"""
+OWN_STATION_NEAREST_SHARE_DUCKDB = duck.with_ctes(duck.INCIDENTS, duck.STATIONS, _LOCATED, body=f"""
 SELECT area_name, COUNT(*) AS located_incidents, COUNT(*) FILTER (WHERE own) AS own_nearest,
-       {ref.rate_sql('COUNT(*) FILTER (WHERE own)', 'COUNT(*)')} AS own_share
+       {duck.rate_sql('COUNT(*) FILTER (WHERE own)', 'COUNT(*)')} AS own_share
 FROM (SELECT rid, area_name, bool_or(d = min_d AND division_key = upper(area_name)) AS own
       FROM (SELECT *, min(d) OVER (PARTITION BY rid) AS min_d FROM pairs WHERE area_name IS NOT NULL)
       GROUP BY rid, area_name)
@@ -251,7 +251,7 @@ area_min AS (
   SELECT dr_no, upper(area_name) AS area_key, min(d) AS m FROM pairs GROUP BY 1, 2
 )"""
 
-NEAREST_STATION_ANY_DIVISION_REFERENCE = ref.with_ctes(ref.INCIDENTS, ref.STATIONS, _LOCATED, _BEST, body="""
+NEAREST_STATION_ANY_DIVISION_DUCKDB = duck.with_ctes(duck.INCIDENTS, duck.STATIONS, _LOCATED, _BEST, body="""
 SELECT b.dr_no, b.fid, b.division, b.d / 1000 AS distance_km,
        EXISTS (SELECT 1 FROM area_min a WHERE a.dr_no = b.dr_no AND a.m = b.d
                AND a.area_key = b.division_key) AS own_division
@@ -266,21 +266,21 @@ per AS (
   FROM loc LEFT JOIN chosen ON loc.fid = chosen.fid GROUP BY loc.fid, loc.division
 )"""
 
-STATION_LOAD_REFERENCE = ref.with_ctes(ref.INCIDENTS, ref.STATIONS, _LOCATED, _LOAD, body=f"""
-SELECT fid, division, incidents, {ref.rate_sql('incidents', 'SUM(incidents) OVER ()')} AS share FROM per""")
+STATION_LOAD_DUCKDB = duck.with_ctes(duck.INCIDENTS, duck.STATIONS, _LOCATED, _LOAD, body=f"""
+SELECT fid, division, incidents, {duck.rate_sql('incidents', 'SUM(incidents) OVER ()')} AS share FROM per""")
 
-STATION_DISTANCE_MATRIX_REFERENCE = ref.with_ctes(ref.STATIONS, body=f"""
+STATION_DISTANCE_MATRIX_DUCKDB = duck.with_ctes(duck.STATIONS, body=f"""
 SELECT a.fid AS from_fid, b.fid AS to_fid,
-       {ref.haversine_sql('a.s_lat', 'a.s_lon', 'b.s_lat', 'b.s_lon')} / 1000 AS distance_km
+       {duck.haversine_sql('a.s_lat', 'a.s_lon', 'b.s_lat', 'b.s_lon')} / 1000 AS distance_km
 FROM st a JOIN st b ON a.fid <> b.fid
 WHERE a.s_lat IS NOT NULL AND a.s_lon IS NOT NULL AND b.s_lat IS NOT NULL AND b.s_lon IS NOT NULL""")
 
-UNMATCHED_AREAS_REFERENCE = ref.with_ctes(ref.RAW_INCIDENTS, body="""
+UNMATCHED_AREAS_DUCKDB = duck.with_ctes(duck.RAW_INCIDENTS, body="""
 SELECT area_name, COUNT(*) AS incidents FROM raw
 WHERE area_name IS NOT NULL
   AND upper(area_name) NOT IN (SELECT upper(division) FROM police_stations WHERE division IS NOT NULL)
 GROUP BY area_name""")
 
-STATIONS_WITHOUT_INCIDENTS_REFERENCE = ref.with_ctes(ref.RAW_INCIDENTS, body="""
+STATIONS_WITHOUT_INCIDENTS_DUCKDB = duck.with_ctes(duck.RAW_INCIDENTS, body="""
 SELECT fid, division FROM police_stations
 WHERE upper(division) NOT IN (SELECT DISTINCT upper(area_name) FROM raw WHERE area_name IS NOT NULL)""")

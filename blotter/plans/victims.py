@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from blotter.functions.parse import INTEGER_REGEX, integer_text, us_date
 from blotter.functions.rates import AGE_EDGES, AGE_LABELS, band
 from blotter.functions.text import mentions
-from blotter.plans import reference_prelude as ref
+from blotter.plans import duckdb_prelude as duck
 from blotter.sources import tables
 
 ASSAULT_PHRASE = "aggravated assault"
@@ -132,30 +132,30 @@ def age_groups_udf(spark: SparkSession, data_dir: str,
             .orderBy(F.desc("victims"), F.asc_nulls_last("age_group")))
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) stating what
+# DuckDB SQL over views named after the raw tables, stating what
 # each victim-band job returns; the test suite compares the jobs with it.
-_KEPT = f"{ref.ASSAULT_SQL} AND age IS NOT NULL"
+_KEPT = f"{duck.ASSAULT_SQL} AND age IS NOT NULL"
 
-AGE_GROUPS_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
-SELECT {ref.AGE_BAND_SQL} AS age_group, COUNT(*) AS victims FROM inc WHERE {_KEPT} GROUP BY 1""")
+AGE_GROUPS_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
+SELECT {duck.AGE_BAND_SQL} AS age_group, COUNT(*) AS victims FROM inc WHERE {_KEPT} GROUP BY 1""")
 
-AGE_GROUPS_BY_AREA_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
-SELECT area_name, {ref.AGE_BAND_SQL} AS age_group, COUNT(*) AS victims
+AGE_GROUPS_BY_AREA_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
+SELECT area_name, {duck.AGE_BAND_SQL} AS age_group, COUNT(*) AS victims
 FROM inc WHERE {_KEPT} AND area_name IS NOT NULL GROUP BY 1, 2""")
 
-AGE_GROUPS_BY_YEAR_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
-SELECT yr AS year, {ref.AGE_BAND_SQL} AS age_group, COUNT(*) AS victims
+AGE_GROUPS_BY_YEAR_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
+SELECT yr AS year, {duck.AGE_BAND_SQL} AS age_group, COUNT(*) AS victims
 FROM inc WHERE {_KEPT} AND yr IS NOT NULL GROUP BY 1, 2""")
 
-VICTIMS_BY_SEX_AND_AGE_GROUP_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
-SELECT vict_sex, {ref.AGE_BAND_SQL} AS age_group, COUNT(*) AS victims
+VICTIMS_BY_SEX_AND_AGE_GROUP_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
+SELECT vict_sex, {duck.AGE_BAND_SQL} AS age_group, COUNT(*) AS victims
 FROM inc WHERE {_KEPT} GROUP BY 1, 2""")
 
-AGE_GROUPS_CASE_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
+AGE_GROUPS_CASE_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
 SELECT CASE WHEN age IS NULL OR age < 19 THEN 'child' WHEN age < 25 THEN 'young_adult'
             WHEN age < 65 THEN 'adult' ELSE 'senior' END AS age_group, COUNT(*) AS victims
-FROM inc WHERE {ref.ASSAULT_SQL} AND vict_age IS NOT NULL GROUP BY 1""")
+FROM inc WHERE {duck.ASSAULT_SQL} AND vict_age IS NOT NULL GROUP BY 1""")
 
-AGE_GROUPS_UDF_REFERENCE = ref.with_ctes(ref.INCIDENTS, body=f"""
-SELECT CASE WHEN age IS NOT NULL THEN {ref.AGE_BAND_SQL} END AS age_group, COUNT(*) AS victims
-FROM inc WHERE {ref.ASSAULT_SQL} AND vict_age IS NOT NULL GROUP BY 1""")
+AGE_GROUPS_UDF_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
+SELECT CASE WHEN age IS NOT NULL THEN {duck.AGE_BAND_SQL} END AS age_group, COUNT(*) AS victims
+FROM inc WHERE {duck.ASSAULT_SQL} AND vict_age IS NOT NULL GROUP BY 1""")

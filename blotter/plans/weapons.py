@@ -25,7 +25,7 @@ from blotter.functions.rates import percent_half_up
 from blotter.functions.text import upper_key
 from blotter.operators.relational import (MAX_INLINE_ROWS, broadcast_if_small, conditional_counts,
                                           least_per_key, tag_matching_tokens)
-from blotter.plans import reference_prelude as ref
+from blotter.plans import duckdb_prelude as duck
 from blotter.plans.codes import weapon_code_frame
 from blotter.plans.stations import station_table
 from blotter.sources import sinks, storage
@@ -125,15 +125,15 @@ def weapon_incidents_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.groupBy("year", "division").agg(F.count(F.lit(1)).alias("weapon_incidents"))
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) stating what
+# DuckDB SQL over views named after the raw tables, stating what
 # each weapon job returns; the test suite compares the jobs with it.
 _QUALIFYING = f"""q AS (
   SELECT *, list_distinct(list_intersect(codes, (SELECT list(mo_code) FROM weapon))) AS wcodes
-  FROM inc WHERE lat_d IS NOT NULL AND lon_d IS NOT NULL AND {ref.IS_WEAPON_ROW_SQL}
+  FROM inc WHERE lat_d IS NOT NULL AND lon_d IS NOT NULL AND {duck.IS_WEAPON_ROW_SQL}
 )"""
 _CHOSEN = f"""cand AS (
   SELECT q.dr_no, q.yr, st.fid, st.fid_num, st.division_key,
-         {ref.haversine_sql('q.lat_d', 'q.lon_d', 'st.s_lat', 'st.s_lon')} AS d
+         {duck.haversine_sql('q.lat_d', 'q.lon_d', 'st.s_lat', 'st.s_lon')} AS d
   FROM q JOIN st ON upper(q.area_name) = st.division_key
 ),
 chosen AS (
@@ -143,26 +143,26 @@ chosen AS (
     FROM cand) WHERE rn = 1
 )"""
 
-WEAPON_SHARE_BY_AREA_REFERENCE = ref.with_ctes(ref.INCIDENTS, ref.DICTIONARY, body=f"""
-SELECT area_name, incidents, weapon_incidents, {ref.rate_sql('weapon_incidents', 'incidents')} AS weapon_share
+WEAPON_SHARE_BY_AREA_DUCKDB = duck.with_ctes(duck.INCIDENTS, duck.DICTIONARY, body=f"""
+SELECT area_name, incidents, weapon_incidents, {duck.rate_sql('weapon_incidents', 'incidents')} AS weapon_share
 FROM (SELECT area_name, COUNT(*) AS incidents,
-             COUNT(*) FILTER (WHERE {ref.IS_WEAPON_ROW_SQL}) AS weapon_incidents
+             COUNT(*) FILTER (WHERE {duck.IS_WEAPON_ROW_SQL}) AS weapon_incidents
       FROM inc WHERE area_name IS NOT NULL GROUP BY area_name)""")
 
-WEAPON_INCIDENTS_REFERENCE = ref.with_ctes(ref.INCIDENTS, ref.DICTIONARY, _QUALIFYING, body="""
+WEAPON_INCIDENTS_DUCKDB = duck.with_ctes(duck.INCIDENTS, duck.DICTIONARY, _QUALIFYING, body="""
 SELECT dr_no, list_sort(list_distinct(flatten(list(wcodes)))) AS weapon_codes, COUNT(*) AS rows
 FROM q GROUP BY dr_no""")
 
-INCIDENT_STATION_DISTANCE_REFERENCE = ref.with_ctes(
-    ref.INCIDENTS, ref.DICTIONARY, ref.STATIONS, _QUALIFYING, _CHOSEN, body="""
+INCIDENT_STATION_DISTANCE_DUCKDB = duck.with_ctes(
+    duck.INCIDENTS, duck.DICTIONARY, duck.STATIONS, _QUALIFYING, _CHOSEN, body="""
 SELECT dr_no, fid, division_key AS division, d / 1000 AS distance_km FROM chosen""")
 
-WEAPON_STATION_DISTANCE_REFERENCE = ref.with_ctes(
-    ref.INCIDENTS, ref.DICTIONARY, ref.STATIONS, _QUALIFYING, _CHOSEN, body="""
+WEAPON_STATION_DISTANCE_DUCKDB = duck.with_ctes(
+    duck.INCIDENTS, duck.DICTIONARY, duck.STATIONS, _QUALIFYING, _CHOSEN, body="""
 SELECT division_key AS division, COUNT(*) AS weapon_incidents, avg(d / 1000) AS average_distance_km
 FROM chosen GROUP BY division_key""")
 
-WEAPON_INCIDENTS_BY_YEAR_REFERENCE = ref.with_ctes(
-    ref.INCIDENTS, ref.DICTIONARY, ref.STATIONS, _QUALIFYING, _CHOSEN, body="""
+WEAPON_INCIDENTS_BY_YEAR_DUCKDB = duck.with_ctes(
+    duck.INCIDENTS, duck.DICTIONARY, duck.STATIONS, _QUALIFYING, _CHOSEN, body="""
 SELECT yr AS year, division_key AS division, COUNT(*) AS weapon_incidents
 FROM chosen WHERE yr IS NOT NULL GROUP BY 1, 2""")

@@ -91,7 +91,7 @@ def ingest_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_counts(spark, folder, list(DATASETS))
 
 
-# Reference SQL (DuckDB, over views named after the raw tables): rows written
+# DuckDB SQL over views named after the raw tables,: rows written
 # per dataset equal the rows of each input.
-INGEST_TO_PARQUET_REFERENCE = "\nUNION ALL\n".join(
+INGEST_TO_PARQUET_DUCKDB = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS dataset, COUNT(*) AS rows FROM {table}" for name, table in DATASETS.items())

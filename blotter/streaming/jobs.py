@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from blotter.functions.rates import band, percent_half_up
 from blotter.functions.text import any_token_in, mentions
 from blotter.plans import closure as closure_plans
-from blotter.plans import reference_prelude as ref
+from blotter.plans import duckdb_prelude as duck
 from blotter.plans import victims as victim_plans
 from blotter.plans.closure import is_closed
 from blotter.plans.codes import weapon_codes
@@ -152,17 +152,17 @@ def weapon_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select("dr_no")
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) stating the
+# DuckDB SQL over views named after the raw tables, stating the
 # final table of each streaming job; the test suite compares the jobs with it.
-INCIDENTS_STREAM_INGEST_REFERENCE = ref.with_ctes(ref.INCIDENTS, body="""
+INCIDENTS_STREAM_INGEST_DUCKDB = duck.with_ctes(duck.INCIDENTS, body="""
 SELECT extract, dr_no, occ AS date_occ, area_name, crm_cd, status_desc, age AS vict_age,
        lat_d AS lat, lon_d AS lon, codes AS mo_codes
 FROM inc""")
 
-CLOSURE_COUNTS_STREAM_REFERENCE = closure_plans.CLOSURE_RATE_BY_YEAR_AREA_REFERENCE
+CLOSURE_COUNTS_STREAM_DUCKDB = closure_plans.CLOSURE_RATE_BY_YEAR_AREA_DUCKDB
 
-AGE_GROUPS_STREAM_REFERENCE = victim_plans.AGE_GROUPS_REFERENCE
+AGE_GROUPS_STREAM_DUCKDB = victim_plans.AGE_GROUPS_DUCKDB
 
-WEAPON_INCIDENTS_STREAM_REFERENCE = ref.with_ctes(ref.INCIDENTS, ref.DICTIONARY, body=f"""
+WEAPON_INCIDENTS_STREAM_DUCKDB = duck.with_ctes(duck.INCIDENTS, duck.DICTIONARY, body=f"""
 SELECT DISTINCT dr_no FROM inc
-WHERE lat_d IS NOT NULL AND lon_d IS NOT NULL AND {ref.IS_WEAPON_ROW_SQL}""")
+WHERE lat_d IS NOT NULL AND lon_d IS NOT NULL AND {duck.IS_WEAPON_ROW_SQL}""")

@@ -1,4 +1,4 @@
-"""Helpers that run reference SQL with DuckDB and compare it with Spark results."""
+"""Helpers that run check SQL with DuckDB and compare it with Spark results."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ RAW_TABLES = ("crimes_2010_2019", "crimes_2020_present", "police_stations", "mo_
               "zip_income", "zip_population")
 
 
-def run_reference(data_dir: str, sql: str) -> list[tuple]:
+def run_duckdb(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
