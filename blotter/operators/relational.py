@@ -161,3 +161,42 @@ def tag_matching_tokens(df: DataFrame, tokens: str, codes: DataFrame, code: str,
                .agg(F.array_sort(F.collect_set("__token")).alias(out)))
     joined = with_id.join(per_row, "__row_id", "left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>"))).drop("__row_id")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on several key columns where a NULL key part matches NULL (``<=>``).
+
+    The right side's key columns are dropped so each key appears once."""
+    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
+def union_by_position(frames: Iterable[DataFrame]) -> DataFrame:
+    """Concatenate frames by position, keeping duplicates, after checking that every
+    frame has the same column names in the same order (a reordered input fails
+    loudly instead of silently mixing up columns)."""
+    frames = list(frames)
+    names = frames[0].columns
+    for f in frames[1:]:
+        if f.columns != names:
+            raise ValueError(f"column order differs: {f.columns} vs {names}")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.union(f)
+    return out
+
+
+def top_k_from_list(df: DataFrame, values: str, k: int, value: str = "value",
+                    rank: str = "rank") -> DataFrame:
+    """One row per element among the first ``k`` of each row's sorted array column,
+    with a 1-based ``rank``. Sort the array by a struct whose first fields are the
+    negated score and a tie-breaker to rank by score descending. Works within a
+    row, so its cost is bounded by the array's own length."""
+    top = F.slice(F.sort_array(F.col(values)), 1, k)
+    rest = [c for c in df.columns if c != values]
+    out = df.select(*rest, F.posexplode(top).alias("__pos", value))
+    return out.withColumn(rank, (F.col("__pos") + 1).cast("int")).drop("__pos")

@@ -18,6 +18,10 @@ from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
 
+# Temporary work folders made for local-mode sessions without a checkpoint
+# folder, one per application, so every job of a session finds the same root.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
@@ -32,9 +36,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not found:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        found = tempfile.mkdtemp(prefix="blotter-checkpoints-")
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(found)
+        app = sc.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="blotter-checkpoints-")
+        found = _LOCAL_ROOTS[app]
     return found.rstrip("/")
 
 
