@@ -62,11 +62,3 @@ def any_token_in(tokens: Column, values: Iterable[str]) -> Column:
     if not values:
         return F.lit(False)
     return F.coalesce(F.exists(tokens, lambda t: t.isin(values)), F.lit(False))
-
-
-def tokens_in(tokens: Column, values: Iterable[str]) -> Column:
-    """The elements of the array that equal one of ``values``, order and repeats kept."""
-    values = sorted(set(values))
-    if not values:
-        return F.array().cast("array<string>")
-    return F.filter(tokens, lambda t: t.isin(values))
