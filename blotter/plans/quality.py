@@ -19,10 +19,11 @@ from blotter.sources.incidents import TYPED_COLUMNS, problem_rules, problems, ty
 from blotter.sources.tables import EXTRACTS, INCIDENT_COLUMNS
 
 
-def write_version(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
+def write_version(spark: SparkSession, df: DataFrame, table_dir: str,
+                  partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new complete version of the table under ``table_dir``."""
     folder = f"{table_dir.rstrip('/')}/{storage.new_run_id(spark)}"
-    sinks.write_parquet(df, folder)
+    sinks.write_parquet(df, folder, partition_by)
     storage.mark_complete(spark, folder)
     return folder
 
@@ -34,13 +35,25 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 def incidents_typed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both extracts as one typed table (one row per input row), written as a new
-    version of the ``incidents_typed`` table and read back from it."""
+    version of the ``incidents_typed`` table and read back from it.
+
+    The table is partitioned by occurrence year, so analyses that later read it
+    with a year condition skip whole folders at the scan (rows without a valid
+    year land in the default partition and read back with a NULL year)."""
     root = (out_dir or storage.work_root(spark)).rstrip("/")
     folder = write_version(spark, typed(tables.read_incidents(spark, data_dir)),
-                           f"{root}/incidents_typed")
+                           f"{root}/incidents_typed", partition_by=("year",))
     return spark.read.parquet(folder).select(*TYPED_COLUMNS)
 
 
+def read_typed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of a typed incident table, in its column order."""
+    latest = read_latest(spark, table_dir)
+    if latest is None:
+        raise FileNotFoundError(f"no complete version under {table_dir}")
+    return latest.select(*TYPED_COLUMNS)
+
+
 def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw incident rows with the array of validation problems each fails."""
     return tables.read_incidents(spark, data_dir).withColumn("problems", problems())

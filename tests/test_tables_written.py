@@ -82,3 +82,15 @@ def test_latest_prefers_later_extract(spark, data_root):
     late_keys = tables.read_table(spark, src, "crimes_2020_present").select("dr_no").distinct()
     from_late = got.join(late_keys, "dr_no", "left_semi")
     assert from_late.where(F.col("extract") != "2020_present").count() == 0
+
+
+def test_typed_table_prunes_years(spark, data_root, scratch):
+    d = f"{data_root}/sf0.01"
+    rows = quality.incidents_typed(spark, d, out_dir=scratch)
+    assert rows.count() == tables.read_incidents(spark, d).count()
+    typed_table = quality.read_typed(spark, f"{scratch}/incidents_typed")
+    one_year = typed_table.where(F.col("year") == 2015)
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert one_year.count() == rows.where(F.col("year") == 2015).count()
+    assert typed_table.where(F.col("year").isNull()).count() == rows.where(F.col("year").isNull()).count()
