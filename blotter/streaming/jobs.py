@@ -40,6 +40,10 @@ from blotter.sources import storage
 from blotter.sources.incidents import typed
 from blotter.sources.tables import EXTRACTS, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 
+# Files taken per micro-batch: bounds each batch (and its state update) while
+# keeping the number of batches small on a large backlog.
+FILES_PER_TRIGGER = 1000
+
 STREAM_COLUMNS = ("extract", "dr_no", "date_occ", "area_name", "crm_cd", "status_desc",
                   "vict_age", "lat", "lon", "mo_codes")
 
@@ -52,7 +56,7 @@ def extract_label(file_name: Column, extracts: dict[str, str] = EXTRACTS) -> Col
     return label
 
 
-def extract_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def extract_stream(spark: SparkSession, source: str, max_files: int = FILES_PER_TRIGGER) -> DataFrame:
     """Raw incident rows from files arriving under ``source`` (a folder or glob)."""
     raw = (spark.readStream.schema(INCIDENT_SCHEMA).option("maxFilesPerTrigger", max_files)
            .parquet(source))
@@ -60,7 +64,7 @@ def extract_stream(spark: SparkSession, source: str, max_files: int = 1) -> Data
 
 
 def ingest_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                  max_files: int = 1) -> None:
+                  max_files: int = FILES_PER_TRIGGER) -> None:
     """Append typed rows of every arriving file to the Parquet table at ``table_dir``."""
     rows = typed(extract_stream(spark, source, max_files)).select(*STREAM_COLUMNS)
     q = (rows.writeStream.format("parquet").outputMode("append")
@@ -69,7 +73,7 @@ def ingest_stream(spark: SparkSession, source: str, table_dir: str, checkpoint:
 
 
 def aggregate_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                     build: Callable[[DataFrame], DataFrame], max_files: int = 1) -> None:
+                     build: Callable[[DataFrame], DataFrame], max_files: int = FILES_PER_TRIGGER) -> None:
     """Maintain ``build(stream)`` (an aggregation) and write each micro-batch's
     complete result as a new version of the table at ``table_dir``."""
     result = build(extract_stream(spark, source, max_files))
@@ -84,7 +88,7 @@ def aggregate_stream(spark: SparkSession, source: str, table_dir: str, checkpoin
 
 def first_seen_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                       qualifies: Callable[[DataFrame], DataFrame], key: str = "dr_no",
-                      max_files: int = 1) -> None:
+                      max_files: int = FILES_PER_TRIGGER) -> None:
     """Append each ``key`` once, when its first qualifying row arrives."""
     rows = qualifies(typed(extract_stream(spark, source, max_files))).select(key)
     q = (rows.dropDuplicates([key]).writeStream.format("parquet").outputMode("append")

@@ -73,3 +73,15 @@ def test_weapon_stream_emits_each_report_once(spark, landing, scratch):
     emitted = [r.dr_no for r in spark.read.parquet(table).collect()]
     assert len(emitted) == len(set(emitted))
     assert set(emitted) == {r.dr_no for r in weapons.weapon_incidents(spark, src).collect()}
+
+
+def test_closure_stream_over_several_batches_in_one_run(spark, landing, scratch):
+    src, folder, arrive = landing
+    table, ck = f"{scratch}/table", f"{scratch}/ck"
+    arrive("crimes_2010_2019")
+    arrive("crimes_2020_present")
+    jobs.aggregate_stream(spark, folder, table, ck, jobs.closure_counts, max_files=1)
+    versions = [v for v in os.listdir(table) if not v.startswith(".")]
+    assert len(versions) == 2
+    got = read_latest(spark, table).select("year", "area_name", "total_cases", "closed_cases", "close_rate")
+    assert_same_rows(got.collect(), closure.closure_rate_by_year_area(spark, src).collect())
