@@ -22,7 +22,7 @@ from blotter.plans import duckdb_prelude as duck
 from blotter.sources import tables
 from blotter.sources.incidents import incidents
 
-CANDIDATE_TYPE = "struct<d:double,fid_num:double,fid:string,division:string,division_key:string>"
+CANDIDATE_TYPE = "struct<d:double,rank:int,fid:string,division:string,division_key:string>"
 STATION_ARRAY_TYPE = ("array<struct<fid:string,division:string,division_key:string,"
                       "fid_num:double,lat:double,lon:double>>")
 
@@ -53,7 +53,8 @@ UNROLL_LIMIT = 64
 
 def station_rows(spark: SparkSession, data_dir: str) -> list:
     """The located stations, ordered by station number, after a size check."""
-    return require_rows(located_stations(spark, data_dir).orderBy("fid_num", "fid"), "station table")
+    return require_rows(located_stations(spark, data_dir).orderBy(F.asc_nulls_last("fid_num"), "fid"),
+                        "station table")
 
 
 def _station_struct(r) -> Column:
@@ -72,10 +73,11 @@ def station_array(rows: list) -> Column:
     return F.array(*[_station_struct(r) for r in rows])
 
 
-def _candidate(d: Column, s) -> Column:
-    """struct(d, fid_num, fid, division, division_key): ordered so that the least
-    is the nearest station, ties to the smaller station number."""
-    return F.struct(d.alias("d"), s["fid_num"].alias("fid_num"), s["fid"].alias("fid"),
+def _candidate(d: Column, rank: Column, s) -> Column:
+    """struct(d, rank, fid, division, division_key): ``rank`` is the station's place
+    in station-number order (unparseable numbers last), so the least struct is
+    the nearest station with ties to the smaller station number."""
+    return F.struct(d.alias("d"), rank.cast("int").alias("rank"), s["fid"].alias("fid"),
                     s["division"].alias("division"), s["division_key"].alias("division_key"))
 
 
@@ -108,7 +110,7 @@ def _with_nearest_unrolled(df: DataFrame, rows: list, lat: str, lon: str, area_k
         arr = F.array(*[F.lit(getattr(r, field)).cast(sql_type) for r in rows])
         return F.element_at(arr, F.col("__idx"))
 
-    nearest = F.struct(F.col("__min").alias("d"), pick("fid_num", "double").alias("fid_num"),
+    nearest = F.struct(F.col("__min").alias("d"), F.col("__idx").alias("rank"),
                        pick("fid", "string").alias("fid"), pick("division", "string").alias("division"),
                        pick("division_key", "string").alias("division_key"))
     return with_idx.withColumn("nearest", nearest).drop("__min", "__idx")
@@ -116,7 +118,7 @@ def _with_nearest_unrolled(df: DataFrame, rows: list, lat: str, lon: str, area_k
 
 def with_nearest_station(df: DataFrame, rows: list, lat: str = "lat", lon: str = "lon",
                          area_key: str = "area_key") -> DataFrame:
-    """Add ``nearest`` (struct d, fid_num, fid, division, division_key: the nearest
+    """Add ``nearest`` (struct d, rank, fid, division, division_key: the nearest
     of the given stations, ties to the smaller station number) and ``own`` (a
     station tied at that distance has the division ``area_key``)."""
     if not rows:
@@ -124,8 +126,8 @@ def with_nearest_station(df: DataFrame, rows: list, lat: str = "lat", lon: str =
     if len(rows) <= UNROLL_LIMIT:
         out = _with_nearest_unrolled(df, rows, lat, lon, area_key)
     else:
-        cands = F.transform(station_array(rows), lambda s: _candidate(
-            haversine_m(F.col(lat), F.col(lon), s["lat"], s["lon"]), s))
+        cands = F.transform(station_array(rows), lambda s, i: _candidate(
+            haversine_m(F.col(lat), F.col(lon), s["lat"], s["lon"]), i + 1, s))
         with_c = df.withColumn("__cands", cands).withColumn("nearest", F.array_min("__cands"))
         own = F.exists("__cands", lambda c: (c["d"] == F.col("nearest")["d"])
                        & (c["division_key"] == F.col(area_key)))

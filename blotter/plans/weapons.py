@@ -86,7 +86,8 @@ def nearest_own_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per report number: the least-distance (row, station) pair, NULL
     distances last, ties to the smaller station number, then the smallest year."""
     c = own_division_candidates(spark, data_dir)
-    order = [F.col("d").isNull().alias("d_missing"), F.col("d"), F.col("fid_num"),
+    order = [F.col("d").isNull().alias("d_missing"), F.col("d"),
+             F.col("fid_num").isNull().alias("fid_missing"), F.col("fid_num"),
              F.col("year").isNull().alias("year_missing"), F.col("year")]
     best = least_per_key(c, ["dr_no"], order, [F.col("fid"), F.col("division_key")], name="b")
     return best.select("dr_no", F.col("b")["fid"].alias("fid"),

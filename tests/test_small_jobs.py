@@ -217,3 +217,12 @@ def test_weapon_code_shuffle_path_equals_inline_path(spark, data_root):
     a = weapons.qualifying_rows(spark, d).select("dr_no", "weapon_codes")
     b = weapons.qualifying_rows(spark, d, max_inline=0).select("dr_no", "weapon_codes")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_nearest_search_paths_agree(spark, data_root, monkeypatch):
+    d = f"{data_root}/odd"
+    unrolled = stations.nearest_station_any_division(spark, d).collect()
+    shares = stations.own_station_nearest_share(spark, d).collect()
+    monkeypatch.setattr(stations, "UNROLL_LIMIT", 0)
+    assert sorted(map(tuple, stations.nearest_station_any_division(spark, d).collect())) == sorted(map(tuple, unrolled))
+    assert sorted(map(tuple, stations.own_station_nearest_share(spark, d).collect())) == sorted(map(tuple, shares))
