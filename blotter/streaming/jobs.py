@@ -33,7 +33,8 @@ from blotter.plans import closure as closure_plans
 from blotter.plans import duckdb_prelude as duck
 from blotter.plans import victims as victim_plans
 from blotter.plans.closure import is_closed
-from blotter.plans.codes import weapon_codes
+from blotter.operators.relational import MAX_INLINE_ROWS, bounded_values
+from blotter.plans.codes import weapon_code_frame
 from blotter.plans.quality import read_latest, write_version
 from blotter.plans.victims import ASSAULT_PHRASE
 from blotter.sources import storage
@@ -89,7 +90,9 @@ def aggregate_stream(spark: SparkSession, source: str, table_dir: str, checkpoin
 def first_seen_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                       qualifies: Callable[[DataFrame], DataFrame], key: str = "dr_no",
                       max_files: int = FILES_PER_TRIGGER) -> None:
-    """Append each ``key`` once, when its first qualifying row arrives."""
+    """Append each ``key`` once, when its first qualifying row arrives.
+
+    ``qualifies`` maps the typed stream to the rows (or keys) that qualify."""
     rows = qualifies(typed(extract_stream(spark, source, max_files))).select(key)
     q = (rows.dropDuplicates([key]).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table_dir))
@@ -111,12 +114,34 @@ def age_band_counts(stream: DataFrame) -> DataFrame:
 
 
 def weapon_rows(codes: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Located rows listing one of ``codes`` (a small, size-checked list inlined as a hash set)."""
     def keep(df: DataFrame) -> DataFrame:
         return df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()
                         & any_token_in(F.col("mo_codes"), codes))
     return keep
 
 
+def weapon_rows_joined(codes: DataFrame, code: str = "mo_code") -> Callable[[DataFrame], DataFrame]:
+    """Report numbers of located rows listing a code of ``codes``, by a stream-static
+    join of each row's distinct tokens with the code table: the exact path for a
+    code set too large to inline."""
+    keys = codes.select(F.col(code).alias("__token")).where(F.col("__token").isNotNull()).distinct()
+
+    def keep(df: DataFrame) -> DataFrame:
+        located = df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        tokens = located.select("dr_no", F.explode(F.array_distinct("mo_codes")).alias("__token"))
+        return tokens.join(keys, "__token").select("dr_no")
+    return keep
+
+
+def weapon_filter(spark: SparkSession, data_dir: str,
+                  max_inline: int = MAX_INLINE_ROWS) -> Callable[[DataFrame], DataFrame]:
+    """The weapon-row filter: inlined code set when small, stream-static join beyond."""
+    frame = weapon_code_frame(spark, data_dir)
+    values = bounded_values(frame, "mo_code", max_inline)
+    return weapon_rows(values) if values is not None else weapon_rows_joined(frame)
+
+
 def extract_files(data_dir: str) -> str:
     """Glob matching the incident extract files of a data folder."""
     return f"{data_dir.rstrip('/')}/crimes_*.parquet"
@@ -152,7 +177,7 @@ def age_groups_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def weapon_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weapon report number once, as its first qualifying row arrives."""
     table, ck = _folders(spark, "weapon_incidents_stream")
-    first_seen_stream(spark, extract_files(data_dir), table, ck, weapon_rows(weapon_codes(spark, data_dir)))
+    first_seen_stream(spark, extract_files(data_dir), table, ck, weapon_filter(spark, data_dir))
     return spark.read.parquet(table).select("dr_no")
 
 

@@ -7,7 +7,6 @@ import tempfile
 import pytest
 
 from blotter.plans import closure, victims, weapons
-from blotter.plans.codes import weapon_codes
 from blotter.plans.quality import read_latest
 from blotter.streaming import jobs
 from compare import assert_same_rows
@@ -65,7 +64,7 @@ def test_age_band_stream_equals_batch(spark, landing, scratch):
 def test_weapon_stream_emits_each_report_once(spark, landing, scratch):
     src, folder, arrive = landing
     table, ck = f"{scratch}/table", f"{scratch}/ck"
-    keep = jobs.weapon_rows(weapon_codes(spark, src))
+    keep = jobs.weapon_filter(spark, src)
     arrive("crimes_2010_2019")
     jobs.first_seen_stream(spark, folder, table, ck, keep)
     arrive("crimes_2020_present")
@@ -85,3 +84,14 @@ def test_closure_stream_over_several_batches_in_one_run(spark, landing, scratch)
     assert len(versions) == 2
     got = read_latest(spark, table).select("year", "area_name", "total_cases", "closed_cases", "close_rate")
     assert_same_rows(got.collect(), closure.closure_rate_by_year_area(spark, src).collect())
+
+
+def test_weapon_stream_join_path_equals_inline_path(spark, landing, scratch):
+    src, folder, arrive = landing
+    arrive("crimes_2010_2019")
+    arrive("crimes_2020_present")
+    jobs.first_seen_stream(spark, folder, f"{scratch}/a", f"{scratch}/ca", jobs.weapon_filter(spark, src))
+    jobs.first_seen_stream(spark, folder, f"{scratch}/b", f"{scratch}/cb", jobs.weapon_filter(spark, src, 0))
+    a = sorted(r.dr_no for r in spark.read.parquet(f"{scratch}/a").collect())
+    b = sorted(r.dr_no for r in spark.read.parquet(f"{scratch}/b").collect())
+    assert a == b and len(a) == len(set(a))
