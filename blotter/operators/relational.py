@@ -47,6 +47,7 @@ def bounded_values(df: DataFrame, column: str, max_rows: int = MAX_INLINE_ROWS)
 
 def require_values(df: DataFrame, column: str, what: str,
                    max_rows: int = MAX_INLINE_ROWS) -> list:
+    """Distinct non-null values of ``column``; raises :class:`DimensionTooLarge` beyond ``max_rows``."""
     values = bounded_values(df, column, max_rows)
     if values is None:
         raise DimensionTooLarge(f"{what} has more than {max_rows} distinct values")
@@ -54,6 +55,7 @@ def require_values(df: DataFrame, column: str, what: str,
 
 
 def require_rows(df: DataFrame, what: str, max_rows: int = MAX_INLINE_ROWS) -> list:
+    """All rows of a small table; raises :class:`DimensionTooLarge` beyond ``max_rows``."""
     rows = bounded_rows(df, max_rows)
     if rows is None:
         raise DimensionTooLarge(f"{what} has more than {max_rows} rows")

@@ -23,6 +23,7 @@ CLOSED_STATUSES = ("Juv Arrest", "Juv Other", "Adult Arrest", "Adult Other")
 
 
 def is_closed(status_desc: str = "status_desc"):
+    """True when the status text is exactly one of the closed outcomes (NULL is not closed)."""
     return F.col(status_desc).isin(list(CLOSED_STATUSES))
 
 
@@ -40,6 +41,7 @@ def dated_area_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closure_by_year_area(df: DataFrame) -> DataFrame:
+    """Closure counts and rate per (year, area) of rows that carry both."""
     return closure_counts(df, ["year", "area_name"]).select(
         "year", "area_name", "total_cases", "closed_cases", "close_rate")
 

@@ -15,21 +15,25 @@ DECIMAL_BODY = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 
 
 def date_sql(c: str) -> str:
+    """DuckDB expression: calendar date of ``M/d/yyyy h:mm:ss AM`` text, else NULL."""
     return (f"CASE WHEN regexp_full_match({c}, '{DATE_REGEX}') "
             f"THEN CAST(try_strptime({c}, '%m/%d/%Y %I:%M:%S %p') AS DATE) END")
 
 
 def int_sql(c: str) -> str:
+    """DuckDB expression: whole-number text as an integer, else NULL."""
     return (f"CASE WHEN regexp_full_match({c}, '{INTEGER_REGEX}') "
             f"THEN TRY_CAST(regexp_extract({c}, '[+-]?\\d+') AS INTEGER) END")
 
 
 def dec_sql(c: str) -> str:
+    """DuckDB expression: decimal-number text as a double, else NULL."""
     return (f"CASE WHEN regexp_full_match({c}, '{DECIMAL_REGEX}') "
             f"THEN TRY_CAST(regexp_extract({c}, '{DECIMAL_BODY}') AS DOUBLE) END")
 
 
 def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """DuckDB expression: haversine distance in metres between two points in degrees."""
     a = (f"(pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
          f" * pow(sin(radians({lon2} - {lon1}) / 2), 2))")
     a = f"(CASE WHEN {a} > 1 THEN 1.0 WHEN {a} < 0 THEN 0.0 ELSE {a} END)"
@@ -98,4 +102,5 @@ pairs AS (
 
 
 def with_ctes(*ctes: str, body: str) -> str:
+    """Join common table expressions and a final SELECT into one statement."""
     return "WITH " + ",\n".join(ctes) + "\n" + body

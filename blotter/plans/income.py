@@ -42,6 +42,7 @@ def per_person(pairs: DataFrame, digits: int = 0, half_even: bool = False,
 
 
 def income_per_person_from(income: DataFrame, population: DataFrame) -> DataFrame:
+    """Income per person (whole units) from already loaded income and population tables."""
     return per_person(income_pairs(income, population))
 
 

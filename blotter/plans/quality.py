@@ -29,6 +29,7 @@ def write_version(spark: SparkSession, df: DataFrame, table_dir: str,
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest complete version of a table folder, or None when there is none yet."""
     folder = storage.latest_complete(spark, table_dir)
     return None if folder is None else spark.read.parquet(folder)
 

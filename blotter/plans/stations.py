@@ -41,6 +41,7 @@ def station_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose latitude and longitude both parse."""
     return station_table(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
@@ -136,6 +137,7 @@ def with_nearest_station(df: DataFrame, rows: list, lat: str = "lat", lon: str =
 
 
 def located_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed incident rows whose coordinates both parse and are not 0."""
     return incidents(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
@@ -207,6 +209,7 @@ def station_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_keys(spark: SparkSession, data_dir: str) -> list[str]:
+    """Upper-cased division names of all stations, after a size check."""
     rows = require_rows(station_table(spark, data_dir).select("division_key").distinct(), "station table")
     return sorted(r[0] for r in rows if r[0] is not None)
 

@@ -63,17 +63,20 @@ def age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_groups_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims per (area, age band); rows without an area are dropped."""
     df = assault_rows(spark, data_dir).where(F.col("area_name").isNotNull())
     return count_bands(df, ["area_name"]).select("area_name", "age_group", "victims")
 
 
 def age_groups_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims per (occurrence year, age band); rows without a real date are dropped."""
     df = assault_rows(spark, data_dir).withColumn("year", F.year(us_date("date_occ")))
     return count_bands(df.where(F.col("year").isNotNull()), ["year"]).select(
         "year", "age_group", "victims")
 
 
 def victims_by_sex_and_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims per (recorded sex code, age band); a NULL sex code is its own group."""
     return count_bands(assault_rows(spark, data_dir), ["vict_sex"]).select(
         "vict_sex", "age_group", "victims")
 

@@ -102,6 +102,7 @@ def incident_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weapon_distance_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per division: weapon reports and their mean km to the nearest own-division station."""
     nearest = nearest_own_station(spark, data_dir)
     return nearest.groupBy("division").agg(
         F.count(F.lit(1)).alias("weapon_incidents"),

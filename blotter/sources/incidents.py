@@ -51,6 +51,7 @@ def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Validation rules over raw incident rows, by problem name.
 def problem_rules() -> dict[str, Column]:
+    """Validation rules over raw incident rows, by problem name."""
     return {
         "bad_date": us_date("date_occ").isNull(),
         "no_area": F.col("area_name").isNull(),

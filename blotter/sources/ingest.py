@@ -39,6 +39,7 @@ def mo_code_lines(lines: DataFrame) -> DataFrame:
 
 
 def raw_input(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """One raw input as it is copied: the MO dictionary split into code and description."""
     df = tables.read_table(spark, data_dir, DATASETS[dataset])
     return mo_code_lines(df) if dataset == "mo_codes" else df
 

@@ -58,6 +58,7 @@ def tuple_line(*cols: Column) -> Column:
 
 
 def quoted(c: Column) -> Column:
+    """Text in single quotes for a listing line; NULL prints as None."""
     return F.when(c.isNull(), F.lit("None")).otherwise(F.concat(F.lit("'"), c, F.lit("'")))
 
 

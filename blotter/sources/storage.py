@@ -67,6 +67,7 @@ def _hadoop(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop-compatible file system."""
     fs, p = _hadoop(spark, path)
     return bool(fs.exists(p))
 
@@ -90,6 +91,7 @@ def mark_complete(spark: SparkSession, folder: str, note: str = "") -> None:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder carries the completion marker."""
     return exists(spark, f"{folder.rstrip('/')}/{COMPLETE_MARKER}")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 
 def text_schema(*names: str) -> StructType:
+    """A schema of nullable text columns with the given names."""
     return StructType([StructField(n, StringType(), True) for n in names])
 
 
@@ -82,16 +83,20 @@ def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The police station table."""
     return read_table(spark, data_dir, "police_stations")
 
 
 def read_mo_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The MO dictionary lines."""
     return read_table(spark, data_dir, "mo_lines")
 
 
 def read_zip_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median household income per ZIP code and community."""
     return read_table(spark, data_dir, "zip_income")
 
 
 def read_zip_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Census figures per ZIP code."""
     return read_table(spark, data_dir, "zip_population")

@@ -100,6 +100,7 @@ def first_seen_stream(spark: SparkSession, source: str, table_dir: str, checkpoi
 
 
 def closure_counts(stream: DataFrame) -> DataFrame:
+    """Running closure counts and rate per (year, area) of a raw incident stream."""
     rows = typed(stream).where(F.col("year").isNotNull() & F.col("area_name").isNotNull())
     counts = rows.groupBy("year", "area_name").agg(
         F.count(F.lit(1)).alias("total_cases"),
@@ -108,6 +109,7 @@ def closure_counts(stream: DataFrame) -> DataFrame:
 
 
 def age_band_counts(stream: DataFrame) -> DataFrame:
+    """Running aggravated-assault victim counts per age band of a raw incident stream."""
     rows = typed(stream.where(mentions("crm_cd_desc", ASSAULT_PHRASE))).where(
         F.col("vict_age").isNotNull())
     return rows.groupBy(band("vict_age").alias("age_group")).agg(F.count(F.lit(1)).alias("victims"))
