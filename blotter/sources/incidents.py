@@ -49,7 +49,6 @@ def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed(tables.read_incidents(spark, data_dir))
 
 
-# Validation rules over raw incident rows, by problem name.
 def problem_rules() -> dict[str, Column]:
     """Validation rules over raw incident rows, by problem name."""
     return {
