@@ -90,27 +90,31 @@ def _with_nearest_unrolled(df: DataFrame, rows: list, lat: str, lon: str, area_k
     Shapes chosen for generated code: ``least`` over one distance expression
     per station (station terms constant-folded, each child compiled as its own
     small method); a ``CASE`` chain that stops at the first station reaching the
-    minimum; and, for the own-division test, a map from division to its one or
-    two stations, so only those distances are computed again."""
+    minimum; and, for the own-division test, a ``CASE`` on the row's division
+    that compares only that division's one or two stations with the minimum.
+    Both re-evaluate the very expressions ``least`` used, so a tie is seen
+    exactly as ``least`` saw it."""
     dist = [haversine_m(F.col(lat), F.col(lon), F.lit(r.lat), F.lit(r.lon)) for r in rows]
     with_min = df.withColumn("__min", dist[0] if len(dist) == 1 else F.least(*dist))
     idx = F.when(dist[0] == F.col("__min"), F.lit(1))
     for i, d in enumerate(dist[1:], start=2):
         idx = idx.when(d == F.col("__min"), F.lit(i))
-    by_division: dict[str, list] = {}
-    for r in rows:
-        by_division.setdefault(r.division_key, []).append(
-            F.struct(F.lit(r.lat).cast("double").alias("lat"), F.lit(r.lon).cast("double").alias("lon")))
-    division_map = F.create_map(*[x for key, pts in by_division.items() for x in (F.lit(key), F.array(*pts))])
-    own_points = F.try_element_at(division_map, F.col(area_key))
-    own_least = F.array_min(F.transform(own_points, lambda p: haversine_m(F.col(lat), F.col(lon), p["lat"], p["lon"])))
-    own = F.coalesce(own_least == F.col("__min"), F.lit(False))
-    with_idx = with_min.select("*", idx.alias("__idx"), own.alias("own"))
+    own = None
+    for key in sorted({r.division_key for r in rows if r.division_key is not None}):
+        tied = None
+        for d, r in zip(dist, rows):
+            if r.division_key == key:
+                tied = (d == F.col("__min")) if tied is None else tied | (d == F.col("__min"))
+        own = (F.when(F.col(area_key) == key, tied) if own is None
+               else own.when(F.col(area_key) == key, tied))
+    own = F.coalesce(own, F.lit(False)) if own is not None else F.lit(False)
 
     def pick(field: str, sql_type: str) -> Column:
         arr = F.array(*[F.lit(getattr(r, field)).cast(sql_type) for r in rows])
         return F.element_at(arr, F.col("__idx"))
 
+    with_idx = with_min.select("*", idx.alias("__idx"), own.alias("own"))
+
     nearest = F.struct(F.col("__min").alias("d"), F.col("__idx").alias("rank"),
                        pick("fid", "string").alias("fid"), pick("division", "string").alias("division"),
                        pick("division_key", "string").alias("division_key"))
