@@ -52,7 +52,7 @@ def qualifying_rows(spark: SparkSession, data_dir: str, max_inline: int = MAX_IN
     """Incident rows with a weapon code and a usable location (both coordinates
     parse and are non-zero), with ``weapon_codes`` found in the row."""
     df = incidents(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    df = df.select("dr_no", "year", "area_name", "lat", "lon", "mo_codes")
+    df = df.select("dr_no", "year", "date_occ", "area_name", "lat", "lon", "mo_codes")
     return with_weapon_codes(df, spark, data_dir, max_inline).where(F.size("weapon_codes") > 0)
 
 
@@ -75,7 +75,7 @@ def own_division_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     untrimmed names), with the distance in metres; NULL when a station
     coordinate is missing."""
     rows = qualifying_rows(spark, data_dir).select(
-        "dr_no", "year", "lat", "lon", upper_key("area_name").alias("division_key"))
+        "dr_no", "year", "date_occ", "lat", "lon", upper_key("area_name").alias("division_key"))
     stations = broadcast_if_small(station_table(spark, data_dir).select(
         "division_key", "fid", "fid_num", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")))
     joined = rows.join(stations, "division_key")
@@ -84,16 +84,17 @@ def own_division_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_own_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per report number: the least-distance (row, station) pair, NULL
-    distances last, ties to the smaller station number, then the smallest year."""
+    distances last, ties to the smaller station number, then the earliest valid
+    occurrence date (so the smallest valid year)."""
     c = own_division_candidates(spark, data_dir)
     order = [F.col("d").isNull().alias("d_missing"), F.col("d"),
              F.col("fid_num").isNull().alias("fid_missing"), F.col("fid_num"),
-             F.col("year").isNull().alias("year_missing"), F.col("year")]
+             F.col("date_occ").isNull().alias("date_missing"), F.col("date_occ"), F.col("year")]
     best = least_per_key(c, ["dr_no"], order, [F.col("fid"), F.col("division_key")], name="b")
     return best.select("dr_no", F.col("b")["fid"].alias("fid"),
                        F.col("b")["division_key"].alias("division"),
                        (F.col("b")["d"] / 1000).alias("distance_km"),
-                       F.col("b")["year"].alias("year"))
+                       F.col("b")["year"].alias("year"), F.col("b")["date_occ"].alias("date_occ"))
 
 
 def incident_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +128,15 @@ def weapon_incidents_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.groupBy("year", "division").agg(F.count(F.lit(1)).alias("weapon_incidents"))
 
 
+def weapon_incidents_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per division and occurrence month: the weapon report numbers the distance
+    job attributes to that division, dated by the row it chose. Reports
+    without a valid date are dropped."""
+    nearest = nearest_own_station(spark, data_dir).where(F.col("date_occ").isNotNull())
+    return nearest.groupBy("division", F.trunc("date_occ", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("weapon_incidents"))
+
+
 # DuckDB SQL over views named after the raw tables, stating what
 # each weapon job returns; the test suite compares the jobs with it.
 _QUALIFYING = f"""q AS (
@@ -134,14 +144,14 @@ _QUALIFYING = f"""q AS (
   FROM inc WHERE lat_d IS NOT NULL AND lon_d IS NOT NULL AND {duck.IS_WEAPON_ROW_SQL}
 )"""
 _CHOSEN = f"""cand AS (
-  SELECT q.dr_no, q.yr, st.fid, st.fid_num, st.division_key,
+  SELECT q.dr_no, q.yr, q.occ, st.fid, st.fid_num, st.division_key,
          {duck.haversine_sql('q.lat_d', 'q.lon_d', 'st.s_lat', 'st.s_lon')} AS d
   FROM q JOIN st ON upper(q.area_name) = st.division_key
 ),
 chosen AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY dr_no ORDER BY d IS NULL, d, fid_num, yr IS NULL, yr,
-                                 fid, division_key) AS rn
+    SELECT *, row_number() OVER (PARTITION BY dr_no ORDER BY d IS NULL, d, fid_num IS NULL, fid_num,
+                                 occ IS NULL, occ, fid, division_key) AS rn
     FROM cand) WHERE rn = 1
 )"""
 
@@ -168,3 +178,8 @@ WEAPON_INCIDENTS_BY_YEAR_DUCKDB = duck.with_ctes(
     duck.INCIDENTS, duck.DICTIONARY, duck.STATIONS, _QUALIFYING, _CHOSEN, body="""
 SELECT yr AS year, division_key AS division, COUNT(*) AS weapon_incidents
 FROM chosen WHERE yr IS NOT NULL GROUP BY 1, 2""")
+
+WEAPON_INCIDENTS_MONTHLY_DUCKDB = duck.with_ctes(
+    duck.INCIDENTS, duck.DICTIONARY, duck.STATIONS, _QUALIFYING, _CHOSEN, body="""
+SELECT division_key AS division, CAST(date_trunc('month', occ) AS DATE) AS month, COUNT(*) AS weapon_incidents
+FROM chosen WHERE occ IS NOT NULL GROUP BY 1, 2""")

@@ -76,6 +76,7 @@ CASES = [
     ("closure_rate_trend_by_area", closure.closure_rate_trend_by_area,
      closure.CLOSURE_RATE_TREND_BY_AREA_DUCKDB),
     ("station_load", stations.station_load, stations.STATION_LOAD_DUCKDB),
+    ("weapon_incidents_monthly", weapons.weapon_incidents_monthly, weapons.WEAPON_INCIDENTS_MONTHLY_DUCKDB),
 ]
 
 # Ties to even at two decimals may differ by one in the last digit between engines.
