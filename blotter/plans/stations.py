@@ -46,9 +46,9 @@ def located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Up to this many stations, the per-station distances are written out as one
-# expression each, which whole-stage code generation compiles and Catalyst
+# array element expression each, which code generation compiles and Catalyst
 # constant-folds (station trigonometry). Larger station lists go through one
-# higher-order ``transform`` over the inlined array instead.
+# higher-order ``transform`` over the inlined station array instead.
 UNROLL_LIMIT = 64
 
 
@@ -87,34 +87,24 @@ def _with_nearest_unrolled(df: DataFrame, rows: list, lat: str, lon: str, area_k
     station-number order) reaching it, and whether a station of the row's own
     division is tied at that distance.
 
-    Shapes chosen for generated code: ``least`` over one distance expression
-    per station (station terms constant-folded, each child compiled as its own
-    small method); a ``CASE`` chain that stops at the first station reaching the
-    minimum; and, for the own-division test, a ``CASE`` on the row's division
-    that compares only that division's one or two stations with the minimum.
-    Both re-evaluate the very expressions ``least`` used, so a tie is seen
-    exactly as ``least`` saw it."""
-    dist = [haversine_m(F.col(lat), F.col(lon), F.lit(r.lat), F.lit(r.lon)) for r in rows]
-    with_min = df.withColumn("__min", dist[0] if len(dist) == 1 else F.least(*dist))
-    idx = F.when(dist[0] == F.col("__min"), F.lit(1))
-    for i, d in enumerate(dist[1:], start=2):
-        idx = idx.when(d == F.col("__min"), F.lit(i))
-    own = None
-    for key in sorted({r.division_key for r in rows if r.division_key is not None}):
-        tied = None
-        for d, r in zip(dist, rows):
-            if r.division_key == key:
-                tied = (d == F.col("__min")) if tied is None else tied | (d == F.col("__min"))
-        own = (F.when(F.col(area_key) == key, tied) if own is None
-               else own.when(F.col(area_key) == key, tied))
-    own = F.coalesce(own, F.lit(False)) if own is not None else F.lit(False)
+    The distances are computed once per row, as one array with one element
+    expression per station (station terms constant-folded by Catalyst; code
+    generation puts each element in its own small method). The minimum, its
+    first position and the tie test then read that array, so ties are judged
+    on the very values the minimum came from."""
+    dists = df.withColumn("__d", F.array(*[haversine_m(F.col(lat), F.col(lon), F.lit(r.lat), F.lit(r.lon))
+                                           for r in rows]))
+    with_min = dists.withColumn("__min", F.array_min("__d"))
+    keys = F.array(*[F.lit(r.division_key).cast("string") for r in rows])
+    own = F.exists(F.sequence(F.lit(1), F.lit(len(rows))),
+                   lambda i: (F.element_at("__d", i) == F.col("__min")) & (F.element_at(keys, i) == F.col(area_key)))
+    with_idx = with_min.select("*", F.array_position("__d", F.col("__min")).cast("int").alias("__idx"),
+                               F.coalesce(own, F.lit(False)).alias("own")).drop("__d")
 
     def pick(field: str, sql_type: str) -> Column:
         arr = F.array(*[F.lit(getattr(r, field)).cast(sql_type) for r in rows])
         return F.element_at(arr, F.col("__idx"))
 
-    with_idx = with_min.select("*", idx.alias("__idx"), own.alias("own"))
-
     nearest = F.struct(F.col("__min").alias("d"), F.col("__idx").alias("rank"),
                        pick("fid", "string").alias("fid"), pick("division", "string").alias("division"),
                        pick("division_key", "string").alias("division_key"))
