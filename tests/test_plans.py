@@ -57,3 +57,16 @@ def test_weapon_test_needs_no_join(spark, data_root):
 def test_station_candidates_are_broadcast(spark, data_root):
     p = plan(weapons.incident_station_distance(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in p
+
+
+@pytest.mark.parametrize("job", [stations.nearest_station_any_division, stations.own_station_nearest_share,
+                                 stations.station_load, weapons.weapon_station_distance],
+                         ids=lambda j: j.__name__)
+def test_generated_code_compiles(spark, data_root, job):
+    """With code-generation fallback off, a stage whose generated code fails to
+    compile raises instead of silently running interpreted."""
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        job(spark, f"{data_root}/sf0.001").write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
