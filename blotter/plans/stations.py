@@ -22,7 +22,7 @@ from blotter.plans import duckdb_prelude as duck
 from blotter.sources import tables
 from blotter.sources.incidents import incidents
 
-CANDIDATE_TYPE = "struct<d:double,rank:int,fid:string,division:string,division_key:string>"
+CANDIDATE_TYPE = "struct<d:double,rank:int>"
 STATION_ARRAY_TYPE = ("array<struct<fid:string,division:string,division_key:string,"
                       "fid_num:double,lat:double,lon:double>>")
 
@@ -74,12 +74,19 @@ def station_array(rows: list) -> Column:
     return F.array(*[_station_struct(r) for r in rows])
 
 
-def _candidate(d: Column, rank: Column, s) -> Column:
-    """struct(d, rank, fid, division, division_key): ``rank`` is the station's place
-    in station-number order (unparseable numbers last), so the least struct is
-    the nearest station with ties to the smaller station number."""
-    return F.struct(d.alias("d"), rank.cast("int").alias("rank"), s["fid"].alias("fid"),
-                    s["division"].alias("division"), s["division_key"].alias("division_key"))
+def _candidate(d: Column, rank: Column) -> Column:
+    """struct(d, rank): ``rank`` is the station's place in station-number order
+    (unparseable numbers last), so the least struct is the nearest station with
+    ties to the smaller station number. Fixed-width, so it is cheap to shuffle;
+    the station's number and names are looked up by rank with :func:`station_field`."""
+    return F.struct(d.alias("d"), rank.cast("int").alias("rank"))
+
+
+def station_field(rows: list, field: str, rank: Column, sql_type: str = "string") -> Column:
+    """A field of the station at 1-based ``rank`` in ``rows``."""
+    if not rows:
+        return F.lit(None).cast(sql_type)
+    return F.element_at(F.array(*[F.lit(getattr(r, field)).cast(sql_type) for r in rows]), rank)
 
 
 def _with_nearest_unrolled(df: DataFrame, rows: list, lat: str, lon: str, area_key: str) -> DataFrame:
@@ -100,32 +107,26 @@ def _with_nearest_unrolled(df: DataFrame, rows: list, lat: str, lon: str, area_k
                    lambda i: (F.element_at("__d", i) == F.col("__min")) & (F.element_at(keys, i) == F.col(area_key)))
     with_idx = with_min.select("*", F.array_position("__d", F.col("__min")).cast("int").alias("__idx"),
                                F.coalesce(own, F.lit(False)).alias("own")).drop("__d")
-
-    def pick(field: str, sql_type: str) -> Column:
-        arr = F.array(*[F.lit(getattr(r, field)).cast(sql_type) for r in rows])
-        return F.element_at(arr, F.col("__idx"))
-
-    nearest = F.struct(F.col("__min").alias("d"), F.col("__idx").alias("rank"),
-                       pick("fid", "string").alias("fid"), pick("division", "string").alias("division"),
-                       pick("division_key", "string").alias("division_key"))
+    nearest = _candidate(F.col("__min"), F.col("__idx"))
     return with_idx.withColumn("nearest", nearest).drop("__min", "__idx")
 
 
 def with_nearest_station(df: DataFrame, rows: list, lat: str = "lat", lon: str = "lon",
                          area_key: str = "area_key") -> DataFrame:
-    """Add ``nearest`` (struct d, rank, fid, division, division_key: the nearest
-    of the given stations, ties to the smaller station number) and ``own`` (a
-    station tied at that distance has the division ``area_key``)."""
+    """Add ``nearest`` (struct d, rank: the nearest of the given stations, ties to
+    the smaller station number) and ``own`` (a station tied at that distance
+    has the division ``area_key``)."""
     if not rows:
         return df.withColumn("nearest", F.lit(None).cast(CANDIDATE_TYPE)).withColumn("own", F.lit(False))
     if len(rows) <= UNROLL_LIMIT:
         out = _with_nearest_unrolled(df, rows, lat, lon, area_key)
     else:
         cands = F.transform(station_array(rows), lambda s, i: _candidate(
-            haversine_m(F.col(lat), F.col(lon), s["lat"], s["lon"]), i + 1, s))
+            haversine_m(F.col(lat), F.col(lon), s["lat"], s["lon"]), i + 1))
         with_c = df.withColumn("__cands", cands).withColumn("nearest", F.array_min("__cands"))
+        keys = F.array(*[F.lit(r.division_key).cast("string") for r in rows])
         own = F.exists("__cands", lambda c: (c["d"] == F.col("nearest")["d"])
-                       & (c["division_key"] == F.col(area_key)))
+                       & (F.element_at(keys, c["rank"]) == F.col(area_key)))
         out = with_c.withColumn("own", own).drop("__cands")
     return out.withColumn("own", F.coalesce(F.col("own"), F.lit(False)))
 
@@ -139,7 +140,11 @@ def nearest_any(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located incident row with ``nearest`` (the nearest station of any
     division, as a candidate struct) and ``own`` (a station tied at that
     distance belongs to the row's own division)."""
-    rows = station_rows(spark, data_dir)
+    return nearest_any_with(spark, data_dir, station_rows(spark, data_dir))
+
+
+def nearest_any_with(spark: SparkSession, data_dir: str, rows: list) -> DataFrame:
+    """:func:`nearest_any` against an already collected station list."""
     df = located_incidents(spark, data_dir).select(
         "dr_no", "area_name", "lat", "lon", upper_key("area_name").alias("area_key"))
     return with_nearest_station(df, rows).select("dr_no", "area_name", "area_key", "nearest", "own")
@@ -163,15 +168,18 @@ def nearest_station_any_division(spark: SparkSession, data_dir: str) -> DataFram
     repeated copies of a report never pile up in one task; the window then
     sees at most one row per distinct area of a report.
     """
-    per_area = nearest_any(spark, data_dir).groupBy("dr_no", "area_key").agg(F.min("nearest").alias("m"))
+    rows = station_rows(spark, data_dir)
+    per_area = (nearest_any_with(spark, data_dir, rows).groupBy("dr_no", "area_key")
+                .agg(F.min("nearest").alias("m")))
     w = Window.partitionBy("dr_no")
+    best_key = station_field(rows, "division_key", F.col("best")["rank"])
     flagged = (per_area.withColumn("best", F.min("m").over(w))
-               .withColumn("own", (F.col("m")["d"] == F.col("best")["d"])
-                           & (F.col("area_key") == F.col("best")["division_key"])))
+               .withColumn("own", (F.col("m")["d"] == F.col("best")["d"]) & (F.col("area_key") == best_key)))
     out = flagged.groupBy("dr_no").agg(F.min("best").alias("best"),
                                        F.coalesce(F.bool_or("own"), F.lit(False)).alias("own_division"))
-    return out.select("dr_no", F.col("best")["fid"].alias("fid"),
-                      F.col("best")["division"].alias("division"),
+    rank = F.col("best")["rank"]
+    return out.select("dr_no", station_field(rows, "fid", rank).alias("fid"),
+                      station_field(rows, "division", rank).alias("division"),
                       (F.col("best")["d"] / 1000).alias("distance_km"), "own_division")
 
 
@@ -180,8 +188,10 @@ def station_load(spark: SparkSession, data_dir: str) -> DataFrame:
     division (ties to the smaller station number) it is, and their share of all
     located rows. Stations nearest to no row report 0. The share is taken over
     the per-station counts, one row per station."""
-    counts = (nearest_any(spark, data_dir).groupBy(F.col("nearest")["fid"].alias("fid"))
-              .agg(F.count(F.lit(1)).alias("incidents")))
+    rows = station_rows(spark, data_dir)
+    per_rank = (nearest_any_with(spark, data_dir, rows).groupBy(F.col("nearest")["rank"].alias("rank"))
+                .agg(F.count(F.lit(1)).alias("incidents")))
+    counts = per_rank.select(station_field(rows, "fid", F.col("rank")).alias("fid"), "incidents")
     per_station = (located_stations(spark, data_dir).select("fid", "division")
                    .join(counts, "fid", "left").fillna(0, ["incidents"]))
     total = F.sum("incidents").over(Window.partitionBy())
