@@ -28,7 +28,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         closure.closure_rate_by_year_area, closure.closure_rate_by_area, closure.closure_rate_by_crime_code,
         closure.closure_rate_trend_by_area,
         victims.age_groups, victims.age_groups_case, victims.age_groups_udf, victims.age_groups_by_area,
-        victims.age_groups_by_year, victims.victims_by_sex_and_age_group,
+        victims.age_groups_by_year, victims.victims_by_sex_and_age_group, victims.victim_descent_by_area,
         codes.mo_code_dictionary, codes.incident_mo_codes, codes.mo_code_frequency, codes.unknown_mo_codes,
         codes.top_mo_codes_per_area,
         weapons.weapon_share_by_area, weapons.weapon_incidents, weapons.incident_station_distance,

@@ -88,6 +88,15 @@ def age_groups_case(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy(F.desc("victims"), "age_group")
 
 
+def victim_descent_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known victims (whole-number age above 0; 0 marks an unknown or non-person
+    victim) per area and recorded descent code; rows without an area are
+    dropped and a NULL descent code is its own group."""
+    raw = tables.read_incidents(spark, data_dir).where(F.col("area_name").isNotNull())
+    known = raw.where(integer_text("vict_age") > 0)
+    return known.groupBy("area_name", "vict_descent").agg(F.count(F.lit(1)).alias("victims"))
+
+
 def make_age_banding(edges: Sequence[int] = AGE_EDGES,
                      labels: Sequence[str] = AGE_LABELS) -> Callable[[object], str | None]:
     """A plain per-value Python function: age text -> band label, or None when the
@@ -154,6 +163,10 @@ VICTIMS_BY_SEX_AND_AGE_GROUP_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
 SELECT vict_sex, {duck.AGE_BAND_SQL} AS age_group, COUNT(*) AS victims
 FROM inc WHERE {_KEPT} GROUP BY 1, 2""")
 
+VICTIM_DESCENT_BY_AREA_DUCKDB = duck.with_ctes(duck.INCIDENTS, body="""
+SELECT area_name, vict_descent, COUNT(*) AS victims
+FROM inc WHERE area_name IS NOT NULL AND age > 0 GROUP BY 1, 2""")
+
 AGE_GROUPS_CASE_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
 SELECT CASE WHEN age IS NULL OR age < 19 THEN 'child' WHEN age < 25 THEN 'young_adult'
             WHEN age < 65 THEN 'adult' ELSE 'senior' END AS age_group, COUNT(*) AS victims

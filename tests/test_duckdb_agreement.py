@@ -77,6 +77,7 @@ CASES = [
      closure.CLOSURE_RATE_TREND_BY_AREA_DUCKDB),
     ("station_load", stations.station_load, stations.STATION_LOAD_DUCKDB),
     ("weapon_incidents_monthly", weapons.weapon_incidents_monthly, weapons.WEAPON_INCIDENTS_MONTHLY_DUCKDB),
+    ("victim_descent_by_area", victims.victim_descent_by_area, victims.VICTIM_DESCENT_BY_AREA_DUCKDB),
 ]
 
 # Ties to even at two decimals may differ by one in the last digit between engines.
