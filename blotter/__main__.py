@@ -32,7 +32,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         codes.mo_code_dictionary, codes.incident_mo_codes, codes.mo_code_frequency, codes.unknown_mo_codes,
         codes.top_mo_codes_per_area,
         weapons.weapon_share_by_area, weapons.weapon_incidents, weapons.incident_station_distance,
-        weapons.weapon_station_distance, weapons.weapon_incidents_by_year,
+        victims.victims_by_premises, weapons.weapon_station_distance, weapons.weapon_incidents_by_year,
         weapons.weapon_incidents_monthly,
         stations.nearest_station_any_division, stations.own_station_nearest_share,
         stations.station_distance_matrix, stations.station_load, stations.unmatched_areas,

@@ -16,14 +16,11 @@ def percent_half_up(part: Column | str, whole: Column | str, digits: int = 2) ->
     Both inputs are non-negative counts. The rounding is done in integer
     arithmetic, ``floor((2 * part * 100 * 10^d + whole) / (2 * whole))``, so no
     binary fraction or decimal-division scale can move a value across a
-    rounding boundary (23 of 160 gives 14.38). The quotient is exact because the
-    dividend minus its remainder is an exact multiple of the divisor.
+    rounding boundary (23 of 160 gives 14.38), for groups of up to 10^14 rows.
     """
     part, whole = _col(part).cast("long"), _col(whole).cast("long")
     scale = 10 ** digits
-    num = part * (2 * 100 * scale) + whole
-    den = whole * 2
-    units = ((num - F.pmod(num, den)) / den).cast("long")
+    units = F.call_function("div", part * (2 * 100 * scale) + whole, F.nullif(whole, F.lit(0)) * 2)
     return F.when(whole > 0, units / F.lit(float(scale)))
 
 

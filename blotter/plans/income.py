@@ -54,9 +54,9 @@ def income_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_per_person_parquet(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
-    """The same figures computed from the Parquet copies written by the ingest job:
-    the two ZIP tables are copied first, then read back from the copies."""
-    folder = ingest.ingest(spark, data_dir, out_dir, datasets=("zip_income", "zip_population"))
+    """The same figures computed from the ingest job's Parquet copies; that job runs
+    first if there are none, or if an input has changed since."""
+    folder = ingest.current_copies(spark, data_dir, out_dir)
     return income_per_person_from(spark.read.parquet(f"{folder}/zip_income"),
                                   spark.read.parquet(f"{folder}/zip_population"))
 

@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 from blotter.operators.relational import greatest_row_per_key, unpivot_counts
 from blotter.plans import duckdb_prelude as duck
 from blotter.sources import sinks, storage, tables
-from blotter.sources.incidents import TYPED_COLUMNS, problem_rules, problems, typed
+from blotter.sources.incidents import TYPED_COLUMNS, problem_rules, problems, typed, typed_schema
 from blotter.sources.tables import EXTRACTS, INCIDENT_COLUMNS
 
 
 def write_version(spark: SparkSession, df: DataFrame, table_dir: str,
                   partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new complete version of the table under ``table_dir``."""
+    """Write ``df`` as a new complete version of the table under ``table_dir``.
+
+    With ``partition_by`` rows are first dealt out by those columns in parts of
+    even size, so the number of files follows the data, not tasks times values."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     folder = f"{table_dir.rstrip('/')}/{storage.new_run_id(spark)}"
     sinks.write_parquet(df, folder, partition_by)
     storage.mark_complete(spark, folder)
@@ -44,15 +49,15 @@ def incidents_typed(spark: SparkSession, data_dir: str, out_dir: str | None = No
     root = (out_dir or storage.work_root(spark)).rstrip("/")
     folder = write_version(spark, typed(tables.read_incidents(spark, data_dir)),
                            f"{root}/incidents_typed", partition_by=("year",))
-    return spark.read.parquet(folder).select(*TYPED_COLUMNS)
+    return spark.read.schema(typed_schema(spark)).parquet(folder).select(*TYPED_COLUMNS)
 
 
 def read_typed(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest complete version of a typed incident table, in its column order."""
-    latest = read_latest(spark, table_dir)
-    if latest is None:
+    folder = storage.latest_complete(spark, table_dir)
+    if folder is None:
         raise FileNotFoundError(f"no complete version under {table_dir}")
-    return latest.select(*TYPED_COLUMNS)
+    return spark.read.schema(typed_schema(spark)).parquet(folder).select(*TYPED_COLUMNS)
 
 
 def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +67,8 @@ def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split incidents into a quarantine (failing rows with all raw columns, one row
-    per problem) and the clean typed table (rows with no problem), each written
-    as a new version; returns (extract, dr_no, problem) from the quarantine."""
+    per problem) and the clean typed table (rows with no problem), a new version
+    of ``incidents_clean`` that :func:`read_typed` opens; returns (extract, dr_no, problem) from the quarantine."""
     root = (out_dir or storage.work_root(spark)).rstrip("/")
     run = storage.run_folder(spark, "incident_quarantine", root)
     flagged = flagged_rows(spark, data_dir)
@@ -71,7 +76,7 @@ def incident_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
         "extract", *INCIDENT_COLUMNS, F.explode("problems").alias("problem"))
     sinks.write_parquet(failing, f"{run}/quarantine")
     clean = typed(flagged.where(F.size("problems") == 0).drop("problems"))
-    sinks.write_parquet(clean, f"{run}/clean")
+    write_version(spark, clean, f"{root}/incidents_clean", partition_by=("year",))
     storage.mark_complete(spark, run)
     return spark.read.parquet(f"{run}/quarantine").select("extract", "dr_no", "problem")
 
@@ -120,9 +125,12 @@ def merge_extract(spark: SparkSession, table_dir: str, extract: DataFrame) -> st
 
 
 def incidents_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the early then the recent extract into a kept table keyed by report
-    number (a table unique to this run) and return its current rows."""
-    table_dir = storage.run_folder(spark, "incidents_latest", out_dir)
+    """Merge the early then the recent extract into a table keyed by report number
+    and return its current rows. With ``out_dir`` the table is
+    ``<out_dir>/incidents_latest`` and keeps what earlier runs merged; otherwise
+    it is unique to this run."""
+    table_dir = (f"{out_dir.rstrip('/')}/incidents_latest" if out_dir
+                 else storage.run_folder(spark, "incidents_latest"))
     folder = None
     for label, name in EXTRACTS.items():
         extract = tables.read_extract(spark, tables.table_path(data_dir, name), label)

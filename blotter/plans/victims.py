@@ -30,13 +30,13 @@ CHAINED_EDGES = (19, 25, 65)
 
 def assault_rows(spark: SparkSession, data_dir: str, phrase: str = ASSAULT_PHRASE) -> DataFrame:
     """Incident rows whose description mentions ``phrase``, with ``age_text`` (raw)
-    and ``age`` (whole number or NULL). The phrase filter runs first, so only
-    matching rows are parsed."""
+    and ``age`` (whole number of any length, or NULL). The phrase filter runs
+    first, so only matching rows are parsed."""
     raw = tables.read_incidents(spark, data_dir).where(mentions("crm_cd_desc", phrase))
     return raw.select(
-        "area_name", "vict_sex", "date_occ",
+        "area_name", "vict_sex", "date_occ", "premis_cd",
         F.col("vict_age").alias("age_text"),
-        integer_text("vict_age").alias("age"))
+        integer_text("vict_age", "double").alias("age"))
 
 
 def count_bands(df: DataFrame, keys: Sequence[str] = (), edges: Sequence[int] = AGE_EDGES,
@@ -81,6 +81,19 @@ def victims_by_sex_and_age_group(spark: SparkSession, data_dir: str) -> DataFram
         "vict_sex", "age_group", "victims")
 
 
+def victims_by_premises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims per (premises code, age band), with a description of the premises.
+
+    Codes are told apart as exact text; a NULL code is its own group without a
+    description. Of several descriptions of a code the first in text order is
+    given, taken from all incident rows.
+    """
+    victims = count_bands(assault_rows(spark, data_dir), ["premis_cd"])
+    names = (tables.read_incidents(spark, data_dir).where(F.col("premis_cd").isNotNull())
+             .groupBy("premis_cd").agg(F.min("premis_desc").alias("premis_desc")))
+    return victims.join(names, "premis_cd", "left").select("premis_cd", "premis_desc", "age_group", "victims")
+
+
 def age_groups_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chained-condition banding: 18 counts as a child, and any present age that is
     not a whole number (empty, 'X', '25.0') is a child too. Largest band first."""
@@ -93,7 +106,7 @@ def victim_descent_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     victim) per area and recorded descent code; rows without an area are
     dropped and a NULL descent code is its own group."""
     raw = tables.read_incidents(spark, data_dir).where(F.col("area_name").isNotNull())
-    known = raw.where(integer_text("vict_age") > 0)
+    known = raw.where(integer_text("vict_age", "double") > 0)
     return known.groupBy("area_name", "vict_descent").agg(F.count(F.lit(1)).alias("victims"))
 
 

@@ -24,7 +24,7 @@ from blotter.functions.geo import haversine_m
 from blotter.functions.rates import percent_half_up
 from blotter.functions.text import upper_key
 from blotter.operators.relational import (MAX_INLINE_ROWS, broadcast_if_small, conditional_counts,
-                                          least_per_key, tag_matching_tokens)
+                                          tag_matching_tokens)
 from blotter.plans import duckdb_prelude as duck
 from blotter.plans.codes import weapon_code_frame
 from blotter.plans.stations import station_table
@@ -83,18 +83,19 @@ def own_division_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_own_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per report number: the least-distance (row, station) pair, NULL
-    distances last, ties to the smaller station number, then the earliest valid
-    occurrence date (so the smallest valid year)."""
+    """One row per report number: the nearest station, NULL distances last, ties to
+    the smaller station number; and the earliest valid occurrence date (so the
+    smallest valid year) of all the report's rows at that distance, to whichever
+    station."""
     c = own_division_candidates(spark, data_dir)
-    order = [F.col("d").isNull().alias("d_missing"), F.col("d"),
-             F.col("fid_num").isNull().alias("fid_missing"), F.col("fid_num"),
-             F.col("date_occ").isNull().alias("date_missing"), F.col("date_occ"), F.col("year")]
-    best = least_per_key(c, ["dr_no"], order, [F.col("fid"), F.col("division_key")], name="b")
+    near = [F.col("d").isNull().alias("d_missing"), F.col("d")]
+    station = [F.col("fid_num").isNull().alias("fid_missing"), F.col("fid_num"), F.col("fid"), F.col("division_key")]
+    date = [F.col("date_occ").isNull().alias("date_missing"), F.col("date_occ"), F.col("year")]
+    best = c.groupBy("dr_no").agg(F.min(F.struct(*near, *station)).alias("b"), F.min(F.struct(*near, *date)).alias("t"))
     return best.select("dr_no", F.col("b")["fid"].alias("fid"),
                        F.col("b")["division_key"].alias("division"),
                        (F.col("b")["d"] / 1000).alias("distance_km"),
-                       F.col("b")["year"].alias("year"), F.col("b")["date_occ"].alias("date_occ"))
+                       F.col("t")["year"].alias("year"), F.col("t")["date_occ"].alias("date_occ"))
 
 
 def incident_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +151,10 @@ _CHOSEN = f"""cand AS (
 ),
 chosen AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY dr_no ORDER BY d IS NULL, d, fid_num IS NULL, fid_num,
-                                 occ IS NULL, occ, fid, division_key) AS rn
+    SELECT dr_no, fid, division_key, d, min(occ) OVER (PARTITION BY dr_no, d) AS occ,
+           min(yr) OVER (PARTITION BY dr_no, d) AS yr,
+           row_number() OVER (PARTITION BY dr_no ORDER BY d IS NULL, d, fid_num IS NULL, fid_num,
+                              fid, division_key) AS rn
     FROM cand) WHERE rn = 1
 )"""
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.functions.parse import (clock_time, coordinate, integer_text, is_integer_text,
                                      us_date)
@@ -44,6 +45,11 @@ def typed(raw: DataFrame) -> DataFrame:
     )
 
 
+def typed_schema(spark: SparkSession) -> StructType:
+    """Schema of the typed table, to read it back without looking at its folders."""
+    return typed(spark.createDataFrame([], tables.INCIDENT_SCHEMA).withColumn("extract", F.lit(""))).schema
+
+
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both extracts, typed."""
     return typed(tables.read_incidents(spark, data_dir))

@@ -44,31 +44,47 @@ def raw_input(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     return mo_code_lines(df) if dataset == "mo_codes" else df
 
 
-def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-           datasets: Sequence[str] = tuple(DATASETS)) -> str:
-    """Write the chosen datasets into a new run folder and mark it complete.
+def source_state(spark: SparkSession, data_dir: str) -> str:
+    """Path, size and time of every input file, to tell whether copies are still current."""
+    paths = [tables.table_path(data_dir, name) for name in DATASETS.values()]
+    return "\n".join(f for path in paths for f in storage.file_states(spark, path))
+
+
+def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Write all datasets into a new run folder and mark it complete.
 
     Returns the run folder. Plain scans and writes: no shuffle, one task per
     input split, so the copy scales with the cluster.
     """
     folder = storage.run_folder(spark, JOB, out_dir)
-    for name in datasets:
+    state = source_state(spark, data_dir)
+    for name in DATASETS:
         sinks.write_parquet(raw_input(spark, data_dir, name), f"{folder}/{name}")
-    storage.mark_complete(spark, folder, ",".join(datasets))
+    storage.mark_complete(spark, folder, state)
     return folder
 
 
+def current_copies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """The newest copies if the inputs haven't changed since, else new ones."""
+    folder = latest_copies(spark, out_dir)
+    if folder and storage.completion_note(spark, folder) == source_state(spark, data_dir):
+        return folder
+    return ingest(spark, data_dir, out_dir)
+
+
 def ingest_files(spark: SparkSession, files: dict[str, tuple[str, str]],
                  out_dir: str | None = None) -> str:
     """Copy raw published files to Parquet: ``files`` maps a dataset name (see
     :data:`DATASETS`) to ``(path, format)`` with format ``csv``, ``text`` or
     ``parquet``. CSV headers are normalised; the MO dictionary lines are split
-    into code and description. Returns the completed run folder."""
+    into code and description. Returns the run folder; it only counts as
+    complete, and so as the current copies, if it has all datasets."""
     folder = storage.run_folder(spark, JOB, out_dir)
     for name, (path, fmt) in files.items():
         df = raw.read_raw(spark, path, fmt)
         sinks.write_parquet(mo_code_lines(df) if name == "mo_codes" else df, f"{folder}/{name}")
-    storage.mark_complete(spark, folder, ",".join(files))
+    if set(files) == set(DATASETS):
+        storage.mark_complete(spark, folder)
     return folder
 
 

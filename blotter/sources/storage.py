@@ -90,6 +90,22 @@ def mark_complete(spark: SparkSession, folder: str, note: str = "") -> None:
         out.close()
 
 
+def completion_note(spark: SparkSession, folder: str) -> str:
+    """What :func:`mark_complete` noted in ``folder``."""
+    fs, p = _hadoop(spark, f"{folder.rstrip('/')}/{COMPLETE_MARKER}")
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of ``path``, or of each file in that folder."""
+    fs, p = _hadoop(spark, path)
+    return sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(p))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a folder carries the completion marker."""
     return exists(spark, f"{folder.rstrip('/')}/{COMPLETE_MARKER}")

@@ -2,7 +2,7 @@
 
 Files are read with the declared all-text incident schema (a file stream
 cannot infer one), a bounded number of files per micro-batch, and the
-``extract`` label taken from each file's name. Every job keeps its progress in
+``extract`` label taken from the table name in each file's path. Every job keeps its progress in
 a checkpoint folder, so a stopped job resumes where it left off: the source
 log records which files were processed and the sinks are idempotent per
 micro-batch, so no file is read twice and no row is counted twice.
@@ -27,6 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.parse import integer_text
 from blotter.functions.rates import band, percent_half_up
 from blotter.functions.text import any_token_in, mentions
 from blotter.plans import closure as closure_plans
@@ -45,23 +46,28 @@ from blotter.sources.tables import EXTRACTS, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 # keeping the number of batches small on a large backlog.
 FILES_PER_TRIGGER = 1000
 
+# A file is taken however old it is: the source would skip files a week older than the newest.
+MAX_FILE_AGE = "36500d"
+
 STREAM_COLUMNS = ("extract", "dr_no", "date_occ", "area_name", "crm_cd", "status_desc",
                   "vict_age", "lat", "lon", "mo_codes")
 
 
-def extract_label(file_name: Column, extracts: dict[str, str] = EXTRACTS) -> Column:
-    """The extract a file belongs to, from the table name its file name starts with."""
-    label = F.lit(None).cast("string")
-    for lab, table in extracts.items():
-        label = F.when(file_name.startswith(table), F.lit(lab)).otherwise(label)
+def extract_label(file_path: Column, extracts: dict[str, str] = EXTRACTS) -> Column:
+    """The extract a file belongs to, from the last file or folder name in its path
+    that starts with a table name. A file without one stops the query."""
+    table = F.regexp_extract(file_path, f".*/({'|'.join(extracts.values())})[^/]*", 1)
+    label = F.raise_error(F.concat(F.lit("no incident extract is named in "), file_path)).cast("string")
+    for lab, name in extracts.items():
+        label = F.when(table == name, F.lit(lab)).otherwise(label)
     return label
 
 
 def extract_stream(spark: SparkSession, source: str, max_files: int = FILES_PER_TRIGGER) -> DataFrame:
     """Raw incident rows from files arriving under ``source`` (a folder or glob)."""
     raw = (spark.readStream.schema(INCIDENT_SCHEMA).option("maxFilesPerTrigger", max_files)
-           .parquet(source))
-    return raw.select(extract_label(F.col("_metadata.file_name")).alias("extract"), *INCIDENT_COLUMNS)
+           .option("maxFileAge", MAX_FILE_AGE).parquet(source))
+    return raw.select(extract_label(F.col("_metadata.file_path")).alias("extract"), *INCIDENT_COLUMNS)
 
 
 def ingest_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
@@ -110,9 +116,9 @@ def closure_counts(stream: DataFrame) -> DataFrame:
 
 def age_band_counts(stream: DataFrame) -> DataFrame:
     """Running aggravated-assault victim counts per age band of a raw incident stream."""
-    rows = typed(stream.where(mentions("crm_cd_desc", ASSAULT_PHRASE))).where(
-        F.col("vict_age").isNotNull())
-    return rows.groupBy(band("vict_age").alias("age_group")).agg(F.count(F.lit(1)).alias("victims"))
+    rows = stream.where(mentions("crm_cd_desc", ASSAULT_PHRASE)).select(
+        integer_text("vict_age", "double").alias("age")).where(F.col("age").isNotNull())
+    return rows.groupBy(band("age").alias("age_group")).agg(F.count(F.lit(1)).alias("victims"))
 
 
 def weapon_rows(codes: list[str]) -> Callable[[DataFrame], DataFrame]:

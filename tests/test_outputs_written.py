@@ -50,7 +50,7 @@ def test_quarantine_and_clean_split_every_row(spark, data_root, scratch):
     quality.incident_quarantine(spark, d, out_dir=scratch)
     run = only_folder(f"{scratch}/incident_quarantine/*")
     failing = spark.read.parquet(f"{run}/quarantine")
-    clean = spark.read.parquet(f"{run}/clean")
+    clean = quality.read_typed(spark, f"{scratch}/incidents_clean")
     assert failing.columns == ["extract", *INCIDENT_COLUMNS, "problem"]
     flagged = quality.flagged_rows(spark, d)
     assert failing.count() == flagged.agg(F.sum(F.size("problems"))).first()[0]

@@ -29,8 +29,8 @@ def test_ingest_round_trip(spark, data_root, scratch):
 
 def test_ingest_rerun_supersedes_previous_copies(spark, data_root, scratch):
     src = f"{data_root}/sf0.001"
-    first = ingest.ingest(spark, src, scratch, datasets=("zip_income",))
-    second = ingest.ingest(spark, src, scratch, datasets=("zip_income",))
+    first = ingest.ingest(spark, src, scratch)
+    second = ingest.ingest(spark, src, scratch)
     assert first != second and os.path.isdir(first)
     assert ingest.latest_copies(spark, scratch) == second
 
