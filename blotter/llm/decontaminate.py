@@ -7,7 +7,7 @@ the similarity of the shingles themselves then decides.
 
 A window can only be similar if most of its shingles occur in some item, and
 moving a window on to its first such shingle never lowers the similarity. So it
-is enough to look at windows that start with a shingle of the benchmark.
+is enough to look at windows that start with a shingle of an item of that size.
 """
 
 from __future__ import annotations
@@ -39,10 +39,14 @@ _PARTS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 _END = b"\xff"  # stands between texts: no UTF-8 text holds it
 
 
-def shingle_hashes(words: list[bytes]) -> np.ndarray:
-    """A hash for each run of five words."""
-    of_words = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    count = max(0, len(words) - SHINGLE_WORDS + 1)
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A hash for each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def shingle_hashes(of_words: np.ndarray) -> np.ndarray:
+    """A hash for each run of five words, from those of the words."""
+    count = max(0, len(of_words) - SHINGLE_WORDS + 1)
     out = np.zeros(count, np.uint64)
     for k in range(SHINGLE_WORDS):
         out += of_words[k:k + count] * _MIX[k]
@@ -71,6 +75,7 @@ class SameSizeItems:
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.ids = [i for i, _ in items]
         self.counts = [Counter(h.tolist()) for _, h in items]
+        self.shingles = np.unique(np.concatenate([h for _, h in items]))
         self.prints = np.array([simhash(h) for _, h in items], np.int64).view(np.uint64)
         parts = self.prints.view(np.uint8).reshape(-1, BLOCKS)
         apart = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None, None] ^ parts[None])
@@ -93,32 +98,35 @@ class Benchmark:
     def __init__(self, items: list[tuple[int, str | None]]):
         by_size = defaultdict(list)
         for item, text in items:
-            if len(hashes := shingle_hashes(words_of(text))):
+            if len(hashes := shingle_hashes(word_hashes(words_of(text)))):
                 by_size[len(hashes)].append((item, hashes))
         self.sizes = {n: SameSizeItems(same) for n, same in sorted(by_size.items())}
-        every = [h for same in by_size.values() for _, h in same]
+        every = [same.shingles for same in self.sizes.values()]
         self.shingles = np.unique(np.concatenate(every)) if every else np.zeros(0, np.uint64)
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.shingles >> np.uint64(42)] = True
 
     def matches(self, texts: list[str | None]):
         """(text number, item id, first word, similarity) of the best match of each text and item."""
-        words = [w for t in texts for w in (*words_of(t), _END)]
-        hashes = shingle_hashes(words)
+        parts = [(t or "").lower().encode().translate(_PARTS) for t in texts]
+        of_words = word_hashes((b" " + _END + b" ").join([*parts, b""]).split())
+        hashes = shingle_hashes(of_words)
         at = np.flatnonzero(self.maybe[hashes >> np.uint64(42)])
         at = at[np.isin(hashes[at], self.shingles)]
         if not len(at):
             return
-        ends = np.flatnonzero(np.fromiter((w is _END for w in words), bool, len(words)))
-        text = np.searchsorted(ends, at)
+        ends = np.flatnonzero(of_words == np.uint64(xxhash.xxh3_64_intdigest(_END)))
         best = {}
         for size, items in self.sizes.items():
-            stop = np.minimum(at + size, ends[text] - SHINGLE_WORDS + 1)
-            known = np.searchsorted(at, stop) - np.arange(len(at))
-            for k in np.flatnonzero(known >= SIMILARITY * size):
-                for item, alike in items.search(hashes[at[k]:stop[k]]):
+            own = at[np.isin(hashes[at], items.shingles)]
+            text = np.searchsorted(ends, own)
+            stop = np.minimum(own + size, ends[text] - SHINGLE_WORDS + 1)
+            # At most the known shingles are shared, which bounds the similarity.
+            shared = np.searchsorted(own, stop) - np.arange(len(own))
+            for k in np.flatnonzero(shared >= SIMILARITY * (size + stop - own - shared)):
+                for item, alike in items.search(hashes[own[k]:stop[k]]):
                     key = (int(text[k]), item)
-                    first = int(at[k] - (ends[key[0] - 1] + 1 if key[0] else 0))
+                    first = int(own[k] - (ends[key[0] - 1] + 1 if key[0] else 0))
                     best[key] = max(best.get(key, (0.0, 0)), (alike, -first))
         for (k, item), (alike, first) in best.items():
             yield k, item, -first, alike
