@@ -31,7 +31,7 @@ SHARD_BLOCKS = 4096
 SEED = 42
 WORDS = re.compile(tables.WORD)
 #: Documents of a source in one group, for running totals that no single task makes.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 2_000
 
 
 def targets(sizes: list[int], weights: list[float], max_repeats: float = MAX_REPEATS) -> list[float]:
