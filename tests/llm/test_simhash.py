@@ -20,15 +20,15 @@ def slow_fingerprint(text, size=3):
 
 
 def slow_components(prints, radius):
-    """Smallest id reachable over close fingerprints, by repeated passes over all pairs."""
+    """Smallest id reachable over close fingerprints, from a comparison of all pairs."""
+    close = [(a, b) for a, x in prints for b, y in prints if (x ^ y).bit_count() <= radius]
     root = {i: i for i, _ in prints}
     changed = True
     while changed:
         changed = False
-        for a, x in prints:
-            for b, y in prints:
-                if bin(x ^ y).count("1") <= radius and root[b] < root[a]:
-                    root[a], changed = root[b], True
+        for a, b in close:
+            if root[b] < root[a]:
+                root[a], changed = root[b], True
     return root
 
 
