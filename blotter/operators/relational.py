@@ -18,6 +18,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.sources import sinks, storage
+
 # Largest dimension (rows) that is inlined into an expression or broadcast.
 # Police stations and the MO dictionary are a few hundred rows; the bound
 # guards against a mis-pointed input turning a broadcast into an outage.
@@ -147,16 +149,17 @@ def tag_matching_tokens(df: DataFrame, tokens: str, codes: DataFrame, code: str,
 
     A code set of at most ``max_inline`` values is inlined as a hash-set
     ``isin`` in the projection: no shuffle. A larger set takes an exact shuffle
-    path: each row gets an id, its distinct tokens are joined to the code set,
-    the hits are gathered per row id (bounded by the row's own token count) and
-    joined back.
+    path: the rows are written once with an id each, their distinct tokens are
+    joined to the code set, the hits are gathered per row id (bounded by the
+    row's own token count) and joined back.
     """
     values = bounded_values(codes, code, max_inline)
     if values is not None:
         hits = (F.filter(F.col(tokens), lambda t: t.isin(values)) if values
                 else F.array().cast("array<string>"))
         return df.withColumn(out, F.array_sort(F.array_distinct(F.coalesce(hits, F.array().cast("array<string>")))))
-    with_id = df.withColumn("__row_id", F.monotonically_increasing_id())
+    with_id = sinks.materialize(df.withColumn("__row_id", F.monotonically_increasing_id()),
+                                storage.run_folder(df.sparkSession, "numbered_rows"))
     exploded = with_id.select("__row_id", F.explode(F.array_distinct(F.col(tokens))).alias("__token"))
     keys = codes.select(F.col(code).alias("__token")).where(F.col("__token").isNotNull()).distinct()
     per_row = (exploded.join(keys, "__token").groupBy("__row_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import WEAPON_KEYWORDS, contains_any
-from blotter.operators.relational import flag_membership, require_values, top_n_per_group
+from blotter.operators.relational import flag_membership, top_n_per_group
 from blotter.plans import duckdb_prelude as duck
 from blotter.sources import tables
 from blotter.sources.incidents import incidents
@@ -31,11 +31,6 @@ def weapon_code_frame(spark: SparkSession, data_dir: str, keywords=WEAPON_KEYWOR
     return lines.where(contains_any("description", keywords)).select("mo_code").distinct()
 
 
-def weapon_codes(spark: SparkSession, data_dir: str, keywords=WEAPON_KEYWORDS) -> list[str]:
-    """The weapon code set, size-checked before it is inlined into row predicates."""
-    return require_values(weapon_code_frame(spark, data_dir, keywords), "mo_code", "weapon code set")
-
-
 def mo_code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct dictionary code: line count, its distinct descriptions in
     code-point order, and whether any of them names a gun or weapon."""

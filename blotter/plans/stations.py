@@ -212,19 +212,14 @@ def station_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
                          / 1000).alias("distance_km"))
 
 
-def station_keys(spark: SparkSession, data_dir: str) -> list[str]:
-    """Upper-cased division names of all stations, after a size check."""
-    rows = require_rows(station_table(spark, data_dir).select("division_key").distinct(), "station table")
-    return sorted(r[0] for r in rows if r[0] is not None)
-
-
 def unmatched_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area names (exact text) whose upper-cased form matches no station division,
     with their incident row counts."""
     counts = (incidents(spark, data_dir).where(F.col("area_name").isNotNull())
               .groupBy("area_name").agg(F.count(F.lit(1)).alias("incidents")))
-    keys = station_keys(spark, data_dir)
-    return counts.where(~upper_key("area_name").isin(keys)) if keys else counts
+    divisions = station_table(spark, data_dir).select("division_key")
+    return (counts.withColumn("division_key", upper_key("area_name"))
+            .join(divisions, "division_key", "left_anti").drop("division_key"))
 
 
 def stations_without_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
