@@ -1,15 +1,14 @@
 """Police stations: coordinates, nearest-station searches and area matching.
 
-Stations are a small, fixed dimension (one or two per division). Searches over
-*all* stations inline the size-checked station list into per-row expressions
-(one distance per station, then the least), so every incident row is compared
-with every station inside its own task: no join, no cross product of rows,
-no shuffle. Own-division candidates for the weapon jobs are found with an
-equi-join on the upper-cased division name against the broadcast station table.
+The nearest-station searches never compare all rows with all stations. Places
+are put into small cells, and for each cell only the stations stay that can be
+nearest to some place in it; rows then meet their cell's stations in a join.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,14 +16,17 @@ from blotter.functions.geo import haversine_m
 from blotter.functions.parse import decimal_text
 from blotter.functions.rates import percent_half_up
 from blotter.functions.text import upper_key
-from blotter.operators.relational import require_rows
 from blotter.plans import duckdb_prelude as duck
-from blotter.sources import tables
+from blotter.sources import sinks, storage, tables
 from blotter.sources.incidents import incidents
 
-CANDIDATE_TYPE = "struct<d:double,rank:int>"
-STATION_ARRAY_TYPE = ("array<struct<fid:string,division:string,division_key:string,"
-                      "fid_num:double,lat:double,lon:double>>")
+# Cells are cubes around points of the unit sphere with sides of 1/2^level:
+# 800 km, 50 km and 3 km on the ground.
+CELL_LEVELS = (3, 7, 11)
+# Covers rounding in distances on the unit sphere; 6 m on the ground.
+SLACK = 1e-6
+# Blocks that one side of the station distance matrix is dealt into.
+MATRIX_BLOCKS = 64
 
 
 def station_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,142 +47,95 @@ def located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_table(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
-# Up to this many stations, the per-station distances are written out as one
-# array element expression each, which code generation compiles and Catalyst
-# constant-folds (station trigonometry). Larger station lists go through one
-# higher-order ``transform`` over the inlined station array instead.
-UNROLL_LIMIT = 64
-
-
-def station_rows(spark: SparkSession, data_dir: str) -> list:
-    """The located stations, ordered by station number, after a size check."""
-    return require_rows(located_stations(spark, data_dir).orderBy(F.asc_nulls_last("fid_num"), "fid"),
-                        "station table")
-
-
-def _station_struct(r) -> Column:
-    return F.struct(F.lit(r.fid).cast("string").alias("fid"),
-                    F.lit(r.division).cast("string").alias("division"),
-                    F.lit(r.division_key).cast("string").alias("division_key"),
-                    F.lit(r.fid_num).cast("double").alias("fid_num"),
-                    F.lit(r.lat).cast("double").alias("lat"),
-                    F.lit(r.lon).cast("double").alias("lon"))
-
-
-def station_array(rows: list) -> Column:
-    """Stations as a literal array of structs."""
-    if not rows:
-        return F.array().cast(STATION_ARRAY_TYPE)
-    return F.array(*[_station_struct(r) for r in rows])
-
-
-def _candidate(d: Column, rank: Column) -> Column:
-    """struct(d, rank): ``rank`` is the station's place in station-number order
-    (unparseable numbers last), so the least struct is the nearest station with
-    ties to the smaller station number. Fixed-width, so it is cheap to shuffle;
-    the station's number and names are looked up by rank with :func:`station_field`."""
-    return F.struct(d.alias("d"), rank.cast("int").alias("rank"))
-
-
-def station_field(rows: list, field: str, rank: Column, sql_type: str = "string") -> Column:
-    """A field of the station at 1-based ``rank`` in ``rows``."""
-    if not rows:
-        return F.lit(None).cast(sql_type)
-    return F.element_at(F.array(*[F.lit(getattr(r, field)).cast(sql_type) for r in rows]), rank)
-
-
-def _with_nearest_unrolled(df: DataFrame, rows: list, lat: str, lon: str, area_key: str) -> DataFrame:
-    """The least distance over all stations, the first station (in
-    station-number order) reaching it, and whether a station of the row's own
-    division is tied at that distance.
-
-    The distances are computed once per row, as one array with one element
-    expression per station (station terms constant-folded by Catalyst; code
-    generation puts each element in its own small method). The minimum, its
-    first position and the tie test then read that array, so ties are judged
-    on the very values the minimum came from."""
-    dists = df.withColumn("__d", F.array(*[haversine_m(F.col(lat), F.col(lon), F.lit(r.lat), F.lit(r.lon))
-                                           for r in rows]))
-    with_min = dists.withColumn("__min", F.array_min("__d"))
-    keys = F.array(*[F.lit(r.division_key).cast("string") for r in rows])
-    own = F.exists(F.sequence(F.lit(1), F.lit(len(rows))),
-                   lambda i: (F.element_at("__d", i) == F.col("__min")) & (F.element_at(keys, i) == F.col(area_key)))
-    with_idx = with_min.select("*", F.array_position("__d", F.col("__min")).cast("int").alias("__idx"),
-                               F.coalesce(own, F.lit(False)).alias("own")).drop("__d")
-    nearest = _candidate(F.col("__min"), F.col("__idx"))
-    return with_idx.withColumn("nearest", nearest).drop("__min", "__idx")
-
-
-def with_nearest_station(df: DataFrame, rows: list, lat: str = "lat", lon: str = "lon",
-                         area_key: str = "area_key") -> DataFrame:
-    """Add ``nearest`` (struct d, rank: the nearest of the given stations, ties to
-    the smaller station number) and ``own`` (a station tied at that distance
-    has the division ``area_key``)."""
-    if not rows:
-        return df.withColumn("nearest", F.lit(None).cast(CANDIDATE_TYPE)).withColumn("own", F.lit(False))
-    if len(rows) <= UNROLL_LIMIT:
-        out = _with_nearest_unrolled(df, rows, lat, lon, area_key)
-    else:
-        cands = F.transform(station_array(rows), lambda s, i: _candidate(
-            haversine_m(F.col(lat), F.col(lon), s["lat"], s["lon"]), i + 1))
-        with_c = df.withColumn("__cands", cands).withColumn("nearest", F.array_min("__cands"))
-        keys = F.array(*[F.lit(r.division_key).cast("string") for r in rows])
-        own = F.exists("__cands", lambda c: (c["d"] == F.col("nearest")["d"])
-                       & (F.element_at(keys, c["rank"]) == F.col(area_key)))
-        out = with_c.withColumn("own", own).drop("__cands")
-    return out.withColumn("own", F.coalesce(F.col("own"), F.lit(False)))
+def on_sphere(lat: Column, lon: Column) -> dict[str, Column]:
+    """The point of the unit sphere at a latitude and longitude in degrees."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
 
 
-def located_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed incident rows whose coordinates both parse and are not 0."""
-    return incidents(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+def cell_of(lat: Column, lon: Column) -> Column:
+    """The smallest cell that holds a place."""
+    side = 2 ** CELL_LEVELS[-1]
+    return F.struct(*(F.floor(v * side).cast("int").alias(k) for k, v in on_sphere(lat, lon).items()))
 
 
-def nearest_any(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each located incident row with ``nearest`` (the nearest station of any
-    division, as a candidate struct) and ``own`` (a station tied at that
-    distance belongs to the row's own division)."""
-    return nearest_any_with(spark, data_dir, station_rows(spark, data_dir))
+def _wider(cell: str, levels: int) -> Column:
+    """The cell that many levels up."""
+    return F.struct(*(F.shiftright(F.col(cell)[k], levels).alias(k) for k in "xyz"))
 
 
-def nearest_any_with(spark: SparkSession, data_dir: str, rows: list) -> DataFrame:
-    """:func:`nearest_any` against an already collected station list."""
-    df = located_incidents(spark, data_dir).select(
-        "dr_no", "area_name", "lat", "lon", upper_key("area_name").alias("area_key"))
-    return with_nearest_station(df, rows).select("dr_no", "area_name", "area_key", "nearest", "own")
+def stations_by_cell(places: DataFrame, stations: DataFrame) -> DataFrame:
+    """For each ``cell`` of ``places``, the stations that can be nearest to a place in it.
+
+    A place lies within half a cell's diagonal of the centre, so the station
+    nearest to it is at most a whole diagonal farther from the centre than the
+    station nearest to the centre. The search goes from wide to narrow cells,
+    each trying only what its wider cell kept.
+    """
+    spark = places.sparkSession
+    cells = sinks.materialize(places.select("cell").distinct(), storage.run_folder(spark, "station_cells"))
+    eighths = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in zip("xyz", at))) for at in product((-1, 0), repeat=3)))
+    kept, above = stations.withColumn("wider", F.explode(eighths)), -1
+    for level in CELL_LEVELS:
+        now = cells.select(_wider("cell", CELL_LEVELS[-1] - level).alias("cell")).distinct()
+        apart = F.sqrt(sum(F.pow(v - (F.col("cell")[k] + 0.5) / 2 ** level, 2)
+                           for k, v in on_sphere(F.col("s_lat"), F.col("s_lon")).items()))
+        least = F.min("apart").over(Window.partitionBy("cell"))
+        kept = (now.withColumn("wider", _wider("cell", level - above)).join(kept, "wider").drop("wider")
+                .withColumn("apart", apart).withColumn("least", least)
+                .where(F.col("apart") <= F.col("least") + 3 ** 0.5 / 2 ** level + SLACK).drop("apart", "least")
+                .withColumnRenamed("cell", "wider"))
+        above = level
+    return sinks.materialize(kept.withColumnRenamed("wider", "cell"), storage.run_folder(spark, "stations_by_cell"))
+
+
+def with_near_stations(places: DataFrame, stations: DataFrame) -> DataFrame:
+    """``places`` (with lat, lon) joined to the located stations that may be nearest,
+    as fid, fid_num, division, division_key and the distance ``d`` in metres."""
+    places = places.withColumn("cell", cell_of(F.col("lat"), F.col("lon")))
+    stations = stations.withColumnsRenamed({"lat": "s_lat", "lon": "s_lon"})
+    near = places.join(stations_by_cell(places, stations), "cell").drop("cell")
+    return near.withColumn("d", haversine_m(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))).drop(
+        "s_lat", "s_lon")
+
+
+def nearest_first() -> Column:
+    """Orders stations by distance, ties by station number."""
+    return F.struct("d", F.col("fid_num").isNull().alias("no_number"), "fid_num", "fid", "division", "division_key")
+
+
+def located_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed incident rows whose coordinates both parse and are not 0."""
+    return incidents(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
 def own_station_nearest_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, the share of located incident rows whose nearest station (any
-    tied one) belongs to the row's own division."""
-    df = nearest_any(spark, data_dir).where(F.col("area_name").isNotNull())
-    counts = df.groupBy("area_name").agg(F.count(F.lit(1)).alias("located_incidents"),
-                                         F.count_if("own").alias("own_nearest"))
+    tied one) belongs to the row's own division. Rows of an area at one place
+    are counted together."""
+    places = (located_incidents(spark, data_dir).where(F.col("area_name").isNotNull())
+              .groupBy("area_name", "lat", "lon").agg(F.count(F.lit(1)).alias("rows")))
+    own = F.min(F.when(F.col("division_key") == upper_key("area_name"), F.col("d")))
+    nearest = (with_near_stations(places, located_stations(spark, data_dir)).groupBy("area_name", "lat", "lon")
+               .agg(F.max("rows").alias("rows"), F.min("d").alias("d"), own.alias("own")))
+    counts = nearest.groupBy("area_name").agg(
+        F.sum("rows").alias("located_incidents"),
+        F.sum(F.when(F.col("own") == F.col("d"), F.col("rows")).otherwise(0)).alias("own_nearest"))
     return counts.withColumn("own_share", percent_half_up("own_nearest", "located_incidents"))
 
 
 def nearest_station_any_division(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report number, the nearest station of any division over all its located
     rows (ties to the smaller station number), and whether that station's
-    division is the area of a row reaching the minimum.
-
-    Rows are first reduced per (report, area) with a partial aggregation, so
-    repeated copies of a report never pile up in one task; the window then
-    sees at most one row per distinct area of a report.
-    """
-    rows = station_rows(spark, data_dir)
-    per_area = (nearest_any_with(spark, data_dir, rows).groupBy("dr_no", "area_key")
-                .agg(F.min("nearest").alias("m")))
-    w = Window.partitionBy("dr_no")
-    best_key = station_field(rows, "division_key", F.col("best")["rank"])
-    flagged = (per_area.withColumn("best", F.min("m").over(w))
-               .withColumn("own", (F.col("m")["d"] == F.col("best")["d"]) & (F.col("area_key") == best_key)))
-    out = flagged.groupBy("dr_no").agg(F.min("best").alias("best"),
-                                       F.coalesce(F.bool_or("own"), F.lit(False)).alias("own_division"))
-    rank = F.col("best")["rank"]
-    return out.select("dr_no", station_field(rows, "fid", rank).alias("fid"),
-                      station_field(rows, "division", rank).alias("division"),
-                      (F.col("best")["d"] / 1000).alias("distance_km"), "own_division")
+    division is the area of a row reaching the minimum."""
+    rows = located_incidents(spark, data_dir).select("dr_no", upper_key("area_name").alias("area_key"), "lat", "lon")
+    own = F.coalesce(F.col("division_key") == F.col("area_key"), F.lit(False))
+    # Among equals the row of the station's own division comes first.
+    best = F.min(F.struct(nearest_first().alias("station"), (~own).alias("other")))
+    found = (with_near_stations(rows, located_stations(spark, data_dir)).groupBy("dr_no").agg(best.alias("best"))
+             .select("dr_no", "best.station", "best.other"))
+    return found.select("dr_no", "station.fid", "station.division", (F.col("station.d") / 1000).alias("distance_km"),
+                        (~F.col("other")).alias("own_division"))
 
 
 def station_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,12 +143,12 @@ def station_load(spark: SparkSession, data_dir: str) -> DataFrame:
     division (ties to the smaller station number) it is, and their share of all
     located rows. Stations nearest to no row report 0. The share is taken over
     the per-station counts, one row per station."""
-    rows = station_rows(spark, data_dir)
-    per_rank = (nearest_any_with(spark, data_dir, rows).groupBy(F.col("nearest")["rank"].alias("rank"))
-                .agg(F.count(F.lit(1)).alias("incidents")))
-    counts = per_rank.select(station_field(rows, "fid", F.col("rank")).alias("fid"), "incidents")
-    per_station = (located_stations(spark, data_dir).select("fid", "division")
-                   .join(counts, "fid", "left").fillna(0, ["incidents"]))
+    places = located_incidents(spark, data_dir).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("rows"))
+    stations = located_stations(spark, data_dir)
+    counts = (with_near_stations(places, stations).groupBy("lat", "lon")
+              .agg(F.max("rows").alias("rows"), F.min(nearest_first()).alias("station"))
+              .groupBy("station.fid").agg(F.sum("rows").alias("incidents")))
+    per_station = stations.select("fid", "division").join(counts, "fid", "left").fillna(0, ["incidents"])
     total = F.sum("incidents").over(Window.partitionBy())
     return per_station.withColumn("share", percent_half_up(F.col("incidents"), total))
 
@@ -201,15 +156,15 @@ def station_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle km between every ordered pair of distinct located stations.
 
-    The output is all pairs by definition; it is generated by exploding the
-    size-checked station list against each station row."""
-    stations = station_array(station_rows(spark, data_dir))
-    src = located_stations(spark, data_dir).select("fid", "lat", "lon")
-    pairs = src.select(F.col("fid").alias("from_fid"), "lat", "lon", F.explode(stations).alias("t"))
-    pairs = pairs.where(F.col("t")["fid"] != F.col("from_fid"))
-    return pairs.select("from_fid", F.col("t")["fid"].alias("to_fid"),
-                        (haversine_m(F.col("lat"), F.col("lon"), F.col("t")["lat"], F.col("t")["lon"])
-                         / 1000).alias("distance_km"))
+    The output is all pairs by definition. One side is dealt into blocks and the
+    other sent to each block, so the pairs are made in many tasks."""
+    stations = located_stations(spark, data_dir).select("fid", "lat", "lon")
+    start = stations.select(F.col("fid").alias("from_fid"), "lat", "lon",
+                            F.explode(F.sequence(F.lit(0), F.lit(MATRIX_BLOCKS - 1))).alias("block"))
+    end = stations.select(F.col("fid").alias("to_fid"), F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"),
+                          F.pmod(F.xxhash64("fid"), F.lit(MATRIX_BLOCKS)).cast("int").alias("block"))
+    km = haversine_m(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon")) / 1000
+    return start.join(end, "block").where("from_fid <> to_fid").select("from_fid", "to_fid", km.alias("distance_km"))
 
 
 def unmatched_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Jobs on small hand-made tables whose answers are worked out by hand."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
+from blotter.functions import geo
 from blotter.plans import activity, closure, codes, income, quality, stations, victims, weapons
 from small_tables import incident, population, station, write_tables
 
@@ -219,10 +223,22 @@ def test_weapon_code_shuffle_path_equals_inline_path(spark, data_root):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_nearest_search_paths_agree(spark, data_root, monkeypatch):
-    d = f"{data_root}/odd"
-    unrolled = stations.nearest_station_any_division(spark, d).collect()
-    shares = stations.own_station_nearest_share(spark, d).collect()
-    monkeypatch.setattr(stations, "UNROLL_LIMIT", 0)
-    assert sorted(map(tuple, stations.nearest_station_any_division(spark, d).collect())) == sorted(map(tuple, unrolled))
-    assert sorted(map(tuple, stations.own_station_nearest_share(spark, d).collect())) == sorted(map(tuple, shares))
+def test_nearest_stations_equal_a_search_of_all_stations(spark):
+    """Places and stations over the whole globe, crowded in one corner, some tied, some beyond the usual degrees."""
+    rng = random.Random(5)
+    spots = ([(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(60)]
+             + [(34 + rng.random() / 5, -118 + rng.random() / 5) for _ in range(60)]
+             + [(90.0, 12.0), (-90.0, 0.5), (0.001, 180.0), (0.001, -180.0), (400.0, 500.0)])
+    places = spark.createDataFrame([(i, *s) for i, s in enumerate(spots)], "id int, lat double, lon double")
+    near_by = [(str(i), float(i), "D", "D", *s) for i, s in enumerate(rng.sample(spots, 40) * 2)]
+    schema = "fid string, fid_num double, division string, division_key string, lat double, lon double"
+    every = spark.createDataFrame(near_by, schema)
+
+    def least(joined):
+        return {r.id: (r.b.d, r.b.fid) for r in joined.groupBy("id").agg(F.min(stations.nearest_first()).alias("b")).collect()}
+
+    d = geo.haversine_m(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
+    brute = places.crossJoin(every.withColumnsRenamed({"lat": "s_lat", "lon": "s_lon"})).withColumn("d", d)
+    found = stations.with_near_stations(places, every)
+    assert least(found) == least(brute)
+    assert found.count() < brute.count() / 3
