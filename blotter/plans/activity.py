@@ -7,10 +7,12 @@ rows for the top-N report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.parse import coordinate, us_date
 from blotter.functions.rates import percent_half_up
+from blotter.functions.text import upper_key
 from blotter.operators.relational import broadcast_if_small, top_n_per_group
 from blotter.plans import duckdb_prelude as duck
 from blotter.sources import sinks, storage, tables
@@ -54,6 +56,73 @@ def top_crime_codes_per_area(spark: SparkSession, data_dir: str, n: int = 3) ->
     return ranked.select("area_name", F.col("rank").cast("int").alias("rank"), "crm_cd", "incidents")
 
 
+def weekly_area_alerts(spark: SparkSession, data_dir: str, weeks: int = 52, deviations: int = 3) -> DataFrame:
+    """Weeks (by their Monday) in which a division's reports exceed the mean of the
+    ``weeks`` weeks before by more than ``deviations`` standard deviations.
+
+    Weeks without reports count as 0; they add nothing to the sums and can't give
+    an alert, so they need no rows. The test is done in whole numbers.
+    """
+    dated = incidents(spark, data_dir).where(F.col("area_name").isNotNull() & F.col("date_occ").isNotNull())
+    dated = dated.select("dr_no", upper_key("area_name").alias("division"),
+                         F.trunc("date_occ", "week").alias("week"))
+    first = dated.agg(F.min("week")).first()[0]
+    counts = dated.groupBy("division", "week").agg(F.count_distinct("dr_no").alias("reports"))
+    before = (Window.partitionBy("division").orderBy(F.datediff("week", F.lit("1970-01-05").cast("date")))
+              .rangeBetween(-7 * weeks, -1))
+    exact = F.col("reports").cast("decimal(18,0)")
+    total, squares = (F.coalesce(F.sum(v).over(before), F.lit(0)).cast("decimal(38,0)") for v in (exact, exact * exact))
+    above = exact * weeks - F.col("total")
+    return (counts.withColumns({"total": total, "squares": squares})
+            .where(F.datediff("week", F.lit(first).cast("date")) >= 7 * weeks)
+            .where((above > 0) & (above * above > deviations ** 2 * (weeks * F.col("squares")
+                                                                     - F.col("total") * F.col("total"))))
+            .select("division", "week", "reports", (F.col("total").cast("double") / weeks).alias("expected")))
+
+
+def crime_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per occurrence year and map cell of 0.01 degrees, the distinct reports and how far
+    those in and around the cell exceed the year's level (Getis-Ord Gi*).
+
+    A year's map is the smallest rectangle of cells with all its reports. Cells
+    without reports only enter through counts, so they need no rows. The score is
+    NULL where a year has one cell, or the same number of reports in all cells.
+    """
+    # All digits count: 0.29 degrees is in cell 29, though 100 * 0.29 is less than 29 as a double.
+    cell = {f"cell_{c}": F.floor(F.trim(c).try_cast("decimal(38,30)") * 100).try_cast("int") for c in ("lat", "lon")}
+    rows = tables.read_incidents(spark, data_dir).where(coordinate("lat").isNotNull() & coordinate("lon").isNotNull())
+    rows = rows.select("dr_no", F.year(us_date("date_occ")).alias("year"), *(v.alias(k) for k, v in cell.items()))
+    key = ["year", "cell_lat", "cell_lon"]
+    cells = rows.dropna(subset=key).groupBy(key).agg(F.count_distinct("dr_no").alias("reports"))
+    cells = sinks.materialize(cells, storage.run_folder(spark, "hot_spot_cells"))
+
+    steps = F.array(*(F.struct(F.lit(a).alias("lat"), F.lit(b).alias("lon")) for a in (-1, 0, 1) for b in (-1, 0, 1)))
+    here = (F.col("step.lat") == 0) & (F.col("step.lon") == 0)
+    around = (cells.withColumn("step", F.explode(steps))
+              .groupBy("year", (F.col("cell_lat") + F.col("step.lat")).alias("cell_lat"),
+                       (F.col("cell_lon") + F.col("step.lon")).alias("cell_lon"))
+              .agg(F.sum("reports").cast("double").alias("t"), F.max(F.when(here, F.col("reports"))).alias("reports"))
+              .where(F.col("reports").isNotNull()))
+    count = F.col("reports").cast("double")
+    years = cells.groupBy("year").agg(
+        *(f(c).cast("double").alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("cell_lat", "cell_lon")),
+        F.sum(count).alias("total"), F.sum(count * count).alias("squares"), F.count("*").alias("used"),
+        (F.min("reports") == F.max("reports")).alias("same"))
+
+    def side(c: str) -> tuple[Column, Column]:
+        """Cells of the map, and of the block around a cell, in one direction."""
+        low, high = F.col(f"min_{c}"), F.col(f"max_{c}")
+        return high - low + 1, F.least(F.col(c) + 1, high) - F.greatest(F.col(c) - 1, low) + 1
+
+    (high, block_high), (wide, block_wide) = side("cell_lat"), side("cell_lon")
+    scored = around.join(years, "year").withColumns({"n": high * wide, "k": block_high * block_wide})
+    level = (F.col("n") == F.col("k")) | (F.col("same") & (F.col("used") == F.col("n")))
+    spread = F.sqrt(F.col("n") * F.col("squares") - F.col("total") * F.col("total"))
+    z = (F.col("n") * F.col("t") - F.col("k") * F.col("total")) / (
+        spread * F.sqrt(F.col("k") * (F.col("n") - F.col("k")) / (F.col("n") - 1)))
+    return scored.select(*key, "reports", F.when(~level, F.round(z, 4)).alias("z_score"))
+
+
 def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report numbers with two or more rows across both extracts: rows, distinct
     versions (rows compared on every column, NULLs equal) and extracts spanned.

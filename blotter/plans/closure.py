@@ -9,13 +9,13 @@ arithmetic. Ranking runs on the aggregated (year, area) rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.rates import percent_half_up, ratio_percent
 from blotter.plans import duckdb_prelude as duck
 from blotter.operators.relational import conditional_counts, top_n_per_group
-from blotter.sources import sinks, storage
+from blotter.sources import sinks, storage, tables
 from blotter.sources.incidents import incidents
 
 # Status texts that mark a case as closed, matched exactly (case and spaces count).
@@ -76,6 +76,38 @@ def closure_rate_trend_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.withColumn("rate_change", F.round(F.col("close_rate") - F.col("previous_rate"), 2))
 
 
+def closure_forecast(spark: SparkSession, data_dir: str, prior_rows: int = 100) -> DataFrame:
+    """For each report of the later extract, how likely it is to be closed.
+
+    Learned from the earlier extract as closed shares, from coarse to fine: all
+    rows, rows of the crime code, rows of the code in the division. A finer share
+    counts as if ``prior_rows`` more rows had the coarser one, so that few rows
+    change little. Where a report has several rows, the lowest value counts.
+    """
+    early, late = tables.EXTRACTS
+    # The extracts write division 8 as '8' and '08'.
+    division = F.coalesce(F.ltrim(F.lit("0"), F.trim("area")), F.lit(""))
+    code = F.coalesce("crm_cd", F.lit(""))
+    rows = tables.read_incidents(spark, data_dir).select(
+        "extract", "dr_no", code.alias("code"), division.alias("division"),
+        F.coalesce(is_closed(), F.lit(False)).cast("long").alias("closed"))
+    fine = (rows.where(F.col("extract") == early).groupBy("code", "division")
+            .agg(F.sum("closed").alias("closed"), F.count("*").alias("rows")))
+    fine = sinks.materialize(fine, storage.run_folder(spark, "closure_shares"))
+    closed, total = fine.agg(F.coalesce(F.sum("closed"), F.lit(0)), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    overall = (closed + 1) / (total + 2)
+
+    def share(coarser: Column) -> Column:
+        return (F.sum("closed") + prior_rows * coarser) / (F.sum("rows") + prior_rows)
+
+    of_code = fine.groupBy("code").agg(share(F.lit(overall)).alias("of_code"))
+    of_both = (fine.join(of_code, "code").groupBy("code", "division", "of_code")
+               .agg(share(F.col("of_code")).alias("of_both")).drop("of_code"))
+    return (rows.where(F.col("extract") == late).select("dr_no", "code", "division").distinct()
+            .join(of_code, "code", "left").join(of_both, ["code", "division"], "left")
+            .groupBy("dr_no").agg(F.min(F.coalesce("of_both", "of_code", F.lit(overall))).alias("closure_probability")))
+
+
 def top_closure(summary: DataFrame, n: int = 3, drop_zero: bool = False,
                 rank_on_rounded: bool = True) -> DataFrame:
     """Top ``n`` areas per year of a (year, area) closure summary.

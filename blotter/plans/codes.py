@@ -9,13 +9,14 @@ the projection after a size check, with a join as the path beyond the bound.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import WEAPON_KEYWORDS, contains_any
 from blotter.operators.relational import flag_membership, top_n_per_group
 from blotter.plans import duckdb_prelude as duck
-from blotter.sources import tables
+from blotter.sources import sinks, storage, tables
 from blotter.sources.incidents import incidents
 from blotter.sources.ingest import mo_code_lines
 
@@ -89,6 +90,30 @@ def top_mo_codes_per_area(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     return ranked.select("area_name", F.col("rank").cast("int").alias("rank"), "mo_code", "incidents")
 
 
+def mo_code_patterns(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
+    """Sets of two or more codes that at least one report in ``one_in`` lists completely.
+
+    ``lift`` tells how much more often than if the codes were independent. All
+    rows of a report count together.
+    """
+    pairs = incident_codes(spark, data_dir, distinct_per_row=True).select("dr_no", "mo_code")
+    reports = sinks.materialize(pairs.groupBy("dr_no").agg(F.collect_set("mo_code").alias("items")),
+                                storage.run_folder(spark, "report_codes"))
+    total = reports.count()
+    least = -(-total // one_in)
+    # Half a report less, so that rounding can't lose a set with exactly the least number.
+    growth = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total if total else 1.0)
+    sets = growth.fit(reports).freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("reports"))
+    sets = sinks.materialize(sets, storage.run_folder(spark, "code_sets"))
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("code"),
+                                                     (F.col("reports") / total).alias("alone"))
+    by_chance = (sets.where(F.size("items") > 1).select("items", "reports", F.explode("items").alias("code"))
+                 .join(single, "code").groupBy("items", "reports").agg(F.product("alone").alias("chance")))
+    share = F.col("reports") / total
+    return by_chance.select(F.array_join("items", " ").alias("codes"), "reports", share.alias("share"),
+                            (share / F.col("chance")).alias("lift"))
+
+
 # DuckDB SQL over views named after the raw tables, stating what
 # each MO-code job returns; the test suite compares the jobs with it.
 MO_CODE_DICTIONARY_DUCKDB = duck.with_ctes(duck.DICTIONARY, body="""
