@@ -18,12 +18,11 @@ from blotter.operators.relational import flag_membership, top_n_per_group
 from blotter.plans import duckdb_prelude as duck
 from blotter.sources import sinks, storage, tables
 from blotter.sources.incidents import incidents
-from blotter.sources.ingest import mo_code_lines
 
 
 def dictionary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per dictionary line: ``mo_code`` and ``description`` (NULL without a space)."""
-    return mo_code_lines(tables.read_mo_lines(spark, data_dir))
+    return tables.read_mo_codes(spark, data_dir)
 
 
 def weapon_code_frame(spark: SparkSession, data_dir: str, keywords=WEAPON_KEYWORDS) -> DataFrame:

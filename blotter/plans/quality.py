@@ -132,9 +132,8 @@ def incidents_latest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     table_dir = (f"{out_dir.rstrip('/')}/incidents_latest" if out_dir
                  else storage.run_folder(spark, "incidents_latest"))
     folder = None
-    for label, name in EXTRACTS.items():
-        extract = tables.read_extract(spark, tables.table_path(data_dir, name), label)
-        folder = merge_extract(spark, table_dir, extract)
+    for label in EXTRACTS:
+        folder = merge_extract(spark, table_dir, tables.read_extract(spark, data_dir, label))
     return spark.read.parquet(folder).select(*LATEST_COLUMNS)
 
 

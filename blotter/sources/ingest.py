@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import line_code, line_description
 from blotter.operators.relational import union_all
 from blotter.sources import raw, sinks, storage, tables
 
@@ -31,23 +30,17 @@ DATASETS = {
 JOB = "ingest_to_parquet"
 
 
-def mo_code_lines(lines: DataFrame) -> DataFrame:
-    """Dictionary lines split at the first space: ``mo_code`` (whole line without a
-    space; ``''`` for an empty line) and ``description`` (exactly as written, or NULL)."""
-    return lines.select(line_code("value").alias("mo_code"),
-                        line_description("value").alias("description"))
-
-
 def raw_input(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """One raw input as it is copied: the MO dictionary split into code and description."""
-    df = tables.read_table(spark, data_dir, DATASETS[dataset])
-    return mo_code_lines(df) if dataset == "mo_codes" else df
+    return (tables.read_mo_codes(spark, data_dir) if dataset == "mo_codes"
+            else tables.read_table(spark, data_dir, DATASETS[dataset]))
 
 
 def source_state(spark: SparkSession, data_dir: str) -> str:
     """Path, size and time of every input file, to tell whether copies are still current."""
-    paths = [tables.table_path(data_dir, name) for name in DATASETS.values()]
-    return "\n".join(f for path in paths for f in storage.file_states(spark, path))
+    found = [tables.find_table(spark, data_dir, table) or tables.find_table(spark, data_dir, copy)
+             for copy, table in DATASETS.items()]
+    return "\n".join(f for path, _ in filter(None, found) for f in storage.file_states(spark, path))
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
@@ -82,7 +75,7 @@ def ingest_files(spark: SparkSession, files: dict[str, tuple[str, str]],
     folder = storage.run_folder(spark, JOB, out_dir)
     for name, (path, fmt) in files.items():
         df = raw.read_raw(spark, path, fmt)
-        sinks.write_parquet(mo_code_lines(df) if name == "mo_codes" else df, f"{folder}/{name}")
+        sinks.write_parquet(tables.mo_code_lines(df) if name == "mo_codes" else df, f"{folder}/{name}")
     if set(files) == set(DATASETS):
         storage.mark_complete(spark, folder)
     return folder

@@ -20,12 +20,14 @@ def normalize_header(name: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder with a header row; every column text, headers normalised."""
-    df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    """A CSV file or folder with a header row; every column text, headers normalised.
+
+    Quotes inside a value are doubled, outer spaces stay, an empty field is NULL."""
+    df = spark.read.options(header=True, inferSchema=False, escape='"').csv(path)
     names = [normalize_header(c) for c in df.columns]
     if len(set(names)) != len(names):
         raise ValueError(f"headers collide after normalising: {df.columns}")
-    return df.toDF(*names)
+    return df.toDF(*names).replace("", None)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

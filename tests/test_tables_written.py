@@ -48,8 +48,8 @@ def latest_rows(spark, table_dir):
 
 def test_merge_is_idempotent_and_order_free(spark, data_root, scratch):
     src = f"{data_root}/odd"
-    early = tables.read_extract(spark, tables.table_path(src, "crimes_2010_2019"), "2010_2019")
-    late = tables.read_extract(spark, tables.table_path(src, "crimes_2020_present"), "2020_present")
+    early = tables.read_extract(spark, src, "2010_2019")
+    late = tables.read_extract(spark, src, "2020_present")
     forward = f"{scratch}/forward"
     quality.merge_extract(spark, forward, early)
     quality.merge_extract(spark, forward, late)
@@ -66,7 +66,7 @@ def test_merge_is_idempotent_and_order_free(spark, data_root, scratch):
 
 def test_interrupted_merge_leaves_last_complete_version(spark, data_root, scratch):
     src = f"{data_root}/odd"
-    early = tables.read_extract(spark, tables.table_path(src, "crimes_2010_2019"), "2010_2019")
+    early = tables.read_extract(spark, src, "2010_2019")
     table = f"{scratch}/kept"
     done = quality.merge_extract(spark, table, early)
     # A version folder without a completion marker, as a stopped merge leaves it.
