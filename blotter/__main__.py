@@ -17,7 +17,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import activity, approx, closure, codes, income, quality, reports, stations, victims, weapons
+from blotter.plans import (activity, answers, approx, closure, codes, income, quality, reports, series, stations,
+                           victims, weapons)
 from blotter.sources import ingest
 from blotter.streaming import jobs as streaming
 
@@ -49,6 +50,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         streaming.weapon_incidents_stream, streaming.age_groups_stream,
         reports.closure_top3_report, reports.weapon_station_distance_report, reports.age_groups_report,
         reports.income_per_person_report,
+        answers.answers, closure.closure_forecast, activity.crime_hot_spots, activity.weekly_area_alerts,
+        codes.mo_code_patterns, series.linked_report_series,
     )
 }
 
@@ -59,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(JOBS))
-    run.add_argument("data_dir", help="folder holding <table>.parquet raw inputs")
+    run.add_argument("data_dir", help="folder holding the raw inputs as Parquet, ingested copies, or CSV and text")
     run.add_argument("--out", help="write the result as a new Parquet dataset here")
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     args = parser.parse_args(argv)

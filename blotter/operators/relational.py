@@ -27,10 +27,6 @@ MAX_INLINE_ROWS = 50_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-class DimensionTooLarge(ValueError):
-    """A table expected to be a small dimension exceeded its size bound."""
-
-
 def bounded_rows(df: DataFrame, max_rows: int = MAX_INLINE_ROWS) -> list | None:
     """Collect ``df`` only if it has at most ``max_rows`` rows, else return None.
 
@@ -47,23 +43,6 @@ def bounded_values(df: DataFrame, column: str, max_rows: int = MAX_INLINE_ROWS)
     return None if rows is None else sorted(r[0] for r in rows)
 
 
-def require_values(df: DataFrame, column: str, what: str,
-                   max_rows: int = MAX_INLINE_ROWS) -> list:
-    """Distinct non-null values of ``column``; raises :class:`DimensionTooLarge` beyond ``max_rows``."""
-    values = bounded_values(df, column, max_rows)
-    if values is None:
-        raise DimensionTooLarge(f"{what} has more than {max_rows} distinct values")
-    return values
-
-
-def require_rows(df: DataFrame, what: str, max_rows: int = MAX_INLINE_ROWS) -> list:
-    """All rows of a small table; raises :class:`DimensionTooLarge` beyond ``max_rows``."""
-    rows = bounded_rows(df, max_rows)
-    if rows is None:
-        raise DimensionTooLarge(f"{what} has more than {max_rows} rows")
-    return rows
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only when the side is proven to have at most ``max_rows`` rows.
 
@@ -74,16 +53,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def flag_membership(df: DataFrame, column: str, lookup: DataFrame, ref_column: str,
-                    flag: str, max_inline: int = MAX_INLINE_ROWS) -> DataFrame:
+def flag_membership(df: DataFrame, column: str, lookup: DataFrame, ref_column: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``df[column]`` is among ``lookup[ref_column]``.
 
-    A small lookup set becomes a hash-set ``isin`` inside the projection (no
-    join at all); a large one is de-duplicated and left-joined instead.
-    """
-    values = bounded_values(lookup, ref_column, max_inline)
-    if values is not None:
-        return df.withColumn(flag, F.coalesce(F.col(column).isin(values), F.lit(False)))
+    A join with the distinct lookup values; Spark broadcasts them if they are small."""
     keys = (lookup.select(F.col(ref_column).alias("__ref_key")).where(F.col("__ref_key").isNotNull())
             .distinct().withColumn("__hit", F.lit(True)))
     joined = df.join(keys, F.col(column) == F.col("__ref_key"), "left")

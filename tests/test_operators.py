@@ -51,5 +51,3 @@ def test_broadcast_if_small_respects_bound(spark):
 def test_bounded_rows_never_exceeds_bound(spark):
     assert rel.bounded_rows(spark.range(5), 5) is not None
     assert rel.bounded_rows(spark.range(6), 5) is None
-    with pytest.raises(rel.DimensionTooLarge):
-        rel.require_values(spark.range(6).withColumnRenamed("id", "v"), "v", "test set", 5)
