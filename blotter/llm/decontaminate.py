@@ -149,7 +149,7 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         def search(batches, known=known):
             for batch in batches:
-                size = batch["text"].str.len().fillna(0).cumsum() // CHUNK_BYTES
+                size = batch["text"].fillna("").str.len().cumsum() // CHUNK_BYTES
                 for _, part in batch.groupby(size):
                     rows = list(known.matches([None if pd.isna(t) else t for t in part["text"]]))
                     ids = part["doc_id"].to_numpy()

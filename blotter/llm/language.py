@@ -176,6 +176,15 @@ def learn(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     return Model([tuple(r) for r in counts.groupBy("lang", "cell").sum("n").collect()])
 
 
+def predicted(model: Model) -> Column:
+    """The language of column ``text`` as a struct of lang_pred and score."""
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return model.predict(texts)
+
+    return predict("text")
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with lang_pred and score, the share of letters in that language's spans.
 
@@ -183,12 +192,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     ties go to the language whose name sorts first. Columns of those names in
     ``docs`` are replaced.
     """
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return model.predict(texts)
-
-    return (docs.withColumn("_found", predict("text"))
-            .withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found"))
+    found = predicted(model)
+    return docs.withColumns({name: found[name] for name in ("lang_pred", "score")})
 
 
 def held_out(doc_id: Column) -> Column:
@@ -204,6 +209,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that have no language: null, or no letter."""
+    """``docs`` without the texts that have no language: null, or no letter.
+
+    That also holds where no document is labelled, so that no language is known.
+    """
     model = learn(docs.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("id"), "text", "lang"))
-    return identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(predicted(model)["lang_pred"] != UNKNOWN)

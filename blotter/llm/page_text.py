@@ -26,19 +26,23 @@ TEMPLATE_SHARE = 0.5
 #: Pages from which on unchanged text counts as part of the template.
 FIXED_PAGES = 3
 
-CONTAINERS = set("html head body main article section nav header footer aside div ul ol dl table form dialog "
+CONTAINERS = set("html head body main article section nav header footer aside div ul ol dl table form dialog menu "
                  "figure blockquote".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr caption figcaption address fieldset".split())
 MAIN = {"article", "main"}
 #: Elements without main text, and words in class, id or role that say the same.
-ASIDES = set("head nav header footer aside form dialog menu button select".split())
+ASIDES = set("head nav header footer aside form dialog menu".split())
 ASIDE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-                  "cookies footer header menu modal nav navbar navigation newsletter notice popup promo related "
-                  "share sharing sidebar social sponsor sponsored subscribe".split())
+                  "cookies complementary contentinfo disqus footer header menu modal nav navbar navigation newsletter "
+                  "notice popup promo related share sharing sidebar social sponsor sponsored subscribe".split())
+#: Elements whose class names tell of layout ("with-sidebar") or looks ("page-header"), not of an aside.
+FRAMES = set("html body main h1 h2 h3 h4 h5 h6".split())
+#: Elements inside a line whose text isn't part of it.
+CONTROLS = {"button", "select"}
 
 _TOKEN = re.compile(r"""
     <!--.*?(?:-->|\Z)
-    | <(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\b[^>]*(?:>|\Z)|\Z)
+    | <(script|style|title|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\b[^>]*(?:>|\Z)|\Z)
     | <(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*(?:>|\Z)|[^>]*(?:>|\Z))
     | <[!?/][^>]*(?:>|\Z)
     | ([^<]+|<)""", re.S | re.I | re.X)
@@ -49,37 +53,44 @@ _WORDS = re.compile(r"[a-z]+")
 def blocks(page: str):
     """(path, aside, text) of each block of text in page order.
 
-    The path has the open containers, outermost first; aside tells whether one
-    of them has no main text. White space is made one space, references decoded.
+    The path has the open containers, outermost first; aside tells whether the
+    block or one of them has no main text. White space is made one space,
+    references decoded.
     """
     path, aside, text = [], [], []
+    muted = marked = False  # inside a control; in a block whose own name says aside
 
     def block():
         words = html.unescape("".join(text)).split()
         text.clear()
         if words:
-            yield "/".join(path), any(aside), " ".join(words)
+            yield "/".join(path), marked or any(aside), " ".join(words)
 
     for _, closing, tag, rest, plain in _TOKEN.findall(page):
         if plain:
-            text.append(plain)
+            if not muted:
+                text.append(plain)
             continue
         tag = tag.lower()
         if tag == "br":
             text.append(" ")
+        if tag in CONTROLS:
+            muted = not closing
         if tag not in BLOCKS:
             continue
         yield from block()
+        open_tags = [p.split(".")[0] for p in path]
+        if open_tags[-1:] == ["head"] and tag != "head":  # its end tag can be left out
+            del path[-1], aside[-1], open_tags[-1]
+        names = [] if closing else [w for n in _NAMES.findall(rest) for w in _WORDS.findall(n.lower())]
+        muted, marked = False, tag not in FRAMES and not ASIDE_WORDS.isdisjoint(names)
         if tag not in CONTAINERS:
             continue
         if not closing:
-            names = [w for n in _NAMES.findall(rest) for w in _WORDS.findall(n.lower())]
             path.append(".".join([tag, *names]))
-            aside.append(tag in ASIDES or not ASIDE_WORDS.isdisjoint(names))
-        else:
-            open_tags = [p.split(".")[0] for p in path]
-            if tag in open_tags:
-                del path[(at := len(open_tags) - 1 - open_tags[::-1].index(tag)):], aside[at:]
+            aside.append(tag in ASIDES or marked)
+        elif tag in open_tags:
+            del path[(at := len(open_tags) - 1 - open_tags[::-1].index(tag)):], aside[at:]
     yield from block()
 
 

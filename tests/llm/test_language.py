@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from blotter.llm import language
 
@@ -34,6 +35,16 @@ def test_mixed_and_odd_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_filter_keeps_rows_as_they_are(spark):
+    rows = [(i, text, "en", "mine") for i, text in enumerate([None, "", "12 !?", "some words", "some words", "more words"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string")
+    more = docs.unionByName(docs.selectExpr("doc_id + 6 as doc_id", "text", "lang", "lang_pred"))
+    assert sorted(map(tuple, language.in_known_language(more).collect())) == rows[3:] + [(i + 6, *r) for i, *r in rows[3:]]
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in language.in_known_language(unlabelled).collect()) == [3, 4, 5]
+    assert language.in_known_language(docs.limit(0)).count() == 0
+
+
 def test_best_path_beats_every_other():
     rng = np.random.default_rng(2)
     text = np.repeat([0, 2, 3, 7], [1, 6, 3, 5])

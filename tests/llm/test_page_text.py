@@ -11,6 +11,10 @@ from blotter.llm import page_text
      "</article><footer>F</footer>", "Head\nOne two\n3 < 4 ©"),
     ("<script>var t='</p>';</script><article>x<style>p{}</style>y<div class='ad box'>buy</div><p>z", "xy\nz"),
     ("<main>kept<div id=comments><p>first!</div><form>Name <input></form></main>after", "kept"),
+    ("<head><title>T</title><article>head left open", "head left open"), ("<title>T</title><p>no head", "no head"),
+    ("<body class='with-sidebar'><article><h1 class=page-header>A</h1><p class=notice>Cookies!</p>after", "A\nafter"),
+    ("<article>one <button>Share</button><select><option>1</select>line<menu><li>Open</menu></article>", "one line"),
+    ("<article><p>one <button>never closed<p>two</article>", "one\ntwo"),
     ("<article>unfinished <a href='x", "unfinished"), ("<article><!-- no --><p title='a>b'>yes</p></article>", "yes"),
     ("<article>" + "<div>" * 300 + "deep" + "</div>" * 300 + "<p>end", "deep\nend"),
 ])
