@@ -4,8 +4,9 @@ Containers (sections, lists, tables, divisions with their class) that occur
 equally often in each page of a host have equal occurrence vectors and form a
 class; the classes of enough pages, nested by their paths, are the template.
 What differs between pages are its slots. Slots inside an article are the main
-text; on hosts without articles it is the slot with most text. Menus, adverts
-and the like are known by element and class name, or by text that never changes.
+text; on hosts without articles it is all in the innermost container that holds
+every slot with text. Menus, adverts and the like are known by element and class
+name, or by text that never changes.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,8 @@ _TOKEN = re.compile(r"""
     | ([^<]+|<)""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORDS = re.compile(r"[a-z]+")
+#: Found in any text but a lone number or sign, such as a counter.
+_PROSE = re.compile(r"[^\W\d_]|\s")
 
 
 def blocks(page: str):
@@ -99,6 +103,11 @@ def is_main(path: str) -> bool:
     return any(p.split(".")[0] in MAIN for p in path.split("/"))
 
 
+def common_container(first: str | None, last: str | None) -> str | None:
+    """Path of the innermost container around all paths that sort from ``first`` to ``last``."""
+    return None if first is None else commonprefix([first + "/", last + "/"]).rpartition("/")[0]
+
+
 def main_text(page: str | None, main_path: str | None, fixed: list[str]) -> str:
     """The page's main text, its blocks parted by line breaks.
 
@@ -115,7 +124,8 @@ def main_text(page: str | None, main_path: str | None, fixed: list[str]) -> str:
 
 def slots(pages: DataFrame) -> DataFrame:
     """Per host and container path of ``pages`` (page, host, html), over all its pages:
-    pages it occurs in, signature of its occurrence vector, letters, whether its text never changes."""
+    pages it occurs in, signature of its occurrence vector, whether it ever has more than
+    a lone number, whether its text never changes."""
     def count(batches):
         for batch in batches:
             rows = []
@@ -125,29 +135,29 @@ def slots(pages: DataFrame) -> DataFrame:
                     texts[path, aside].append(text)
                 rows += [(page, host, path, aside, len(t), "\n".join(t)) for (path, aside), t in texts.items()]
             out = pd.DataFrame(rows, columns=["page", "host", "path", "aside", "times", "text"])
-            yield out.assign(letters=out["text"].str.len().astype("int64"),
+            yield out.assign(prose=[bool(_PROSE.search(t)) for t in out["text"]],
                              text=pd.util.hash_array(out["text"].to_numpy(object), categorize=False).view("int64"))
 
-    found = pages.mapInPandas(count, "page long, host string, path string, aside boolean, times long, text long, letters long")
+    found = pages.mapInPandas(count, "page long, host string, path string, aside boolean, times long, text long, prose boolean")
     # Equal sums of page-and-count hashes mean equal vectors, without gathering any vector.
     vector = F.sum(F.xxhash64("page", "times").cast("decimal(38,0)"))
     return found.groupBy("host", "path", "aside").agg(
-        F.count("*").alias("pages"), vector.alias("vector"), F.sum("letters").alias("letters"),
+        F.count("*").alias("pages"), vector.alias("vector"), F.max("prose").alias("prose"),
         (F.min("text") == F.max("text")).alias("same"))
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """The template of each host: main_path, and the paths whose text is fixed."""
+    """The template of each host: the paths whose text is fixed, and the first and last of the other paths with text."""
     found = tables.stored(slots(pages), "page_slots")
     sizes = pages.groupBy("host").agg(F.count("*").alias("of"))
-    classes = (found.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.sum("letters").alias("letters"),
-                                                   F.collect_list(F.struct("letters", "path", "aside", "same")).alias("slots"))
-               .join(sizes, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("of")))
-    slot = classes.select("host", "pages", F.explode("slots").alias("s")).select("host", "pages", "s.*")
-    fixed = F.col("same") & (F.col("pages") >= FIXED_PAGES)
-    return slot.groupBy("host").agg(
-        F.max(F.when(~F.col("aside") & ~fixed, F.struct("letters", "path")))["path"].alias("main_path"),
-        F.collect_set(F.when(fixed, F.col("path"))).alias("fixed"))
+    classes = found.groupBy("host", "vector").agg(F.max("pages").alias("pages"),
+                                                  F.collect_list(F.struct("path", "aside", "prose", "same")).alias("slots"))
+    slot = classes.join(sizes, "host").select("host", "pages", "of", F.explode("slots").alias("s")).select(
+        "host", "pages", "of", "s.*")
+    fixed = F.col("same") & (F.col("pages") >= FIXED_PAGES) & (F.col("pages") >= TEMPLATE_SHARE * F.col("of"))
+    with_text = F.when(~F.col("aside") & ~fixed & F.col("prose"), F.col("path"))
+    return slot.groupBy("host").agg(F.min(with_text).alias("first"), F.max(with_text).alias("last"),
+                                    F.collect_set(F.when(fixed, F.col("path"))).alias("fixed"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -160,11 +170,11 @@ def extract(pages: DataFrame) -> DataFrame:
     known = tables.stored(templates(given.select(F.xxhash64("page_id").alias("page"), "host", "html")), "page_templates")
 
     @F.pandas_udf("string")
-    def text(source: pd.Series, main_path: pd.Series, fixed: pd.Series) -> pd.Series:
-        return pd.Series([main_text(s, m, () if f is None else f) for s, m, f in zip(source, main_path, fixed)],
-                         dtype=object)
+    def text(source: pd.Series, first: pd.Series, last: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([main_text(s, common_container(a, b), () if f is None else f)
+                          for s, a, b, f in zip(source, first, last, fixed)], dtype=object)
 
-    return (given.join(known, "host", "left").select("page_id", "url", text("html", "main_path", "fixed").alias("text"))
+    return (given.join(known, "host", "left").select("page_id", "url", text("html", "first", "last", "fixed").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

@@ -31,3 +31,14 @@ def test_template_finds_the_slot_with_the_text(spark):
     assert found[:8] == [(i, t := f"Story {i * 1001} about {i * 1001}\nMore {i * 1001}", len(t)) for i in range(8)]
     assert found[8:] == [(90, "", 0), (91, "b", 1), (91, "b", 1)]
     assert page_text.extract(pages.limit(0)).count() == 0
+
+
+def test_all_containers_with_text_are_kept(spark):
+    page = ("<body><div class=top>Our site</div><div class=story><p>Story {0}<ul><li>A long list of things for story {0}</ul>"
+            "<blockquote>Said of {0}</blockquote></div><table><td>{0}<td>{0}</table>{1}</body>")
+    rows = [(i, f"http://a.org/{i}", page.format(i, "<div class=more>Only here</div>" * (i == 7))) for i in range(8)]
+    rows += [(8, "http://b.org/", "<div class=one>First part</div><div class=two>The longer second part</div>")]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    text = "Story {0}\nA long list of things for story {0}\nSaid of {0}\n{0}\n{0}"
+    assert [r.text for r in found.orderBy("page_id").collect()] == [
+        *(text.format(i) for i in range(7)), text.format(7) + "\nOnly here", "First part\nThe longer second part"]
