@@ -6,7 +6,7 @@ class; the classes of enough pages, nested by their paths, are the template.
 What differs between pages are its slots. Slots inside an article are the main
 text; on hosts without articles it is all in the innermost container that holds
 every slot with text. Menus, adverts and the like are known by element and class
-name, or by text that never changes.
+name, or by text that never changes, also inside articles.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from blotter.llm.url_filter import host_and_path
 
 #: A template class occurs in at least this share of a host's pages.
 TEMPLATE_SHARE = 0.5
-#: Pages from which on unchanged text counts as part of the template.
+#: Pages with different main text from which on unchanged text counts as part of the template.
 FIXED_PAGES = 3
 
 CONTAINERS = set("html head body main article section nav header footer aside div ul ol dl table form dialog menu "
@@ -108,42 +108,51 @@ def common_container(first: str | None, last: str | None) -> str | None:
     return None if first is None else commonprefix([first + "/", last + "/"]).rpartition("/")[0]
 
 
+def main_blocks(found: list[tuple[str, bool, str]]) -> list[tuple[str, bool, str]]:
+    """The blocks outside asides; on pages with text in an article only those inside it."""
+    found = [b for b in found if not b[1]]
+    return [b for b in found if is_main(b[0])] or found
+
+
 def main_text(page: str | None, main_path: str | None, fixed: list[str]) -> str:
     """The page's main text, its blocks parted by line breaks.
 
-    Without article or the host's ``main_path`` it is all text outside asides
-    and outside the slots that the template fills (``fixed``).
+    It is the text of its articles, or without any, all text outside asides and in
+    the host's ``main_path``. Slots that the template fills (``fixed``) are left out.
     """
-    found = [b for b in blocks(page or "") if not b[1]]
-    main = [b for b in found if is_main(b[0])]
-    if not main:
-        found = [b for b in found if b[0] not in fixed]
-        main = [b for b in found if main_path and (b[0] + "/").startswith(main_path + "/")] or found
+    main = main_blocks(blocks(page or ""))
+    article = any(is_main(b[0]) for b in main)
+    main = [b for b in main if b[0] not in fixed]
+    if main_path and not article:
+        main = [b for b in main if (b[0] + "/").startswith(main_path + "/")] or main
     return "\n".join(text for _, _, text in main)
 
 
 def slots(pages: DataFrame) -> DataFrame:
     """Per host and container path of ``pages`` (page, host, html), over all its pages:
     pages it occurs in, signature of its occurrence vector, whether it ever has more than
-    a lone number, whether its text never changes."""
+    a lone number, whether its text never changes, main texts of its pages that differ."""
     def count(batches):
         for batch in batches:
             rows = []
             for page, host, source in zip(batch["page"], batch["host"], batch["html"]):
                 texts = defaultdict(list)
-                for path, aside, text in blocks(source or ""):
+                found = list(blocks(source or ""))
+                for path, aside, text in found:
                     texts[path, aside].append(text)
-                rows += [(page, host, path, aside, len(t), "\n".join(t)) for (path, aside), t in texts.items()]
-            out = pd.DataFrame(rows, columns=["page", "host", "path", "aside", "times", "text"])
+                main = "\n".join(b[2] for b in main_blocks(found))
+                rows += [(page, host, path, aside, len(t), "\n".join(t), main) for (path, aside), t in texts.items()]
+            out = pd.DataFrame(rows, columns=["page", "host", "path", "aside", "times", "text", "main"])
             yield out.assign(prose=[bool(_PROSE.search(t)) for t in out["text"]],
-                             text=pd.util.hash_array(out["text"].to_numpy(object), categorize=False).view("int64"))
+                             **{name: pd.util.hash_array(out[name].to_numpy(object), categorize=False).view("int64")
+                                for name in ("text", "main")})
 
-    found = pages.mapInPandas(count, "page long, host string, path string, aside boolean, times long, text long, prose boolean")
+    found = pages.mapInPandas(count, "page long, host string, path string, aside boolean, times long, text long, main long, prose boolean")
     # Equal sums of page-and-count hashes mean equal vectors, without gathering any vector.
     vector = F.sum(F.xxhash64("page", "times").cast("decimal(38,0)"))
     return found.groupBy("host", "path", "aside").agg(
         F.count("*").alias("pages"), vector.alias("vector"), F.max("prose").alias("prose"),
-        (F.min("text") == F.max("text")).alias("same"))
+        (F.min("text") == F.max("text")).alias("same"), F.count_distinct("main").alias("mains"))
 
 
 def templates(pages: DataFrame) -> DataFrame:
@@ -151,10 +160,12 @@ def templates(pages: DataFrame) -> DataFrame:
     found = tables.stored(slots(pages), "page_slots")
     sizes = pages.groupBy("host").agg(F.count("*").alias("of"))
     classes = found.groupBy("host", "vector").agg(F.max("pages").alias("pages"),
-                                                  F.collect_list(F.struct("path", "aside", "prose", "same")).alias("slots"))
+                                                  F.collect_list(F.struct("path", "aside", "prose", "same", "mains")).alias("slots"))
     slot = classes.join(sizes, "host").select("host", "pages", "of", F.explode("slots").alias("s")).select(
         "host", "pages", "of", "s.*")
-    fixed = F.col("same") & (F.col("pages") >= FIXED_PAGES) & (F.col("pages") >= TEMPLATE_SHARE * F.col("of"))
+    # A marked block in a container shares its path with the container's own text.
+    fixed = (~F.col("aside") & F.col("same") & (F.col("mains") >= FIXED_PAGES)
+             & (F.col("pages") >= TEMPLATE_SHARE * F.col("of")))
     with_text = F.when(~F.col("aside") & ~fixed & F.col("prose"), F.col("path"))
     return slot.groupBy("host").agg(F.min(with_text).alias("first"), F.max(with_text).alias("last"),
                                     F.collect_set(F.when(fixed, F.col("path"))).alias("fixed"))

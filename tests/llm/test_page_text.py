@@ -42,3 +42,13 @@ def test_all_containers_with_text_are_kept(spark):
     text = "Story {0}\nA long list of things for story {0}\nSaid of {0}\n{0}\n{0}"
     assert [r.text for r in found.orderBy("page_id").collect()] == [
         *(text.format(i) for i in range(7)), text.format(7) + "\nOnly here", "First part\nThe longer second part"]
+
+
+def test_fixed_boxes_inside_articles_are_left_out(spark):
+    page = ("<article><p>Story {0}</p><p class=notice>Cookies!</p><div class=hint>Read this on paper too</div>"
+            "<div class=end>End of {0}</div></article>")
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(4)]
+    rows += [(i, f"http://copies.org/{i}", page.format("copied")) for i in range(4, 9)]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert [r.text for r in found.orderBy("page_id").collect()] == [
+        *(f"Story {i}\nEnd of {i}" for i in range(4)), *["Story copied\nRead this on paper too\nEnd of copied"] * 5]
