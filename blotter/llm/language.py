@@ -59,7 +59,7 @@ class Letters:
     """The letters of some texts: trigram number, script, and where words and texts begin."""
 
     def __init__(self, texts: list[str]):
-        lower = [t.lower() for t in texts]
+        lower = [t.replace("İ", "i").lower() for t in texts]  # the one letter that gets longer in lower case
         chars = np.frombuffer(("\n" + "\n".join(lower) + "\n").encode("utf-32-le", "replace"), np.uint32)
         script = script_table()[chars]
         letter = script > 0
@@ -70,9 +70,11 @@ class Letters:
         self.trigram = (mixed[at - 1] >> np.uint64(64 - TRIGRAM_BITS)).astype(np.int64)
         self.script = script[at]
         self.words = np.flatnonzero(~letter[at - 1])  # as places among the letters
-        ends = np.cumsum([len(t) + 1 for t in lower])
+        lengths = np.array([len(t) for t in lower], np.int64)
+        ends = np.cumsum(lengths + 1)
         self.word_text = np.searchsorted(ends, at[self.words] - 1, side="right")
         self.word_letters = np.diff(np.append(self.words, len(at)))
+        self.word_start = at[self.words] - (ends - lengths)[self.word_text]  # as places in their text
 
 
 def _chunks(texts: pd.Series):
@@ -104,21 +106,30 @@ class Model:
         return out + self.ruled_out[letters.script[letters.words]]
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
-        """lang_pred and score of each text."""
+        """lang_pred, score and spans of each text, the first two by the letters in its spans."""
         language = np.full(len(texts), UNKNOWN, object)
         score = np.zeros(len(texts))
+        spans = [[] for _ in range(len(texts))]
+        names = np.array(self.languages, object)
         texts = texts.reset_index(drop=True)
         for rows, part in _chunks(texts) if self.languages else ():
             letters = Letters(part)
             if len(letters.words):
-                spans = best_path(self.word_scores(letters), letters.word_text, SWITCH_PENALTY)
+                labels = best_path(self.word_scores(letters), letters.word_text, SWITCH_PENALTY)
+                changes = np.diff(labels, prepend=-1) | np.diff(letters.word_text, prepend=-1)
+                first = np.flatnonzero(changes)
+                last = np.append(first[1:], len(labels)) - 1
+                text, label = letters.word_text[first], labels[first]
+                ends = letters.word_start[last] + letters.word_letters[last]
+                for row, *span in zip(rows[text], letters.word_start[first].tolist(), ends.tolist(), names[label]):
+                    spans[row].append(dict(zip(("start", "end", "language"), span)))
                 covered = np.zeros((len(part), len(self.languages)))
-                np.add.at(covered, (letters.word_text, spans), letters.word_letters)
+                np.add.at(covered, (text, label), np.add.reduceat(letters.word_letters, first))
                 total = covered.sum(axis=1)
                 known = total > 0
-                language[rows[known]] = np.array(self.languages, object)[covered[known].argmax(axis=1)]
+                language[rows[known]] = names[covered[known].argmax(axis=1)]
                 score[rows[known]] = covered[known].max(axis=1) / total[known]
-        return pd.DataFrame({"lang_pred": language, "score": score})
+        return pd.DataFrame({"lang_pred": language, "score": score, "spans": spans})
 
 
 def best_path(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndarray:
@@ -177,8 +188,8 @@ def learn(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
 
 
 def predicted(model: Model) -> Column:
-    """The language of column ``text`` as a struct of lang_pred and score."""
-    @F.pandas_udf("lang_pred string, score double")
+    """The language of column ``text`` as a struct of lang_pred, score and spans."""
+    @F.pandas_udf("lang_pred string, score double, spans array<struct<start: int, end: int, language: string>>")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return model.predict(texts)
 
@@ -186,14 +197,15 @@ def predicted(model: Model) -> Column:
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with lang_pred and score, the share of letters in that language's spans.
+    """``docs`` with lang_pred, score, the share of letters in that language's spans, and all spans.
 
+    Each span has its language, and start and end as for Python slices of ``text``.
     The language is 'und' and the score 0 if ``text`` is null or has no letter;
     ties go to the language whose name sorts first. Columns of those names in
     ``docs`` are replaced.
     """
     found = predicted(model)
-    return docs.withColumns({name: found[name] for name in ("lang_pred", "score")})
+    return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "spans")})
 
 
 def held_out(doc_id: Column) -> Column:

@@ -35,6 +35,17 @@ def test_mixed_and_odd_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_spans_have_the_place_of_each_language(spark):
+    english, french = "the quick brown fox jumps over the lazy dog", "portez ce vieux whisky au juge blond qui fume"
+    rows = [(i, t, lang) for i, (t, lang) in enumerate([(english, "en"), (french, "fr")] * 9)]
+    model = language.learn(spark.createDataFrame(rows, "id long, text string, lang string"))
+    texts = [f"😀 İ, {french}. {english}! {french}", None, english, "12"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [[(r.text[s.start:s.end], s.language) for s in r.spans]
+             for r in language.identify(docs, model).orderBy("doc_id").collect()]
+    assert found == [[(f"İ, {french}", "fr"), (english, "en"), (french, "fr")], [], [(english, "en")], []]
+
+
 def test_filter_keeps_rows_as_they_are(spark):
     rows = [(i, text, "en", "mine") for i, text in enumerate([None, "", "12 !?", "some words", "some words", "more words"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string")
