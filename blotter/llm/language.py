@@ -171,7 +171,7 @@ def learn(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     """
     labelled = labelled.where("text is not null and lang is not null")
     share = min(1.0, rows / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = labelled.where(F.xxhash64("id") <= F.lit(int(share * 2**64) - 2**63 - 1))  # hashes start at -2**63
 
     def count(batches):
         for batch in batches:

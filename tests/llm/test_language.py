@@ -46,6 +46,11 @@ def test_spans_have_the_place_of_each_language(spark):
     assert found == [[(f"İ, {french}", "fr"), (english, "en"), (french, "fr")], [], [(english, "en")], []]
 
 
+def test_learns_from_a_tiny_share(spark):
+    labelled = spark.range(40_000_000).select("id", F.lit("some words").alias("text"), F.lit("en").alias("lang"))
+    assert language.learn(labelled, rows=30).languages == ["en"]
+
+
 def test_filter_keeps_rows_as_they_are(spark):
     rows = [(i, text, "en", "mine") for i, text in enumerate([None, "", "12 !?", "some words", "some words", "more words"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string")
