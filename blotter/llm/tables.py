@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +43,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def word_count(text: Column) -> Column:
     """Number of words in a text as a long; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def numbering(first: list) -> defaultdict:
+    """A dictionary that gives each new key the next number, from 0; ``first`` are there already."""
+    out = defaultdict(None, {key: k for k, key in enumerate(first)})
+    out.default_factory = out.__len__
+    return out
