@@ -28,9 +28,11 @@ from blotter.llm import tables
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text that is aligned at once. The id pairs of one such part are counted together.
-PART_CHARS = 4_000_000
+PART_CHARS = 2_000_000
 #: Different words whose tokens are kept for the next part.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 400_000
+#: Words encoded at once, since the library keeps much besides their ids.
+ENCODED_WORDS = 10_000
 SPACE = "▁"
 
 #: A space after white space doesn't begin a word.
@@ -60,7 +62,9 @@ class ByteLevel:
                       for i in range(max(names) + 1)]
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.model.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+        some = (words[at:at + ENCODED_WORDS] for at in range(0, len(words), ENCODED_WORDS))
+        return [found.ids for part in some
+                for found in self.model.encode_batch_fast([" " + w for w in part], add_special_tokens=False)]
 
 
 class Pieces:
