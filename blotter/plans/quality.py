@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.relational import greatest_row_per_key, unpivot_counts
 from blotter.plans import duckdb_prelude as duck
-from blotter.sources import sinks, storage, tables
+from blotter.sources import buckets, sinks, storage, tables
 from blotter.sources.incidents import TYPED_COLUMNS, problem_rules, problems, typed, typed_schema
 from blotter.sources.tables import EXTRACTS, INCIDENT_COLUMNS
 
@@ -35,6 +35,8 @@ def write_version(spark: SparkSession, df: DataFrame, table_dir: str,
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The newest complete version of a table folder, or None when there is none yet."""
+    if buckets.layout(spark, table_dir):
+        return buckets.read(spark, table_dir)
     folder = storage.latest_complete(spark, table_dir)
     return None if folder is None else spark.read.parquet(folder)
 
@@ -112,16 +114,17 @@ def merge_extract(spark: SparkSession, table_dir: str, extract: DataFrame) -> st
     the merge idempotent and order-free: merging an extract twice, or rerunning
     after an interrupted merge, ends in the same table. The maximum is a
     partial aggregation, so repeated copies of a report collapse before the
-    shuffle. Returns the folder of the new version.
+    shuffle. Only the buckets that hold the extract's report numbers are
+    rewritten. Returns the folder with those buckets.
     """
     stored = ["extract_rank", "extract", *INCIDENT_COLUMNS]
-    incoming = _ranked(extract).select(*stored)
-    current = read_latest(spark, table_dir)
-    both = incoming if current is None else current.unionByName(incoming)
     order = ["extract_rank", *INCIDENT_COLUMNS, "extract"]
-    best = greatest_row_per_key(both, "dr_no", order, name="r")
-    kept = best.select(*[F.col("r")[c].alias(c) for c in stored])
-    return write_version(spark, kept, table_dir)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        best = greatest_row_per_key(rows, "dr_no", order, name="r")
+        return best.select(*[F.col("r")[c].alias(c) for c in stored])
+
+    return buckets.merge(spark, table_dir, "dr_no", _ranked(extract).select(*stored), newest)
 
 
 def incidents_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,10 +134,9 @@ def incidents_latest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     it is unique to this run."""
     table_dir = (f"{out_dir.rstrip('/')}/incidents_latest" if out_dir
                  else storage.run_folder(spark, "incidents_latest"))
-    folder = None
     for label in EXTRACTS:
-        folder = merge_extract(spark, table_dir, tables.read_extract(spark, data_dir, label))
-    return spark.read.parquet(folder).select(*LATEST_COLUMNS)
+        merge_extract(spark, table_dir, tables.read_extract(spark, data_dir, label))
+    return buckets.read(spark, table_dir).select(*LATEST_COLUMNS)
 
 
 # DuckDB SQL over views named after the raw tables, stating what

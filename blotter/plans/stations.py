@@ -16,6 +16,7 @@ from blotter.functions.geo import haversine_m
 from blotter.functions.parse import decimal_text
 from blotter.functions.rates import percent_half_up
 from blotter.functions.text import upper_key
+from blotter.operators.similarity import character_pairs, similar_sets
 from blotter.plans import duckdb_prelude as duck
 from blotter.sources import sinks, storage, tables
 from blotter.sources.incidents import incidents
@@ -27,6 +28,8 @@ CELL_LEVELS = (3, 7, 11)
 SLACK = 1e-6
 # Blocks that one side of the station distance matrix is dealt into.
 MATRIX_BLOCKS = 64
+# Share of joint character pairs from which on an area name may stand for a division.
+NAME_SIMILARITY = 0.5
 
 
 def station_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +180,16 @@ def unmatched_areas(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(divisions, "division_key", "left_anti").drop("division_key"))
 
 
+def division_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divisions that an unmatched area name may stand for, such as ``N Ridgeway`` for ``NORTH RIDGEWAY``:
+    those that share at least half of their pairs of neighbouring characters with it, whatever the case."""
+    names = unmatched_areas(spark, data_dir).select(F.col("area_name").alias("id"))
+    divisions = station_table(spark, data_dir).where("division_key is not null").select(F.col("division_key").alias("id")).distinct()
+    sets = [df.withColumn("items", character_pairs(F.upper("id"))) for df in (names, divisions)]
+    return similar_sets(*sets, NAME_SIMILARITY).select(
+        F.col("left_id").alias("area_name"), F.col("right_id").alias("division"), "similarity")
+
+
 def stations_without_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations whose upper-cased division matches the upper-cased area name of no incident."""
     areas = (incidents(spark, data_dir).where(F.col("area_name").isNotNull())
@@ -240,6 +253,21 @@ WHERE area_name IS NOT NULL
   AND upper(area_name) NOT IN (SELECT upper(division) FROM police_stations WHERE division IS NOT NULL)
 GROUP BY area_name""")
 
+DIVISION_NAME_MATCHES_DUCKDB = duck.with_ctes(duck.RAW_INCIDENTS, """texts AS (
+  SELECT DISTINCT area_name AS name, true AS is_area FROM raw
+  WHERE area_name IS NOT NULL AND upper(area_name) NOT IN (SELECT upper(division) FROM police_stations WHERE division IS NOT NULL)
+  UNION ALL SELECT DISTINCT upper(division), false FROM police_stations WHERE division IS NOT NULL
+),
+sets AS (
+  SELECT *, list_distinct(list_transform(range(1, length(name)), lambda i: substr(upper(name), i, 2))) AS items FROM texts
+),
+compared AS (
+  SELECT a.name AS area_name, b.name AS division, len(list_intersect(a.items, b.items)) AS shared,
+         len(list_distinct(a.items || b.items)) AS joint
+  FROM sets a JOIN sets b ON a.is_area AND NOT b.is_area
+)""", body="""
+SELECT area_name, division, shared / joint FROM compared WHERE joint > 0 AND 2 * shared >= joint""")
+
 STATIONS_WITHOUT_INCIDENTS_DUCKDB = duck.with_ctes(duck.RAW_INCIDENTS, body="""
 SELECT fid, division FROM police_stations
 WHERE upper(division) NOT IN (SELECT DISTINCT upper(area_name) FROM raw WHERE area_name IS NOT NULL)""")

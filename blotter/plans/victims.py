@@ -81,6 +81,18 @@ def victims_by_sex_and_age_group(spark: SparkSession, data_dir: str) -> DataFram
         "vict_sex", "age_group", "victims")
 
 
+def victim_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims by area, recorded sex and age band, with every subtotal and the grand total.
+
+    A column that a row totals over is NULL, and its flag ``all_areas``,
+    ``all_sexes`` or ``all_ages`` is true; a NULL with a false flag is a value of
+    the records. All eight groupings come from one pass over the rows."""
+    by = {"area_name": "all_areas", "vict_sex": "all_sexes", "age_group": "all_ages"}
+    rows = assault_rows(spark, data_dir).where(F.col("age").isNotNull()).withColumn("age_group", band("age"))
+    return rows.cube(*by).agg(*((F.grouping(c) == 1).alias(flag) for c, flag in by.items()),
+                              F.count(F.lit(1)).alias("victims"))
+
+
 def victims_by_premises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Victims per (premises code, age band), with a description of the premises.
 
@@ -188,3 +200,11 @@ FROM inc WHERE {duck.ASSAULT_SQL} AND vict_age IS NOT NULL GROUP BY 1""")
 AGE_GROUPS_UDF_DUCKDB = duck.with_ctes(duck.INCIDENTS, body=f"""
 SELECT CASE WHEN age IS NOT NULL THEN {duck.AGE_BAND_SQL} END AS age_group, COUNT(*) AS victims
 FROM inc WHERE {duck.ASSAULT_SQL} AND vict_age IS NOT NULL GROUP BY 1""")
+
+VICTIM_CUBE_DUCKDB = duck.with_ctes(duck.INCIDENTS, f"""aged AS (
+  SELECT area_name, vict_sex, {duck.AGE_BAND_SQL} AS age_group FROM inc
+  WHERE {duck.ASSAULT_SQL} AND age IS NOT NULL
+)""", body="""
+SELECT area_name, vict_sex, age_group, GROUPING(area_name) = 1 AS all_areas, GROUPING(vict_sex) = 1 AS all_sexes,
+       GROUPING(age_group) = 1 AS all_ages, COUNT(*) AS victims
+FROM aged GROUP BY CUBE (area_name, vict_sex, age_group)""")

@@ -3,7 +3,7 @@ on a small table copy with nulls and repeats and on the 0.01 scale tables."""
 
 import pytest
 
-from blotter.plans import activity, closure, codes, income, quality, stations, victims, weapons
+from blotter.plans import activity, closure, codes, income, quality, stations, timelines, victims, weapons
 from blotter.sources import ingest
 from blotter.streaming import jobs as streaming_jobs
 
@@ -78,6 +78,12 @@ CASES = [
     ("station_load", stations.station_load, stations.STATION_LOAD_DUCKDB),
     ("weapon_incidents_monthly", weapons.weapon_incidents_monthly, weapons.WEAPON_INCIDENTS_MONTHLY_DUCKDB),
     ("victim_descent_by_area", victims.victim_descent_by_area, victims.VICTIM_DESCENT_BY_AREA_DUCKDB),
+    ("victim_cube", victims.victim_cube, victims.VICTIM_CUBE_DUCKDB),
+    ("division_name_matches", stations.division_name_matches, stations.DIVISION_NAME_MATCHES_DUCKDB),
+    ("repeat_victimisation", timelines.repeat_victimisation, timelines.REPEAT_VICTIMISATION_DUCKDB),
+    ("incident_bursts", timelines.incident_bursts, timelines.INCIDENT_BURSTS_DUCKDB),
+    ("open_reports_by_day", timelines.open_reports_by_day, timelines.OPEN_REPORTS_BY_DAY_DUCKDB),
+    ("report_delay_quantiles", timelines.report_delay_quantiles, timelines.REPORT_DELAY_QUANTILES_DUCKDB),
 ]
 
 # Ties to even at two decimals may differ by one in the last digit between engines.
