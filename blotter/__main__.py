@@ -18,8 +18,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import (activity, answers, approx, closure, codes, income, quality, reports, series, stations,
-                           victims, weapons)
+                           timelines, victims, weapons)
 from blotter.sources import ingest
+from blotter.streaming import changes
 from blotter.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -52,6 +53,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         reports.income_per_person_report,
         answers.answers, closure.closure_forecast, activity.crime_hot_spots, activity.weekly_area_alerts,
         codes.mo_code_patterns, series.linked_report_series,
+        timelines.repeat_victimisation, timelines.incident_bursts, timelines.open_reports_by_day,
+        timelines.report_delay_quantiles, victims.victim_cube, stations.division_name_matches,
+        changes.status_changes_stream, changes.area_alerts_stream,
     )
 }
 
