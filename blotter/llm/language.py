@@ -221,11 +221,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that have no language: null, or no letter.
+    """``docs`` with the language found in each text as ``lang``, without texts that have none: null, or no letter.
 
-    That also holds where no document is labelled, so that no language is known.
+    Labels that are missing or wrong are thereby set right. Where no document is
+    labelled no language is known, and ``lang`` stays as it is.
     """
     model = learn(docs.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("id"), "text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(predicted(model)["lang_pred"] != UNKNOWN)
+    # A filter would run the model a second time.
+    found = F.explode(F.array_remove(F.array(predicted(model)["lang_pred"]), UNKNOWN)).alias("lang")
+    return docs.select(*(found if c == "lang" else F.col(f"`{c}`") for c in docs.columns))

@@ -72,29 +72,30 @@ def _has_candidate(text: Column) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
-def scan(docs: DataFrame, owner: Column, repository: Column, max_owners: int = MAX_OWNERS
+def scan(docs: DataFrame, kept: Column, owner: Column, repository: Column, max_owners: int = MAX_OWNERS
          ) -> tuple[DataFrame, DataFrame]:
     """Secrets in column ``text`` of ``docs``.
 
-    Returns the documents that hold candidates (row, and the document as struct
-    ``doc``) and the secrets: row, kind (number in KINDS), start, end, value,
-    owners, repositories and live. All matches of named kinds are secrets;
+    Returns all documents (row, what is to be ``kept`` of them, and their text if
+    it holds candidates) and the secrets: row, kind (number in KINDS), start, end,
+    value, owners, repositories and live. All matches of named kinds are secrets;
     random-looking tokens are if they are live, that is found with at most
     ``max_owners`` owners. Null counts as one owner or repository like others.
     """
-    held = tables.stored(docs.where(_has_candidate(F.col("text"))).select(
-        F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"),
-        F.struct(owner.alias("x")).alias("owner"), F.struct(repository.alias("x")).alias("repository")),
-        "secret_texts")
-    found = tables.stored(spans(held.select("row", "doc.text")).withColumn("hash", F.sha2("value", 256)),
-                          "secret_spans")
+    rows = tables.stored(docs.select(
+        F.monotonically_increasing_id().alias("row"), kept.alias("kept"),
+        F.when(_has_candidate(F.col("text")), F.col("text")).alias("text"), F.struct(owner.alias("x")).alias("owner"),
+        F.struct(repository.alias("x")).alias("repository")), "secret_texts")
+    held = rows.where("text is not null")
+    found = tables.stored(spans(held.select("row", "text")).withColumn("hash", F.sha2("value", 256)), "secret_spans")
     # Repeats go before the count, so the copies of one value never meet in one task.
     spread = (found.join(held.select("row", "owner", "repository"), "row")
               .select("hash", "owner", "repository").distinct()
               .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
               .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     judged = found.join(spread, "hash").withColumn("live", F.col("owners") <= max_owners).drop("hash")
-    return held, judged.where((F.col("kind") < list(KINDS).index("opaque")) | F.col("live"))
+    return (rows.select("row", "kept", "text"),
+            judged.where((F.col("kind") < list(KINDS).index("opaque")) | F.col("live")))
 
 
 def _listed(wanted: Column) -> Column:
@@ -112,14 +113,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     null or hold no secret have zeros and empty lists.
     """
     docs = tables.documents(spark, data_dir).select("doc_id", "text", "source")
-    held, found = scan(docs, F.col("source"), F.col("doc_id"))
+    rows, found = scan(docs, F.col("doc_id"), F.col("source"), F.col("doc_id"))
     named = F.col("kind") < list(KINDS).index("opaque")
     counts = {f"n_{kind}": F.count_if(F.col("kind") == k) for k, kind in enumerate(KINDS) if kind != "opaque"}
     by_row = found.groupBy("row").agg(*(c.alias(n) for n, c in counts.items()), _listed(named).alias("base"),
                                       _listed(F.lit(True)).alias("spans"), F.count_if("live").alias("n_live"))
-    with_any = held.select("row", "doc.doc_id").join(by_row, "row", "left").drop("row")
-    without = docs.where(~_has_candidate(F.col("text"))).select("doc_id")
-    return (with_any.unionByName(without, allowMissingColumns=True)
+    return (rows.select("row", F.col("kept").alias("doc_id")).join(by_row, "row", "left")
             .select("doc_id", *(F.coalesce(n, F.lit(0)).alias(n) for n in counts),
                     F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"),
                     F.coalesce("spans", F.lit("")).alias("spans"), F.coalesce("n_live", F.lit(0)).alias("n_live")))
@@ -131,12 +130,11 @@ def without_live_secrets(docs: DataFrame) -> DataFrame:
     Every place of such a value in its document is masked, and n_chars follows.
     Copied examples stay, and so do all documents.
     """
-    held, found = scan(docs, F.col("source"), F.col("doc_id"))
+    rows, found = scan(docs, F.struct("*"), F.col("source"), F.col("doc_id"))
     longest_first = F.transform(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), False),
                                 lambda v: v["value"])
     values = found.where("live").groupBy("row").agg(longest_first.alias("values"))
-    text = F.aggregate(F.coalesce("values", F.array().cast("array<string>")), F.col("text"),
-                       lambda t, v: F.replace(t, v, F.lit(MASK)))
-    masked = (held.join(values, "row", "left").select("doc.*", "values").withColumn("text", text)
-              .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
-    return masked.unionByName(docs.where(~_has_candidate(F.col("text"))))
+    text = F.aggregate("values", F.col("text"), lambda t, v: F.replace(t, v, F.lit(MASK)))
+    masked = rows.join(values, "row", "left").withColumn("text", F.coalesce(text, "kept.text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return masked.select(*(new.get(c, F.col(f"kept.`{c}`")).alias(c) for c in docs.columns))

@@ -21,6 +21,8 @@ RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org
 #: Least share of the labelled URLs that a token combination occurs in, and that agree with its verdict.
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.9
+#: Fewer URLs than this are no evidence for a rule, however few are labelled.
+MIN_URLS = 10
 _VERDICT = "verdict="
 
 
@@ -52,29 +54,51 @@ def url_tokens(host: Column, path: Column, url: Column) -> Column:
         named("query=", F.transform(F.split(query, "&"), lambda f: F.substring_index(f, "=", 1))))))
 
 
-def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Rules from ``labelled`` (tokens, verdict): token to look up, needs, verdict, confidence, support."""
-    schema = "token string, needs array<string>, verdict string, confidence double, support double"
-    if labelled.isEmpty():
+def token_classes(labelled: DataFrame) -> DataFrame:
+    """token, item for each token of ``labelled`` (tokens): tokens that occur in exactly the same URLs share an item.
+
+    A rule on one of them is as good as a rule on any of the others, so one item
+    for all finds the same rules, and many parts that always come together don't
+    multiply the combinations.
+    """
+    # Equal sums of the URLs' hashes mean equal occurrences, without gathering them.
+    where = F.sum(F.xxhash64("tokens").cast("decimal(38,0)"))
+    found = labelled.select("tokens", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"), where.alias("where"))
+    return found.join(found.groupBy("n", "where").agg(F.min("token").alias("item")), ["n", "where"]).select("token", "item")
+
+
+def with_items(urls: DataFrame, classes: DataFrame) -> DataFrame:
+    """tokens, items for each distinct set of tokens in ``urls`` with a known one."""
+    return (urls.select("tokens").distinct().withColumn("token", F.explode("tokens")).join(classes, "token")
+            .groupBy("tokens").agg(F.collect_set("item").alias("items")))
+
+
+def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
+         min_urls: int = MIN_URLS) -> DataFrame:
+    """Rules from ``labelled`` (items, verdict): item to look up, needs, verdict, confidence, support."""
+    schema = "item string, needs array<string>, verdict string, confidence double, support double"
+    rows = labelled.count()
+    if rows < min_urls:
         return labelled.sparkSession.createDataFrame([], schema)
-    items = labelled.select(F.array_append("tokens", F.concat(F.lit(_VERDICT), "verdict")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
+    items = labelled.select(F.array_append("items", F.concat(F.lit(_VERDICT), "verdict")).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_urls / rows), minConfidence=min_confidence).fit(items)
     rules = (model.associationRules.where(F.col("consequent")[0].startswith(_VERDICT))
              .select(F.col("antecedent").alias("needs"), F.substring_index(F.col("consequent")[0], "=", -1).alias("verdict"),
                      "confidence", "support"))
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rarest = (rules.withColumn("token", F.explode("needs")).join(single, "token")
-              .groupBy("needs", "verdict", "confidence", "support").agg(F.min_by("token", F.struct("freq", "token")).alias("token")))
-    return tables.stored(rarest.select("token", "needs", "verdict", "confidence", "support"), "url_rules")
+    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    rarest = (rules.withColumn("item", F.explode("needs")).join(single, "item")
+              .groupBy("needs", "verdict", "confidence", "support").agg(F.min_by("item", F.struct("freq", "item")).alias("item")))
+    return tables.stored(rarest.select("item", "needs", "verdict", "confidence", "support"), "url_rules")
 
 
-def judge(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """tokens, learned for each distinct set of URL tokens that a mined rule fits.
+def judge(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """tokens, learned for each row of ``sets`` (tokens, items) that a mined rule fits.
 
     The most confident rule decides, then the one with most support.
     """
-    known = F.forall("needs", lambda t: F.array_contains("tokens", t))
-    return (urls.select("tokens").distinct().withColumn("token", F.explode("tokens")).join(rules, "token").where(known)
+    known = F.forall("needs", lambda t: F.array_contains("items", t))
+    return (sets.withColumn("item", F.explode("items")).join(rules, "item").where(known)
             .groupBy("tokens").agg(F.max(F.struct("confidence", "support", "verdict"))["verdict"].alias("learned")))
 
 
@@ -90,7 +114,10 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
             .withColumn("tokens", url_tokens(F.col("host"), F.col("path"), F.col("url"))).drop("url"))
     by_rule = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.lit(None).cast("string"))
     urls = tables.stored(urls.withColumn("verdict", by_rule), "url_tokens")
-    learned = judge(urls.where("verdict is null"), mine(urls.where("verdict is not null").select("tokens", "verdict")))
+    labelled = urls.where("verdict is not null")
+    classes = tables.stored(token_classes(labelled), "url_token_classes")
+    known = labelled.select("tokens", "verdict").join(with_items(labelled, classes), "tokens")
+    learned = judge(with_items(urls.where("verdict is null"), classes), mine(known))
     return (urls.join(learned, "tokens", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("verdict", "learned", F.lit(ALLOW)).alias("verdict")))
 

@@ -61,6 +61,15 @@ def test_filter_keeps_rows_as_they_are(spark):
     assert language.in_known_language(docs.limit(0)).count() == 0
 
 
+def test_filter_sets_labels_right(spark):
+    english, french = "the house and the garden are green " * 4, "la maison et le jardin sont verts " * 4
+    rows = [(i, *((english, "en") if i % 2 else (french, "fr"))) for i in range(60)]
+    rows += [(100, french, "en"), (101, english, None), (102, "123", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in language.in_known_language(docs).collect()}
+    assert got == {i: lang for i, _, lang in rows[:60]} | {100: "fr", 101: "en"}
+
+
 def test_best_path_beats_every_other():
     rng = np.random.default_rng(2)
     text = np.repeat([0, 2, 3, 7], [1, 6, 3, 5])
