@@ -28,6 +28,8 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_WORDS = 8192
 SHARD_BLOCKS = 4096
+#: Blocks that one splitting tree deals; numpy draws from fewer than 10^9.
+TREE_BLOCKS = 500_000_000
 SEED = 42
 WORDS = re.compile(tables.WORD)
 #: Documents of a source in one group, for running totals that no single task makes.
@@ -59,6 +61,17 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.hstack([split_quotas(drawn, half, rng), split_quotas(quotas - drawn, shards - half, rng)])
 
 
+def deal_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator, tree_blocks: int = TREE_BLOCKS) -> np.ndarray:
+    """Deal each source's number of blocks to ``shards`` shards, however many there are: sources x shards.
+
+    Above ``tree_blocks`` blocks, all sources are first cut into equal parts, and each part has a tree of its own.
+    """
+    trees = min(shards, max(1, -(-int(quotas.sum()) // tree_blocks)))  # one shard needs no draw
+    ends = [(quotas * (k / trees)).astype(np.int64) if k < trees else quotas for k in range(trees + 1)]
+    return np.hstack([split_quotas(ends[k + 1] - ends[k], shards * (k + 1) // trees - shards * k // trees, rng)
+                      for k in range(trees)])
+
+
 def permuted(blocks: int, rng: np.random.Generator) -> tuple[int, int]:
     """Step and start of a permutation ``(step * i + start) % blocks``."""
     step = int(rng.integers(blocks // 3 + 1, blocks + 1))
@@ -72,7 +85,7 @@ def _running_words(docs: DataFrame) -> DataFrame:
 
     ``groups`` says how many parts to count a source in, so that none is too large for a task.
     """
-    docs = docs.withColumn("order", F.xxhash64("id", F.lit(SEED))).withColumn("group", F.expr("pmod(order, groups)"))
+    docs = docs.withColumn("group", F.expr("pmod(order, groups)"))
     earlier = Window.partitionBy("k").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     before = (docs.groupBy("k", "group").agg(F.sum("size").alias("words"))
               .select("k", "group", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before")))
@@ -84,18 +97,19 @@ def _running_words(docs: DataFrame) -> DataFrame:
 
 def mixture(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_REPEATS,
             block_words: int = BLOCK_WORDS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """Plan the mix of ``docs`` (columns id, text, source).
+    """Plan the mix of ``docs`` (columns row, id, text, source); ``row`` is a number that no other row has.
 
     Returns the documents (id, size, source, source_size, target, row) and the
     pieces of the mix: row, id, shard, position (random inside the shard), first
     (the piece's first word in its document, from 0) and words. Sources by code
     point, null last, take the weights in turn. A null or empty text has size 0
-    and no piece. Reruns give the same words of the same documents.
+    and no piece. Reruns give the same words of the same documents, however the rows
+    are numbered or dealt to partitions.
 
     The table of sources is held on the driver: one line for each source.
     """
-    sized = tables.stored(docs.select("id", "source", tables.word_count(F.col("text")).alias("size"))
-                          .withColumn("row", F.monotonically_increasing_id()), "document_sizes")
+    sized = tables.stored(docs.select("row", "id", "source", tables.word_count(F.col("text")).alias("size"),
+                                      F.xxhash64("id", "text", F.lit(seed)).alias("order")), "document_sizes")
     found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     found.sort(key=lambda r: (r.source is None, (r.source or "").encode()))
     sizes = [r["size"] for r in found]
@@ -104,7 +118,7 @@ def mixture(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_RE
     rng = np.random.default_rng(seed)
     quotas = np.array([-(-w // block_words) for w in words], dtype=np.int64)
     shards = max(1, -(-int(quotas.sum()) // SHARD_BLOCKS))
-    ends = np.cumsum(split_quotas(quotas, shards, rng), axis=1) if len(found) else np.zeros((0, 1))
+    ends = np.cumsum(deal_quotas(quotas, shards, rng), axis=1) if len(found) else np.zeros((0, 1))
     deal = [permuted(int(q), rng) if q else (1, 0) for q in quotas]
 
     info = sized.sparkSession.createDataFrame(
@@ -141,7 +155,8 @@ def mixture(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_RE
 
 def words_taken(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document of the corpus the mix takes, repeats counted."""
-    docs = tables.documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text", "source")
+    docs = tables.documents(spark, data_dir).select(F.monotonically_increasing_id().alias("row"),
+                                                    F.col("doc_id").alias("id"), "text", "source")
     sized, pieces = mixture(docs)
     taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.countDistinct("shard").alias("shards"))
     return (sized.join(taken, "row", "left")
@@ -164,9 +179,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     takes all words of a document has its whole text; others are cut at words.
     """
     given = tables.stored(docs.select("doc_id", "text", "lang", "source")
-                          .withColumn("line", F.monotonically_increasing_id()), "mix_input")
-    sized, pieces = mixture(given.select(F.col("line").alias("id"), "text", "source"))
-    pieces = pieces.join(sized.select("row", "size"), "row").withColumnRenamed("id", "line")
+                          .withColumn("row", F.monotonically_increasing_id()), "mix_input")
+    sized, pieces = mixture(given.select("row", F.col("doc_id").alias("id"), "text", "source"))
+    pieces = pieces.drop("id").join(sized.select("row", "size"), "row")
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, first: pd.Series, words: pd.Series) -> pd.Series:
@@ -174,7 +189,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
                          dtype=object)
 
     part = cut(F.when(F.col("words") < F.col("size"), F.col("text")), "first", "words")
-    return (given.join(pieces, "line").withColumn("text", F.coalesce(part, "text"))
+    return (given.join(pieces, "row").withColumn("text", F.coalesce(part, "text"))
             .select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"), "shard",
                     "position")
             .repartition("shard", F.pmod("position", F.lit(16))).sortWithinPartitions("shard", "position"))

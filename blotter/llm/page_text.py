@@ -32,7 +32,7 @@ CONTAINERS = set("html head body main article section nav header footer aside di
                  "figure blockquote".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr caption figcaption address fieldset".split())
 MAIN = {"article", "main"}
-#: Elements without main text, and words in class, id or role that say the same.
+#: Elements without main text, and whole names in class, id or role that say the same.
 ASIDES = set("head nav header footer aside form dialog menu".split())
 ASIDE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies complementary contentinfo disqus footer header menu modal nav navbar navigation newsletter "
@@ -48,8 +48,8 @@ _TOKEN = re.compile(r"""
     | <(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*(?:>|\Z)|[^>]*(?:>|\Z))
     | <[!?/][^>]*(?:>|\Z)
     | ([^<]+|<)""", re.S | re.I | re.X)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORDS = re.compile(r"[a-z]+")
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Found in any text but a lone number or sign, such as a counter.
 _PROSE = re.compile(r"[^\W\d_]|\s")
 
@@ -86,12 +86,12 @@ def blocks(page: str):
         open_tags = [p.split(".")[0] for p in path]
         if open_tags[-1:] == ["head"] and tag != "head":  # its end tag can be left out
             del path[-1], aside[-1], open_tags[-1]
-        names = [] if closing else [w for n in _NAMES.findall(rest) for w in _WORDS.findall(n.lower())]
+        names = [] if closing else [w for n in _NAMES.findall(rest) for w in n.strip("\"'").lower().split()]
         muted, marked = False, tag not in FRAMES and not ASIDE_WORDS.isdisjoint(names)
         if tag not in CONTAINERS:
             continue
         if not closing:
-            path.append(".".join([tag, *names]))
+            path.append(".".join([tag, *_WORDS.findall(" ".join(names))]))  # numbers differ from page to page
             aside.append(tag in ASIDES or marked)
         elif tag in open_tags:
             del path[(at := len(open_tags) - 1 - open_tags[::-1].index(tag)):], aside[at:]

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.llm import mixing
 
@@ -25,6 +26,17 @@ def test_split_is_exact():
         assert np.ptp(dealt.sum(axis=0)) <= 5
 
 
+def test_split_of_ten_billion_blocks_is_exact():
+    quotas = np.array([7_000_000_001, 2_999_999_990, 9, 0])
+    for shards in (3, 50):
+        dealt = mixing.deal_quotas(quotas, shards, np.random.default_rng(3))
+        assert dealt.shape == (4, shards) and (dealt >= 0).all()
+        assert (dealt.sum(axis=1) == quotas).all()
+    small = np.array([50, 7])
+    assert (mixing.deal_quotas(small, 5, np.random.default_rng(1)) == mixing.split_quotas(small, 5, np.random.default_rng(1))).all()
+    assert (mixing.deal_quotas(small, 9, np.random.default_rng(1), tree_blocks=10).sum(axis=1) == small).all()
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, " ".join(f"w{i}.{k}" for k in range(1 + i % 40)), "en", ["b", "a", None, "é"][i % 4], 1)
@@ -52,7 +64,7 @@ def test_taken_words_meet_the_targets(spark, docs, scratch):
 
 
 def test_pieces_cover_each_source_evenly(docs):
-    given = docs.select(docs.doc_id.alias("id"), "text", "source")
+    given = docs.select(F.monotonically_increasing_id().alias("row"), docs.doc_id.alias("id"), "text", "source")
     sized, pieces = mixing.mixture(given, block_words=64)
     size = {r.row: r["size"] for r in sized.collect()}
     times = {row: [0] * n for row, n in size.items()}
@@ -71,3 +83,10 @@ def test_mixed_texts_are_the_pieces(docs):
     assert sum(len(r.text.split()) for r in out) == sum(len((r.text or "").split()) for r in docs.collect())
     assert all(r.text in texts[r.doc_id] and r.n_chars == len(r.text) for r in out)
     assert mixing.mixed_documents(docs.limit(0)).collect() == []
+
+
+def test_mix_does_not_depend_on_partitions(docs):
+    some = docs.unionByName(docs.limit(30).withColumn("doc_id", F.lit(None).cast("long")))  # without id, told apart by text
+    one, other = (sorted(map(str, mixing.mixed_documents(some.repartition(n, *by)).collect()))
+                  for n, by in ((1, ["text"]), (7, ["n_chars"])))
+    assert one == other and len(one) > 300

@@ -15,6 +15,8 @@ from blotter.llm import page_text
     ("<body class='with-sidebar'><article><h1 class=page-header>A</h1><p class=notice>Cookies!</p>after", "A\nafter"),
     ("<article>one <button>Share</button><select><option>1</select>line<menu><li>Open</menu></article>", "one line"),
     ("<article><p>one <button>never closed<p>two</article>", "one\ntwo"),
+    ("<article>a<section id='related-work'>b</section><p class=share-price>c<div class=\"social-science w-1/2\">d</div>"
+     "<div class='box social'>e</div><div id=Sidebar>f</div></article>", "a\nb\nc\nd"),
     ("<article>unfinished <a href='x", "unfinished"), ("<article><!-- no --><p title='a>b'>yes</p></article>", "yes"),
     ("<article>" + "<div>" * 300 + "deep" + "</div>" * 300 + "<p>end", "deep\nend"),
 ])
