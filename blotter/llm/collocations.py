@@ -32,7 +32,7 @@ UNKNOWN = "und"
 FILTER_BITS = 1 << 25
 HASH_SEED = 42  # that of Spark's xxhash64
 #: Text that is counted at once.
-PART_BYTES = 3_000_000
+PART_BYTES = 2_000_000
 
 _PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 _STOP = b"\xff"  # stands between pieces: no UTF-8 text holds it

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,4 @@ def word_count(text: Column) -> Column:
 
 def numbering(first: list) -> defaultdict:
     """A dictionary that gives each new key the next number, from 0; ``first`` are there already."""
-    out = defaultdict(None, {key: k for k, key in enumerate(first)})
-    out.default_factory = out.__len__
-    return out
+    return defaultdict(count(len(first)).__next__, {key: k for k, key in enumerate(first)})
