@@ -135,6 +135,7 @@ def without_live_secrets(docs: DataFrame) -> DataFrame:
                                 lambda v: v["value"])
     values = found.where("live").groupBy("row").agg(longest_first.alias("values"))
     text = F.aggregate("values", F.col("text"), lambda t, v: F.replace(t, v, F.lit(MASK)))
-    masked = rows.join(values, "row", "left").withColumn("text", F.coalesce(text, "kept.text"))
+    masked = (rows.where("text is not null").join(values, "row", "left").withColumn("text", F.coalesce(text, "text")).drop("values")
+              .unionByName(rows.where("text is null").withColumn("text", F.col("kept.text"))))  # these aren't shuffled
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return masked.select(*(new.get(c, F.col(f"kept.`{c}`")).alias(c) for c in docs.columns))
