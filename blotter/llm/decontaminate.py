@@ -1,9 +1,9 @@
 """Find evaluation items in a corpus, whole or slightly edited.
 
 Each document is compared with an item in windows that hold as many word
-shingles as the item. A window's SimHash fingerprint looks up the items of that
-size within a number of bits, through an index over blocks of the fingerprint;
-the similarity of the shingles themselves then decides.
+shingles as the item. A window's rarest shingles and the blocks of its SimHash
+fingerprint look up the items of that size within a number of bits; the
+similarity of the shingles themselves then decides.
 
 A window can only be similar if most of its shingles occur in some item, and
 moving a window on to its first such shingle never lowers the similarity. So it
@@ -65,30 +65,54 @@ def similarity(a: Counter, b: Counter) -> float:
 
 
 class SameSizeItems:
-    """Items with one number of shingles, found by fingerprints within RADIUS bits.
+    """Items with one number of shingles, found by rare shingles and by fingerprints within RADIUS bits.
+
+    A window that is similar enough shares at least SIMILARITY of an item's
+    shingles, so it holds one of the rarest of the rest and one more. ``rare``
+    lists the items by those shingles.
 
     If two fingerprints differ in at most RADIUS bits, some of their BLOCKS
-    blocks differ in at most RADIUS / BLOCKS bits. ``near`` tells for each
-    block and value which items are that close there.
+    blocks differ in at most RADIUS / BLOCKS bits. ``near`` tells for each value
+    and item, a bit for each block, whether the item is that close there.
     """
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.ids = [i for i, _ in items]
-        self.counts = [Counter(h.tolist()) for _, h in items]
-        self.shingles = np.unique(np.concatenate([h for _, h in items]))
-        self.prints = np.array([simhash(h) for _, h in items], np.int64).view(np.uint64)
+        self.hashes = np.array([h for _, h in items])
+        self.shingles, number = np.unique(self.hashes, return_inverse=True)
+        number = np.sort(number.reshape(self.hashes.shape), axis=1)
+        new = np.diff(number, axis=1, prepend=-1) != 0
+        holders = np.bincount(number[new], minlength=len(self.shingles))
+        size = number.shape[1]
+        depth = size - int(np.ceil(SIMILARITY * size - 1e-9)) + 1
+        order = np.argsort(holders[number] * len(self.shingles) + number, axis=1)[:, :depth]
+        rarest = np.take_along_axis(number, order, axis=1).ravel()
+        by_shingle = np.argsort(rarest, kind="stable")
+        self.rare = (by_shingle // depth).astype(np.int32)
+        self.rare_ends = np.searchsorted(rarest[by_shingle], np.arange(len(self.shingles) + 1))
+
+        self.prints = np.array([simhash(h) for h in self.hashes], np.int64).view(np.uint64)
         parts = self.prints.view(np.uint8).reshape(-1, BLOCKS)
-        apart = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None, None] ^ parts[None])
-        self.near = (apart <= RADIUS // BLOCKS).transpose(2, 0, 1)
+        self.near = np.zeros((256, len(items)), np.uint8)
+        for block in range(BLOCKS):
+            apart = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ parts[:, block])
+            self.near |= (apart <= RADIUS // BLOCKS).astype(np.uint8) << block
+
+    def candidates(self, window: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Places of the items to compare a window with; ``known`` are its shingles' places in ``shingles``."""
+        lists = [self.rare[self.rare_ends[k]:self.rare_ends[k + 1]] for k in np.unique(known)]
+        some = np.unique(np.concatenate(lists))
+        own = np.array([simhash(window)], np.int64)
+        close = self.near[own.view(np.uint8)[:, None], some] >> np.arange(BLOCKS, dtype=np.uint8)[:, None] & 1
+        some = some[close.any(axis=0)]
+        return some[np.bitwise_count(own.view(np.uint64) ^ self.prints[some]) <= RADIUS]
 
-    def search(self, window: np.ndarray):
+    def search(self, window: np.ndarray, known: np.ndarray):
         """Pairs (item id, similarity) of the items that the window matches."""
-        own = np.array([simhash(window)], np.int64)
-        found, parts = own.view(np.uint64)[0], own.view(np.uint8)
-        for k in np.flatnonzero(self.near[np.arange(BLOCKS), parts].any(axis=0)):
-            if np.bitwise_count(found ^ self.prints[k]) <= RADIUS:
-                alike = similarity(Counter(window.tolist()), self.counts[k])
-                if alike >= SIMILARITY:
+        if len(some := self.candidates(window, known)):
+            held = Counter(window.tolist())
+            for k in some:
+                if (alike := similarity(held, Counter(self.hashes[k].tolist()))) >= SIMILARITY:
                     yield self.ids[k], alike
 
 
@@ -119,12 +143,13 @@ class Benchmark:
         best = {}
         for size, items in self.sizes.items():
             own = at[np.isin(hashes[at], items.shingles)]
+            known = np.searchsorted(items.shingles, hashes[own])
             text = np.searchsorted(ends, own)
             stop = np.minimum(own + size, ends[text] - SHINGLE_WORDS + 1)
             # At most the known shingles are shared, which bounds the similarity.
             shared = np.searchsorted(own, stop) - np.arange(len(own))
             for k in np.flatnonzero(shared >= SIMILARITY * (size + stop - own - shared)):
-                for item, alike in items.search(hashes[own[k]:stop[k]]):
+                for item, alike in items.search(hashes[own[k]:stop[k]], known[k:k + shared[k]]):
                     key = (int(text[k]), item)
                     first = int(own[k] - (ends[key[0] - 1] + 1 if key[0] else 0))
                     best[key] = max(best.get(key, (0.0, 0)), (alike, -first))

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from blotter.llm import decontaminate as dc
 
 
@@ -45,6 +47,31 @@ def test_leaks_match_a_full_search(spark):
     assert {r.doc_id for r in found} >= {100, 400, 900}
 
 
+def test_windows_try_few_items_of_their_size():
+    """50,000 items that share their opening words: a window is compared with hardly any but its own."""
+    rng = np.random.default_rng(5)
+    hashes = rng.integers(0, 1 << 63, (50_000, 40)).astype(np.uint64)
+    hashes[:, :20] = hashes[0, :20]
+    hashes[1] = hashes[0]
+    items = dc.SameSizeItems(list(enumerate(hashes)))
+    for k in (0, 7, 49_999):
+        window = np.append(hashes[k, 2:], hashes[5, :2])
+        known = np.searchsorted(items.shingles, window)
+        found = items.candidates(window, known)
+        assert len(found) < 50 and k in found
+        assert {i for i, _ in items.search(window, known)} == ({0, 1} if k == 0 else {k})
+
+
+def test_equal_items_repeated_words_and_long_texts(spark):
+    """Ties go to the first window; each of two equal items is found; shingles count as often as they occur."""
+    item = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, f"{item} and {item}"), (2, "w " * 300_000 + item), (3, "go " * 9)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, item), (3, "go " * 12)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.first_word, r.similarity) for r in dc.leaks(docs, items).collect()}
+    assert found == {(1, 1): (0, 1.0), (1, 2): (0, 1.0), (2, 1): (300_000, 1.0), (2, 2): (300_000, 1.0)}
+
+
 def test_only_leaking_documents_go(spark):
     item = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame([(1, "x " + item), (2, "clean text"), (None, "no id"), (3, None)],
