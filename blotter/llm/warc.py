@@ -109,11 +109,14 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
     dictionary = train_dictionary(pages)
     given = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     given = given.withColumn("size", F.octet_length("payload")).withColumn("digest", F.sha2("payload", 256))
-    firsts = tables.stored(given.where(F.col("size") >= REVISIT_BYTES).groupBy("digest")
-                           .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"),
-                           "warc_repeats")
-    known = given.join(firsts, "digest", "left").withColumn(
-        "refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")))
+    # Repeats are found among ids and digests alone. Pages then meet their entry by id and digest,
+    # so that copies of one page, however many, spread over all tasks.
+    ids = tables.stored(given.where(F.col("size") >= REVISIT_BYTES).select("digest", "page_id").distinct(), "warc_digests")
+    firsts = ids.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    again = tables.stored(ids.join(firsts, "digest").where(~F.col("page_id").eqNullSafe(F.col("first")))
+                          .select(F.col("digest").alias("of"), F.col("page_id").alias("by"), F.col("first").alias("refers_to")),
+                          "warc_repeats")
+    known = given.join(again, (F.col("digest") == F.col("of")) & F.col("page_id").eqNullSafe(F.col("by")), "left")
     rows = known.select("page_id", "url", F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"),
                         "size", "digest", "refers_to")
 

@@ -32,6 +32,26 @@ def test_round_trip(spark, scratch, rows):
         assert (got.record_type, got.payload) == (("revisit", b"") if again else ("response", payload))
 
 
+def test_copies_of_one_page_spread_over_tasks(spark, scratch, monkeypatch):
+    """No task of the join gets more than its part of a page that is copied 4,000 times."""
+    monkeypatch.setattr(warc, "train_dictionary", lambda pages: None)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pages = spark.range(4_000).selectExpr("id as page_id", "'http://a.org/' as url", "repeat('<p>same</p>', 50) as html")
+        warc.write_archives(pages, f"{scratch}/a")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    records = [sum(1 for _ in warc.frames(open(f, "rb").read())) for f in glob.glob(f"{scratch}/a/part-*")]
+    assert sum(records) == 4_000 and max(records) < 1_000
+    found = warc.read_archives(spark, f"{scratch}/a")
+    assert found.where("record_type = 'response'").count() == 1
+    assert found.where("refers_to = '<urn:page:0>'").count() == 3_999
+
+
 def test_archives_are_plain_zstandard(spark, scratch):
     warc.write_archives(spark.createDataFrame(pages(), "page_id long, url string, html string").coalesce(1), f"{scratch}/a")
     data = open(glob.glob(f"{scratch}/a/part-*")[0], "rb").read()
