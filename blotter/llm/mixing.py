@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import deque
+from collections.abc import Iterator
 from itertools import islice
 from math import gcd
 
@@ -28,8 +29,8 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_WORDS = 8192
 SHARD_BLOCKS = 4096
-#: Blocks that one splitting tree deals; numpy draws from fewer than 10^9.
-TREE_BLOCKS = 500_000_000
+#: Shards of one splitting tree. A larger mix has several trees, each drawn where its blocks are dealt.
+TREE_SHARDS = 256
 SEED = 42
 WORDS = re.compile(tables.WORD)
 #: Documents of a source in one group, for running totals that no single task makes.
@@ -61,15 +62,15 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.hstack([split_quotas(drawn, half, rng), split_quotas(quotas - drawn, shards - half, rng)])
 
 
-def deal_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator, tree_blocks: int = TREE_BLOCKS) -> np.ndarray:
-    """Deal each source's number of blocks to ``shards`` shards, however many there are: sources x shards.
+def deal_tree(quotas: np.ndarray, shards: int, trees: int, tree: int, seed: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Deal the blocks of one of ``trees`` splitting trees, which have equal parts of every source.
 
-    Above ``tree_blocks`` blocks, all sources are first cut into equal parts, and each part has a tree of its own.
+    Returns the tree's first shard, the first block of each source, and how many go to
+    each of its shards: sources x shards of the tree.
     """
-    trees = min(shards, max(1, -(-int(quotas.sum()) // tree_blocks)))  # one shard needs no draw
-    ends = [(quotas * (k / trees)).astype(np.int64) if k < trees else quotas for k in range(trees + 1)]
-    return np.hstack([split_quotas(ends[k + 1] - ends[k], shards * (k + 1) // trees - shards * k // trees, rng)
-                      for k in range(trees)])
+    first, stop = shards * tree // trees, shards * (tree + 1) // trees
+    begin, end = quotas * tree // trees, quotas * (tree + 1) // trees
+    return first, begin, split_quotas(end - begin, stop - first, np.random.default_rng([seed, tree]))
 
 
 def permuted(blocks: int, rng: np.random.Generator) -> tuple[int, int]:
@@ -106,7 +107,7 @@ def mixture(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_RE
     and no piece. Reruns give the same words of the same documents, however the rows
     are numbered or dealt to partitions.
 
-    The table of sources is held on the driver: one line for each source.
+    The driver holds one line for each source, and a task one splitting tree at a time.
     """
     sized = tables.stored(docs.select("row", "id", "source", tables.word_count(F.col("text")).alias("size"),
                                       F.xxhash64("id", "text", F.lit(seed)).alias("order")), "document_sizes")
@@ -118,25 +119,29 @@ def mixture(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_RE
     rng = np.random.default_rng(seed)
     quotas = np.array([-(-w // block_words) for w in words], dtype=np.int64)
     shards = max(1, -(-int(quotas.sum()) // SHARD_BLOCKS))
-    ends = np.cumsum(deal_quotas(quotas, shards, rng), axis=1) if len(found) else np.zeros((0, 1))
+    trees = -(-shards // TREE_SHARDS)
     deal = [permuted(int(q), rng) if q else (1, 0) for q in quotas]
 
     info = sized.sparkSession.createDataFrame(
-        [(i, r.source, s, g, w, -(-r["rows"] // GROUP_ROWS))
-         for i, (r, s, g, w) in enumerate(zip(found, sizes, goals, words))],
-        "k int, name string, source_size long, target double, cut long, groups long")
+        [(i, r.source, s, g, w, -(-r["rows"] // GROUP_ROWS), int(q), *d)
+         for i, (r, s, g, w, q, d) in enumerate(zip(found, sizes, goals, words, quotas, deal))],
+        "k int, name string, source_size long, target double, cut long, groups long, quota long, step long, offset long")
     placed = _running_words(sized.join(info, F.col("source").eqNullSafe(F.col("name"))).drop("name"))
 
     @F.pandas_udf("int")
-    def shard_of(source: pd.Series, block: pd.Series) -> pd.Series:
-        out = np.zeros(len(block), np.int32)
-        for k in source.unique():
-            rows = (source == k).to_numpy()
-            step, start = deal[k]
-            # Python's integers: the product may pass 64 bits.
-            place = (block[rows].to_numpy().astype(object) * step + start) % int(quotas[k])
-            out[rows] = np.searchsorted(ends[k], place.astype(np.int64), side="right")
-        return pd.Series(out)
+    def shard_of(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        drawn = None
+        for source, tree, place in batches:
+            source, place, out = source.to_numpy(), place.to_numpy(), np.zeros(len(tree), np.int32)
+            for t in tree.unique():
+                if t != drawn:
+                    drawn, (first, begin, dealt) = t, deal_tree(quotas, shards, trees, int(t), seed)
+                    ends = np.cumsum(dealt)  # the tree's blocks in one row, source by source and shard by shard
+                    starts = np.cumsum(dealt.sum(axis=1)) - dealt.sum(axis=1) - begin
+                rows = (tree == t).to_numpy()
+                at = np.searchsorted(ends, starts[source[rows]] + place[rows], side="right")
+                out[rows] = first + at % dealt.shape[1]
+            yield pd.Series(out)
 
     # The stream's words [pass * source_size + at, + size) that lie before the cut, by block.
     start = F.col("pass") * F.col("source_size") + F.col("at")
@@ -146,7 +151,12 @@ def mixture(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_RE
               .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
               .withColumn("start", start).withColumn("stop", stop).where("start < stop")
               .withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (stop - 1) div {block_words})")))
-              .select("row", "id", shard_of("k", "block").alias("shard"),
+              # As decimals, since the product may pass 64 bits.
+              .withColumn("place", F.expr("cast((cast(block as decimal(19)) * cast(step as decimal(18)) + offset) % quota as long)"))
+              .withColumn("tree", F.expr(f"((place + 1) * {trees} - 1) div quota"))
+              # Sorted, a task draws each tree once. Spark would drop the sort before a deterministic function.
+              .sortWithinPartitions("tree")
+              .select("row", "id", shard_of.asNondeterministic()("k", "tree", "place").alias("shard"),
                       F.xxhash64("k", "block", "start", F.lit(seed)).alias("position"),
                       (begin - F.col("start")).alias("first"),
                       (F.least("stop", (F.col("block") + 1) * block_words) - begin).alias("words")))

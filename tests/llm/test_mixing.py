@@ -26,15 +26,34 @@ def test_split_is_exact():
         assert np.ptp(dealt.sum(axis=0)) <= 5
 
 
-def test_split_of_ten_billion_blocks_is_exact():
+def test_trees_split_ten_billion_blocks_exactly():
     quotas = np.array([7_000_000_001, 2_999_999_990, 9, 0])
-    for shards in (3, 50):
-        dealt = mixing.deal_quotas(quotas, shards, np.random.default_rng(3))
-        assert dealt.shape == (4, shards) and (dealt >= 0).all()
-        assert (dealt.sum(axis=1) == quotas).all()
-    small = np.array([50, 7])
-    assert (mixing.deal_quotas(small, 5, np.random.default_rng(1)) == mixing.split_quotas(small, 5, np.random.default_rng(1))).all()
-    assert (mixing.deal_quotas(small, 9, np.random.default_rng(1), tree_blocks=10).sum(axis=1) == small).all()
+    for shards, trees in ((60, 30), (50, 17), (31, 31)):
+        dealt = [mixing.deal_tree(quotas, shards, trees, t, 3) for t in range(trees)]
+        blocks = np.hstack([d for _, _, d in dealt])
+        assert blocks.shape == (4, shards) and (blocks >= 0).all() and (blocks.sum(axis=1) == quotas).all()
+        for first, begin, _ in dealt:
+            assert (begin == blocks[:, :first].sum(axis=1)).all()
+
+
+def test_shards_of_many_trees_get_their_quotas(docs, monkeypatch):
+    """With blocks of 8 words and shards of 10 blocks there are several trees: each shard gets the blocks its tree drew for it."""
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 10)
+    monkeypatch.setattr(mixing, "TREE_SHARDS", 13)
+    given = docs.select(F.monotonically_increasing_id().alias("row"), docs.doc_id.alias("id"), "text", "source")
+    sized, pieces = mixing.mixture(given, block_words=8)
+    source = {r.row: (r.source, r.target) for r in sized.collect()}
+    words = defaultdict(int)
+    for p in pieces.collect():
+        words[source[p.row], p.shard] += p.words
+    order = sorted(set(source.values()), key=lambda s: (s[0] is None, s[0] or ""))
+    quotas = np.array([-(-round(target) // 8) for _, target in order])
+    shards = -(-int(quotas.sum()) // 10)
+    trees = -(-shards // 13)
+    assert trees > 5
+    want = np.hstack([mixing.deal_tree(quotas, shards, trees, t, mixing.SEED)[2] for t in range(trees)])
+    got = np.array([[-(-words[s, k] // 8) for k in range(shards)] for s in order])
+    assert (got == want).all()
 
 
 @pytest.fixture(scope="module")

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from blotter.llm import secrets
 
@@ -47,7 +49,7 @@ def test_each_stage_takes_effect(spark, scratch):
     words = Counter()
     for r in mix:
         words[r.source] += len(r.text.split())
-    assert [round(words[f"site{k}"] / words.total(), 2) for k in range(3)] == [0.62, 0.25, 0.12]
+    assert [words[f"site{k}"] / words.total() for k in range(3)] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=1e-3)
 
     texts = {r[0]: r[1] for r in rows}
     masked = [r.text for r in mix if r.doc_id == 400]
