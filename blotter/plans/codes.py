@@ -89,6 +89,15 @@ def top_mo_codes_per_area(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     return ranked.select("area_name", F.col("rank").cast("int").alias("rank"), "mo_code", "incidents")
 
 
+# Reports searched for patterns by one task: some tens of megabytes, however many reports there are.
+REPORTS_IN_A_PART = 200_000
+
+
+def in_parts(reports: DataFrame, total: int) -> DataFrame:
+    """``reports`` dealt evenly by number over as many parts as ``total`` rows need."""
+    return reports.repartition(max(1, -(-total // REPORTS_IN_A_PART)), "dr_no")
+
+
 def mo_code_patterns(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
     """Sets of two or more codes that at least one report in ``one_in`` lists completely.
 
@@ -102,7 +111,8 @@ def mo_code_patterns(spark: SparkSession, data_dir: str, one_in: int = 200) -> D
     least = -(-total // one_in)
     # Half a report less, so that rounding can't lose a set with exactly the least number.
     growth = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total if total else 1.0)
-    sets = growth.fit(reports).freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("reports"))
+    sets = growth.fit(in_parts(reports, total)).freqItemsets.select(
+        F.array_sort("items").alias("items"), F.col("freq").alias("reports"))
     sets = sinks.materialize(sets, storage.run_folder(spark, "code_sets"))
     single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("code"),
                                                      (F.col("reports") / total).alias("alone"))
